@@ -11,12 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from campus_analytics.operators import audits, joins, normalize, reports, routing, rules, sketches, summaries
-from campus_analytics.operators import windows
+from campus_analytics.operators import audits, joins, normalize, reports, routing, rules, sketches, summaries, windows
+from campus_analytics.plans import curate, publish
+from campus_analytics.schemas import KINDS, TABLE_OF_KIND, raw_csv_schema
+from campus_analytics.sources.raw_zone import read_raw_csv
 from campus_analytics.sources.tables import curated, distinct_records, read_table, table_path
-from campus_analytics.sources.topic import decode_messages, read_topic
+from campus_analytics.sources.topic import decode_messages, read_topic, stream_topic
+from campus_analytics.streaming import ingest, live
+from campus_analytics.workspace import new_run_dir
 
 # Reporting date of the delivered tables: the end of their landing window.
 REPORT_DATE = dt.date(2026, 6, 30)
@@ -246,3 +252,95 @@ def approx_distinct_students(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_students_by_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_distinct_students_by_course(read_table(spark, tables_dir, "enrolments"))
+
+
+# --- publishing, streaming and pipelines -------------------------------------
+
+TOPIC_NAME = "registros-academicos"
+# The message log inside a tables folder: streamed as a file source.
+TOPIC_FILE = "topic_log.parquet"
+
+
+def publish_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "publish")
+    publish.publish_records(
+        read_table(spark, tables_dir, "enrolments"), "enrolment", topic=TOPIC_NAME, file_log=f"{run}/topic"
+    )
+    return spark.read.parquet(f"{run}/topic").select(F.col("value").cast("string").alias("value"))
+
+
+def ingest_topic_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "ingest")
+    ingest.ingest_available(
+        spark, tables_dir, f"{run}/raw", f"{run}/quarantine", f"{run}/checkpoint", file_pattern=TOPIC_FILE
+    )
+    return ingest.read_landed(spark, f"{run}/raw")
+
+
+def _live(spark: SparkSession, tables_dir: str, build) -> DataFrame:
+    run = new_run_dir(spark, "live")
+    stream = stream_topic(spark, tables_dir, file_pattern=TOPIC_FILE)
+    return live.run_until_drained(spark, build(stream), f"{run}/snapshot", f"{run}/checkpoint")
+
+
+def live_pass_rate_by_course(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _live(spark, tables_dir, live.live_pass_rate_by_course)
+
+
+def live_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _live(spark, tables_dir, live.live_failure_reasons)
+
+
+def live_message_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _live(spark, tables_dir, live.live_message_kind_counts)
+
+
+def _curation_sources(spark: SparkSession, tables_dir: str, topic_records: dict[str, DataFrame]) -> dict[str, list[DataFrame]]:
+    sources: dict[str, list[DataFrame]] = {
+        "courses": [normalize.normalize_course_sheet(read_table(spark, tables_dir, "course_sheet"))]
+    }
+    for kind, table in TABLE_OF_KIND.items():
+        sources[table] = [read_table(spark, tables_dir, table), topic_records[kind]]
+    return sources
+
+
+def refresh_curated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "curate")
+    judged = routing.judge_messages(_topic(spark, tables_dir))
+    topic_records = {kind: normalize.normalize_kind(routing.routed_fields(judged, kind), kind) for kind in KINDS}
+    return curate.refresh_curated_tables(spark, _curation_sources(spark, tables_dir, topic_records), f"{run}/curated")
+
+
+def run_all_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    run = new_run_dir(spark, "reports")
+    return curate.run_all_reports(
+        spark,
+        curated(spark, tables_dir, "students"),
+        curated(spark, tables_dir, "enrolments"),
+        curated(spark, tables_dir, "activities"),
+        f"{run}/reports",
+        as_of,
+    )
+
+
+def topic_to_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Ingest the topic, normalise the raw zone, merge the curated tables, run and export the reports."""
+    run = new_run_dir(spark, "end-to-end")
+    raw = f"{run}/raw"
+    ingest.ingest_available(spark, tables_dir, raw, f"{run}/quarantine", f"{run}/checkpoint", file_pattern=TOPIC_FILE)
+    topic_records = {}
+    for kind, spec in KINDS.items():
+        try:
+            landed = read_raw_csv(spark, raw, kind, spec)
+        except AnalysisException:
+            landed = spark.createDataFrame([], raw_csv_schema(spec))
+        topic_records[kind] = normalize.normalize_kind(landed, kind, source="wire")
+    curate.refresh_curated_tables(spark, _curation_sources(spark, tables_dir, topic_records), f"{run}/curated")
+    return curate.run_all_reports(
+        spark,
+        curate.read_curated(spark, f"{run}/curated", "students"),
+        curate.read_curated(spark, f"{run}/curated", "enrolments"),
+        curate.read_curated(spark, f"{run}/curated", "activities"),
+        f"{run}/reports",
+        as_of,
+    )

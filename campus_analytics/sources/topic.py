@@ -31,8 +31,13 @@ def stream_topic(
     *,
     kafka_options: dict | None = None,
     max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
 ) -> DataFrame:
-    """Streaming read from the earliest offsets; progress is kept by the query's checkpoint."""
+    """Streaming read from the earliest offsets; progress is kept by the query's checkpoint.
+
+    A file log is a directory of Parquet message files; ``file_pattern``
+    restricts it to the files whose names match.
+    """
     if kafka_options is not None:
         return (
             spark.readStream.format("kafka")
@@ -42,6 +47,8 @@ def stream_topic(
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(source)
 
 

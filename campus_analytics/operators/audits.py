@@ -78,3 +78,49 @@ def orphan_references(enrolments: DataFrame, activities: DataFrame, students: Da
         counts = _reference_flags(records, student_ids, subject_codes, subject_pairs)
         parts.append(counts.select(F.lit(table).alias("table"), F.expr(stack)))
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB dialect) for the audits, over the landed tables.
+DUPLICATE_KEY_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM students),
+     sb AS (SELECT DISTINCT * FROM subjects),
+     a AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM activities)
+SELECT 'students' AS "table", Matricula::BIGINT AS id, count(*)::BIGINT AS versions
+FROM s WHERE Matricula IS NOT NULL GROUP BY Matricula HAVING count(*) > 1
+UNION ALL
+SELECT 'subjects', Codigo_Disciplina::BIGINT, count(*)::BIGINT
+FROM sb WHERE Codigo_Disciplina IS NOT NULL GROUP BY Codigo_Disciplina HAVING count(*) > 1
+UNION ALL
+SELECT 'activities', Codigo_Atividade::BIGINT, count(*)::BIGINT
+FROM a WHERE Codigo_Atividade IS NOT NULL GROUP BY Codigo_Atividade HAVING count(*) > 1
+"""
+
+_ORPHANS_OF = """
+SELECT '{table}' AS "table", 'unknown_student' AS problem,
+       count(*) FILTER (WHERE Matricula_Aluno IS NULL
+                        OR Matricula_Aluno NOT IN (SELECT Matricula FROM students WHERE Matricula IS NOT NULL))::BIGINT
+       AS "rows" FROM {alias}
+UNION ALL
+SELECT '{table}', 'unknown_subject',
+       count(*) FILTER (WHERE Codigo_Disciplina IS NULL
+                        OR Codigo_Disciplina NOT IN (SELECT Codigo_Disciplina FROM subjects
+                                                     WHERE Codigo_Disciplina IS NOT NULL))::BIGINT
+FROM {alias}
+UNION ALL
+SELECT '{table}', 'subject_not_in_course',
+       count(*) FILTER (WHERE Curso IS NOT NULL
+                        AND Codigo_Disciplina IN (SELECT Codigo_Disciplina FROM subjects
+                                                  WHERE Codigo_Disciplina IS NOT NULL)
+                        AND NOT EXISTS (SELECT 1 FROM subjects sb
+                                        WHERE sb.Codigo_Disciplina = {alias}.Codigo_Disciplina
+                                          AND sb.Curso = {alias}.Curso))::BIGINT
+FROM {alias}
+"""
+
+ORPHAN_REFERENCES_SQL = (
+    "WITH e AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM enrolments), "
+    "a AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM activities) "
+    + _ORPHANS_OF.format(table="enrolments", alias="e")
+    + " UNION ALL "
+    + _ORPHANS_OF.format(table="activities", alias="a")
+)

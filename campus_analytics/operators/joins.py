@@ -71,3 +71,45 @@ def compare_to_global_mean(activities: DataFrame, mean: Column | float | None =
         "Media_Geral",
         F.when(F.col("Nota_Obtida") > F.col("Media_Geral"), "Alta").otherwise("Baixa").alias("Classificacao"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the joins, over the landed tables.
+_COURSE_INT = (
+    "CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+(\\.[0-9]*)?\\s*') "
+    "THEN TRY_CAST(regexp_extract({c}, '^\\s*([+-]?[0-9]+)', 1) AS INTEGER) END"
+)
+
+NORMALIZE_COURSE_SHEET_SQL = f"""
+SELECT DISTINCT
+  {_COURSE_INT.format(c="nullif(Curso, '')")} AS Curso,
+  nullif(Nome_do_Curso, '') AS Nome_Curso,
+  {_COURSE_INT.format(c="nullif(Periodos, '')")} AS Periodos,
+  {_COURSE_INT.format(c="nullif(Carga_Horaria_Prevista_Por_Disciplina_horas, '')")} AS Carga_Horaria_Prevista,
+  {_COURSE_INT.format(c="nullif(Disciplinas_Por_Periodo, '')")} AS Disciplinas_Por_Periodo,
+  {_COURSE_INT.format(c="nullif(Media_de_alunos_por_disciplinas, '')")} AS Media_Alunos_Disciplina
+FROM course_sheet
+"""
+
+BUILD_ROSTER_SQL = f"""
+WITH s AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM students),
+     c AS ({NORMALIZE_COURSE_SHEET_SQL}),
+     sb AS (SELECT DISTINCT * FROM subjects)
+SELECT s.Matricula, s.Curso, c.Nome_Curso, sb.Codigo_Disciplina, sb.Nome_Disciplina,
+       c.Carga_Horaria_Prevista AS Carga_Horaria_Curso, sb.Carga_Horaria_Prevista
+FROM s JOIN c ON s.Curso = c.Curso JOIN sb ON s.Curso = sb.Curso
+"""
+
+STUDENT_ACTIVITIES_SQL = """
+WITH s AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM students),
+     a AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM activities)
+SELECT s.Matricula, s.Nome, s.Data_Nascimento, a.Codigo_Atividade, a.Codigo_Disciplina, a.Nota_Obtida
+FROM s JOIN a ON s.Matricula = a.Matricula_Aluno
+"""
+
+COMPARE_TO_GLOBAL_MEAN_SQL = """
+WITH a AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM activities),
+     m AS (SELECT avg(Nota_Obtida) AS mu FROM a)
+SELECT Codigo_Atividade, Matricula_Aluno, Codigo_Disciplina, Nota_Obtida, (SELECT mu FROM m) AS Media_Geral,
+       CASE WHEN Nota_Obtida > (SELECT mu FROM m) THEN 'Alta' ELSE 'Baixa' END AS Classificacao
+FROM a
+"""

@@ -41,3 +41,7 @@ def normalize_activities(records: DataFrame) -> DataFrame:
 def normalize_course_sheet(sheet: DataFrame) -> DataFrame:
     """The course spreadsheet, every cell text under its raw header, typed and deduplicated."""
     return normalize(sheet, COURSE_SHEET, source="wire")
+
+
+# Reference SQL (DuckDB dialect): the delivered enrolment rows, one per distinct record.
+DEDUPE_ENROLMENT_ROWS_SQL = "SELECT DISTINCT * EXCLUDE (landed_at) FROM enrolments"

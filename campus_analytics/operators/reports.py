@@ -242,3 +242,122 @@ def subjects_most_below_mean(activities: DataFrame, mean=None) -> DataFrame:
 
 def subjects_least_below_mean(activities: DataFrame, mean=None) -> DataFrame:
     return _share_report(activities, mean, "PercentualAbaixoDaMedia", False)
+
+
+# Reference SQL (DuckDB dialect) for the reports, over the landed tables
+# registered as views under their own names. Each states the report from its
+# definition, independently of the DataFrame plan above.
+_DISTINCT_STUDENTS = "SELECT DISTINCT * EXCLUDE (landed_at) FROM students"
+_DISTINCT_ENROLMENTS = "SELECT DISTINCT * EXCLUDE (landed_at) FROM enrolments"
+_DISTINCT_ACTIVITIES = "SELECT DISTINCT * EXCLUDE (landed_at) FROM activities"
+
+STUDENT_COUNT_SQL = f"SELECT count(*)::BIGINT AS Total_Alunos FROM ({_DISTINCT_STUDENTS})"
+
+UNIQUE_STUDENT_COUNT_SQL = f"SELECT DISTINCT count(*)::BIGINT AS Total_Alunos_Unicos FROM ({_DISTINCT_STUDENTS})"
+
+DISTINCT_STUDENT_IDS_SQL = "SELECT count(DISTINCT Matricula)::BIGINT AS Total_Matriculas FROM students"
+
+PASS_RATE_BY_COURSE_SQL = f"""
+WITH e AS ({_DISTINCT_ENROLMENTS})
+SELECT Curso, ((count(*) FILTER (WHERE Status = 'Aprovado')) * 100 // count(*))::BIGINT AS MediaAprovacao
+FROM e GROUP BY Curso
+ORDER BY MediaAprovacao DESC, Curso ASC NULLS LAST
+"""
+
+COMPLETION_YEARS_BY_COURSE_SQL = f"""
+WITH s AS ({_DISTINCT_STUDENTS})
+SELECT Curso, avg(year(Data_Conclusao) - year(Data_Ingresso))::DOUBLE AS TempoMedioConclusaoAnos
+FROM s WHERE Data_Conclusao IS NOT NULL GROUP BY Curso
+ORDER BY TempoMedioConclusaoAnos ASC NULLS LAST, Curso ASC NULLS LAST
+"""
+
+_FAILURE_RATE = f"""
+WITH e AS ({_DISTINCT_ENROLMENTS})
+SELECT Codigo_Disciplina,
+       ((count(*) FILTER (WHERE Status = 'Reprovado')) * 100 // count(*))::BIGINT AS MediaReprovacao
+FROM e GROUP BY Codigo_Disciplina
+"""
+
+SUBJECTS_HIGHEST_FAILURE_RATE_SQL = (
+    _FAILURE_RATE + "ORDER BY MediaReprovacao DESC, Codigo_Disciplina ASC NULLS LAST LIMIT 10"
+)
+
+SUBJECTS_LOWEST_FAILURE_RATE_SQL = (
+    _FAILURE_RATE + "ORDER BY MediaReprovacao ASC, Codigo_Disciplina ASC NULLS LAST LIMIT 10"
+)
+
+GRADE_LEVELS_BY_AGE_BAND_SQL = f"""
+WITH s AS ({_DISTINCT_STUDENTS}),
+     a AS ({_DISTINCT_ACTIVITIES}),
+     m AS (SELECT avg(Nota_Obtida) AS mu FROM a),
+     j AS (SELECT s.Matricula, 2026 - year(s.Data_Nascimento) AS age, a.Nota_Obtida
+           FROM s JOIN a ON s.Matricula = a.Matricula_Aluno),
+     b AS (SELECT CASE WHEN age BETWEEN 18 AND 25 THEN '18 a 25 anos (pré-adulto)'
+                       WHEN age BETWEEN 26 AND 30 THEN '26 a 30 anos (jovem adulto I)'
+                       WHEN age BETWEEN 31 AND 35 THEN '31 a 35 anos (jovem adulto II)'
+                       WHEN age BETWEEN 36 AND 40 THEN '36 a 40 anos (adulto médio I)'
+                       WHEN age BETWEEN 41 AND 50 THEN '41 a 50 anos (adulto médio II)'
+                       WHEN age BETWEEN 51 AND 60 THEN '51 a 60 anos (adulto médio III)'
+                       ELSE 'Acima de 61 anos (adulto idoso)' END AS FaixaEtaria,
+                  Matricula, Nota_Obtida
+           FROM j)
+SELECT FaixaEtaria,
+       count(DISTINCT CASE WHEN Nota_Obtida > (SELECT mu FROM m) THEN Matricula END)::BIGINT AS TotalNotasAltas,
+       count(DISTINCT CASE WHEN Nota_Obtida <= (SELECT mu FROM m) OR Nota_Obtida IS NULL THEN Matricula END)::BIGINT
+           AS TotalNotasBaixas
+FROM b GROUP BY FaixaEtaria ORDER BY FaixaEtaria
+"""
+
+TOP_STUDENTS_SQL = f"""
+WITH e AS ({_DISTINCT_ENROLMENTS})
+SELECT Matricula_Aluno, sum(Nota_Aluno::DOUBLE) AS Notas
+FROM e GROUP BY Matricula_Aluno
+ORDER BY Notas DESC NULLS LAST, Matricula_Aluno ASC NULLS LAST LIMIT 10
+"""
+
+FAILURES_BY_ATTENDANCE_SQL = f"""
+WITH e AS ({_DISTINCT_ENROLMENTS})
+SELECT Motivo_Reprovacao, count(*)::BIGINT AS Qtde_Reprovados
+FROM e WHERE Motivo_Reprovacao = 'frequência' GROUP BY Motivo_Reprovacao
+"""
+
+FAILURES_BY_GRADE_SQL = f"""
+WITH e AS ({_DISTINCT_ENROLMENTS})
+SELECT Motivo_Reprovacao, count(*)::BIGINT AS Qtde_Reprovados
+FROM e WHERE Motivo_Reprovacao = 'nota' GROUP BY Motivo_Reprovacao
+"""
+
+_PASSES_BY_COURSE = f"""
+WITH e AS ({_DISTINCT_ENROLMENTS})
+SELECT Curso, count(*)::BIGINT AS Status FROM e WHERE Status = 'Aprovado' GROUP BY Curso
+"""
+
+COURSES_MOST_PASSES_SQL = _PASSES_BY_COURSE + "ORDER BY 2 DESC, 1 ASC NULLS LAST"
+
+COURSES_FEWEST_PASSES_SQL = _PASSES_BY_COURSE + "ORDER BY 2 ASC, 1 ASC NULLS LAST"
+
+_SHARES = f"""
+WITH a AS ({_DISTINCT_ACTIVITIES}),
+     m AS (SELECT avg(Nota_Obtida) AS mu FROM a)
+SELECT Codigo_Disciplina,
+       (count(*) FILTER (WHERE Nota_Obtida > (SELECT mu FROM m)))::DOUBLE / count(*) * 100 AS PercentualAcimaDaMedia,
+       (count(*) FILTER (WHERE Nota_Obtida < (SELECT mu FROM m)))::DOUBLE / count(*) * 100 AS PercentualAbaixoDaMedia
+FROM a GROUP BY Codigo_Disciplina
+"""
+
+SUBJECTS_MOST_ABOVE_MEAN_SQL = (
+    f"SELECT Codigo_Disciplina, PercentualAcimaDaMedia FROM ({_SHARES}) "
+    "ORDER BY 2 DESC, 1 ASC NULLS LAST"
+)
+SUBJECTS_LEAST_ABOVE_MEAN_SQL = (
+    f"SELECT Codigo_Disciplina, PercentualAcimaDaMedia FROM ({_SHARES}) "
+    "ORDER BY 2 ASC, 1 ASC NULLS LAST"
+)
+SUBJECTS_MOST_BELOW_MEAN_SQL = (
+    f"SELECT Codigo_Disciplina, PercentualAbaixoDaMedia FROM ({_SHARES}) "
+    "ORDER BY 2 DESC, 1 ASC NULLS LAST"
+)
+SUBJECTS_LEAST_BELOW_MEAN_SQL = (
+    f"SELECT Codigo_Disciplina, PercentualAbaixoDaMedia FROM ({_SHARES}) "
+    "ORDER BY 2 ASC, 1 ASC NULLS LAST"
+)

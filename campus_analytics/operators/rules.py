@@ -181,3 +181,82 @@ def unique_subject_names(subjects: DataFrame) -> DataFrame:
         .groupBy("Curso", normalized_subject_name(F.col("Nome_Disciplina")).alias("Nome_Normalizado"))
         .agg(F.min("Codigo_Disciplina").alias("Codigo_Disciplina"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the rules, over the landed tables.
+_OUTCOME_STATUS = """CASE WHEN Nota_Aluno IS NULL OR Frequencia_Aluno IS NULL THEN NULL
+     WHEN Nota_Aluno >= 30 AND Nota_Aluno < 70 AND Frequencia_Aluno >= 75 THEN 'Exame Especial'
+     WHEN Nota_Aluno < 30 OR Frequencia_Aluno < 75 THEN 'Reprovado'
+     ELSE 'Aprovado' END"""
+_OUTCOME_REASON = """CASE WHEN Nota_Aluno IS NULL OR Frequencia_Aluno IS NULL THEN NULL
+     WHEN Frequencia_Aluno < 75 THEN 'frequência'
+     WHEN Nota_Aluno < 30 THEN 'nota' END"""
+
+CLASSIFY_OUTCOMES_SQL = f"""
+SELECT Matricula_Aluno, Codigo_Disciplina, Periodo, Nota_Aluno, Frequencia_Aluno,
+       {_OUTCOME_STATUS} AS Status_Calculado,
+       {_OUTCOME_REASON} AS Motivo_Calculado
+FROM enrolments
+"""
+
+OUTCOME_CONSISTENCY_AUDIT_SQL = f"""
+WITH e AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM enrolments),
+     c AS (SELECT *, {_OUTCOME_STATUS} AS Status_Calculado, {_OUTCOME_REASON} AS Motivo_Calculado
+           FROM e WHERE Nota_Aluno IS NOT NULL AND Frequencia_Aluno IS NOT NULL)
+SELECT Curso, Codigo_Disciplina, Periodo, Matricula_Aluno, Nota_Aluno, Frequencia_Aluno, Status,
+       Motivo_Reprovacao, Status_Calculado, Motivo_Calculado
+FROM c
+WHERE Status IS DISTINCT FROM Status_Calculado
+   OR nullif(Motivo_Reprovacao, '') IS DISTINCT FROM Motivo_Calculado
+"""
+
+_EXPECTED = """CAST(Data_Ingresso + to_years(CASE WHEN Curso = 1 THEN 5 WHEN Curso IN (2, 3) THEN 4
+                                             WHEN Curso = 4 THEN 3 ELSE 2 END) AS DATE)"""
+
+DERIVE_COMPLETION_SQL = f"""
+WITH s AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM students),
+     d AS (SELECT *, {_EXPECTED} AS expected FROM s)
+SELECT Matricula, Curso, Data_Ingresso, expected AS Data_Prevista_Calculada,
+       CASE WHEN expected <= DATE '2026-06-30' THEN expected END AS Data_Conclusao_Calculada,
+       CASE WHEN expected <= DATE '2026-06-30' THEN 'Finalizado' ELSE Status_Matricula END AS Status_Calculado
+FROM d
+"""
+
+COMPLETION_CONSISTENCY_AUDIT_SQL = f"""
+WITH s AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM students),
+     d AS (SELECT *, {_EXPECTED} AS expected FROM s),
+     f AS (SELECT *, coalesce(expected <= DATE '2026-06-30', false) AS finished FROM d)
+SELECT Matricula, Curso, Data_Ingresso, Data_Prevista_Conclusao, Data_Conclusao, Status_Matricula,
+       expected AS Data_Prevista_Calculada, CASE WHEN finished THEN expected END AS Data_Conclusao_Calculada
+FROM f
+WHERE Data_Prevista_Conclusao IS DISTINCT FROM expected
+   OR Data_Conclusao IS DISTINCT FROM (CASE WHEN finished THEN expected END)
+   OR coalesce(Status_Matricula = 'Finalizado', false) <> finished
+"""
+
+DERIVE_CONTACTS_SQL = """
+SELECT Matricula, Nome, replace(lower(Nome), ' ', '.') || '@aluno.faculdade.example' AS Email_Calculado
+FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM students)
+"""
+
+DERIVE_SUBJECT_THRESHOLDS_SQL = """
+SELECT Codigo_Disciplina, Curso, Carga_Horaria_Prevista, 70::FLOAT AS Nota_Corte_Calculada,
+       Carga_Horaria_Prevista::DOUBLE * 0.75 AS Frequencia_Minima_Calculada
+FROM (SELECT DISTINCT * FROM subjects)
+"""
+
+ASSIGN_ACTIVITY_POINTS_SQL = """
+WITH a AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM activities),
+     k AS (SELECT *, split_part(Nome_Atividade, ' ', 1) AS kind FROM a)
+SELECT Codigo_Atividade, Nome_Atividade, kind AS Tipo_Atividade,
+       (CASE WHEN kind = 'Exercício' THEN 20 WHEN kind = 'Trabalho' THEN 30 ELSE 50 END)::FLOAT AS Valor_Calculado,
+       kind || ' ' || Codigo_Atividade::VARCHAR AS Nome_Calculado
+FROM k
+"""
+
+UNIQUE_SUBJECT_NAMES_SQL = """
+SELECT Curso, upper(substr(Nome_Disciplina, 1, 1)) || lower(substr(Nome_Disciplina, 2)) AS Nome_Normalizado,
+       min(Codigo_Disciplina) AS Codigo_Disciplina
+FROM subjects WHERE Nome_Disciplina IS NOT NULL
+GROUP BY 1, 2
+"""

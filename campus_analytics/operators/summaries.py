@@ -57,3 +57,42 @@ def subject_summary(enrolments: DataFrame, activities: DataFrame, mean: float |
         "PercentualAcimaDaMedia",
         "PercentualAbaixoDaMedia",
     )
+
+
+# Reference SQL (DuckDB dialect) for the summaries, over the landed tables.
+COURSE_SUMMARY_SQL = """
+WITH s AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM students),
+     e AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM enrolments),
+     ps AS (SELECT Curso, count(DISTINCT Matricula) AS alunos,
+                   avg(CASE WHEN Data_Conclusao IS NOT NULL AND Data_Ingresso IS NOT NULL
+                            THEN year(Data_Conclusao) - year(Data_Ingresso) END)::DOUBLE AS anos
+            FROM s WHERE Curso IS NOT NULL GROUP BY Curso),
+     pe AS (SELECT Curso, count(*) AS n, count(*) FILTER (WHERE Status = 'Aprovado') AS k
+            FROM e WHERE Curso IS NOT NULL GROUP BY Curso)
+SELECT coalesce(ps.Curso, pe.Curso) AS Curso,
+       coalesce(alunos, 0)::BIGINT AS Alunos,
+       coalesce(n, 0)::BIGINT AS Matriculas,
+       coalesce(k, 0)::BIGINT AS Aprovados,
+       CASE WHEN coalesce(n, 0) > 0 THEN (k * 100 // n)::BIGINT END AS MediaAprovacao,
+       anos AS TempoMedioConclusaoAnos
+FROM ps FULL JOIN pe ON ps.Curso = pe.Curso
+"""
+
+SUBJECT_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM enrolments),
+     a AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM activities),
+     m AS (SELECT avg(Nota_Obtida) AS mu FROM a),
+     pe AS (SELECT Codigo_Disciplina, count(*) AS n, count(*) FILTER (WHERE Status = 'Reprovado') AS k
+            FROM e WHERE Codigo_Disciplina IS NOT NULL GROUP BY Codigo_Disciplina),
+     pa AS (SELECT Codigo_Disciplina, count(*) AS t,
+                   count(*) FILTER (WHERE Nota_Obtida > (SELECT mu FROM m)) AS hi,
+                   count(*) FILTER (WHERE Nota_Obtida < (SELECT mu FROM m)) AS lo
+            FROM a WHERE Codigo_Disciplina IS NOT NULL GROUP BY Codigo_Disciplina)
+SELECT coalesce(pe.Codigo_Disciplina, pa.Codigo_Disciplina) AS Codigo_Disciplina,
+       coalesce(n, 0)::BIGINT AS Matriculas,
+       CASE WHEN coalesce(n, 0) > 0 THEN (k * 100 // n)::BIGINT END AS MediaReprovacao,
+       coalesce(t, 0)::BIGINT AS Atividades,
+       CASE WHEN coalesce(t, 0) > 0 THEN hi::DOUBLE / t * 100 END AS PercentualAcimaDaMedia,
+       CASE WHEN coalesce(t, 0) > 0 THEN lo::DOUBLE / t * 100 END AS PercentualAbaixoDaMedia
+FROM pe FULL JOIN pa ON pe.Codigo_Disciplina = pa.Codigo_Disciplina
+"""

@@ -103,3 +103,26 @@ def assign_activity_ids(activities: DataFrame, start: int = 1, rows_per_bucket:
         "Numero", (F.lit(start - 1) + F.col("_offset") + F.row_number().over(within)).cast("bigint")
     )
     return numbered.select("Numero", "Codigo_Atividade", "Matricula_Aluno", "Codigo_Disciplina")
+
+
+# Reference SQL (DuckDB dialect): the same results with plain windows over the
+# whole order, for checking on small inputs.
+_ACTIVITY_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in ACTIVITY_ORDER)
+
+CAP_ACTIVITY_POINTS_SQL = f"""
+WITH a AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM activities WHERE Valor_Atividade IS NOT NULL),
+     r AS (SELECT *, sum(Valor_Atividade::DOUBLE) OVER w AS Acumulado FROM a
+           WINDOW w AS (PARTITION BY Codigo_Disciplina ORDER BY {_ACTIVITY_ORDER_SQL}
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+     f AS (SELECT *, max(CASE WHEN Acumulado >= 100 THEN 1 ELSE 0 END) OVER w AS stopped FROM r
+           WINDOW w AS (PARTITION BY Codigo_Disciplina ORDER BY {_ACTIVITY_ORDER_SQL}
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT Codigo_Disciplina, Codigo_Atividade, Matricula_Aluno, Valor_Atividade, Acumulado
+FROM f WHERE stopped = 0
+"""
+
+ASSIGN_ACTIVITY_IDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_ACTIVITY_ORDER_SQL}, Codigo_Disciplina ASC NULLS FIRST)::BIGINT AS Numero,
+       Codigo_Atividade, Matricula_Aluno, Codigo_Disciplina
+FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM activities)
+"""

@@ -1,5 +1,8 @@
 """The raw zone: headed CSV batches, one folder per record kind.
 
+Values keep commas, quotes, accents, line breaks and surrounding spaces; blank
+text reads back as missing, which the normalisers treat the same way.
+
 Each landed batch goes to its own folder named by the ingest query's id and
 the batch id, written with overwrite. A replayed batch therefore replaces what
 an interrupted attempt left behind instead of adding to it.

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campus_analytics.operators import audits, joins, normalize, reports, routing, rules, sketches, summaries, windows
+from campus_analytics.operators import audits, joins, normalize, prediction, reports, routing, rules, sketches, summaries, windows
 from campus_analytics.plans import curate, publish
 from campus_analytics.schemas import KINDS, TABLE_OF_KIND, raw_csv_schema
 from campus_analytics.sources.raw_zone import read_raw_csv
@@ -344,3 +344,9 @@ def topic_to_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = REPO
         f"{run}/reports",
         as_of,
     )
+
+
+def predict_enrolment_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prediction.predict_enrolment_outcome(
+        curated(spark, tables_dir, "enrolments"), curated(spark, tables_dir, "activities")
+    )

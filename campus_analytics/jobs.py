@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from campus_analytics.operators import audits, joins, normalize, prediction, reports, routing, rules, sketches, summaries, windows
 from campus_analytics.plans import curate, publish
 from campus_analytics.schemas import KINDS, TABLE_OF_KIND, raw_csv_schema
+from campus_analytics.sources.curated_zone import write_curated
 from campus_analytics.sources.raw_zone import read_raw_csv
 from campus_analytics.sources.tables import curated, distinct_records, read_table, table_path
 from campus_analytics.sources.topic import decode_messages, read_topic, stream_topic
@@ -306,20 +307,25 @@ def _curation_sources(spark: SparkSession, tables_dir: str, topic_records: dict[
 
 def refresh_curated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "curate")
-    judged = routing.judge_messages(_topic(spark, tables_dir))
-    topic_records = {kind: normalize.normalize_kind(routing.routed_fields(judged, kind), kind) for kind in KINDS}
-    return curate.refresh_curated_tables(spark, _curation_sources(spark, tables_dir, topic_records), f"{run}/curated")
+    judged = routing.judge_messages(_topic(spark, tables_dir)).persist()
+    try:
+        topic_records = {kind: normalize.normalize_kind(routing.routed_fields(judged, kind), kind) for kind in KINDS}
+        return curate.refresh_curated_tables(
+            spark, _curation_sources(spark, tables_dir, topic_records), f"{run}/curated"
+        )
+    finally:
+        judged.unpersist()
 
 
 def run_all_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Deduplicate the three tables once into curated snapshots, then run and export the reports."""
     run = new_run_dir(spark, "reports")
+    snapshots = {}
+    for table in ("students", "enrolments", "activities"):
+        write_curated(curated(spark, tables_dir, table), f"{run}/curated", table)
+        snapshots[table] = curate.read_curated(spark, f"{run}/curated", table)
     return curate.run_all_reports(
-        spark,
-        curated(spark, tables_dir, "students"),
-        curated(spark, tables_dir, "enrolments"),
-        curated(spark, tables_dir, "activities"),
-        f"{run}/reports",
-        as_of,
+        spark, snapshots["students"], snapshots["enrolments"], snapshots["activities"], f"{run}/reports", as_of
     )
 
 

@@ -3,9 +3,9 @@
 Each message is judged once: 'malformed' if it is not valid UTF-8 JSON,
 'unrouted' if it is valid but not an object holding every key of some kind,
 else 'routed'. A routed message is routed to every kind whose keys it holds.
-All field values of all kinds are extracted by one JSON parse into a struct of
-strings: string values give their decoded content, other values their JSON
-text, and extra keys are dropped.
+A kind's field values are extracted, after the kind filter, by one JSON parse
+into a struct of strings: string values give their decoded content, other
+values their JSON text, and extra keys are dropped.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ from campus_analytics.schemas import KINDS
 
 MALFORMED, UNROUTED, ROUTED = "malformed", "unrouted", "routed"
 
-ALL_WIRE_KEYS = sorted({f.wire for spec in KINDS.values() for f in spec})
-FIELDS_SCHEMA = StructType([StructField(k, StringType()) for k in ALL_WIRE_KEYS])
+
+def fields_schema(kind: str) -> StructType:
+    return StructType([StructField(f.wire, StringType()) for f in KINDS[kind]])
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
-    """Messages with text, one flag per kind, verdict, kinds and the parsed fields."""
+    """Messages with text, one flag per kind, the verdict and the matched kinds."""
     text = decoded_text(F.col("value"))
     with_text = messages.withColumn("text", text).withColumn("_valid", is_valid_json(F.col("text")))
     flags = kind_flags(F.col("text"), F.col("_valid"))
@@ -38,7 +39,6 @@ def judge_messages(messages: DataFrame) -> DataFrame:
         {
             "verdict": F.when(~F.col("_valid"), MALFORMED).when(any_kind, ROUTED).otherwise(UNROUTED),
             "kinds": F.when(any_kind, kinds),
-            "fields": F.when(any_kind, F.from_json(F.col("text"), FIELDS_SCHEMA)),
         }
     )
 
@@ -64,10 +64,12 @@ def routed_fields(judged: DataFrame, kind: str, names: str = "curated") -> DataF
     ``names`` picks the column names: 'curated' names or 'wire' names.
     """
     spec = KINDS[kind]
+    fields = F.from_json(F.col("text"), fields_schema(kind))
+    parsed = judged.where(F.col(f"is_{kind}")).select("partition", "offset", fields.alias("_fields"))
     cols = [
-        F.col("fields").getField(f.wire).alias(f.name if names == "curated" else f.wire) for f in spec
+        F.col("_fields").getField(f.wire).alias(f.name if names == "curated" else f.wire) for f in spec
     ]
-    return judged.where(F.col(f"is_{kind}")).select("partition", "offset", *cols)
+    return parsed.select("partition", "offset", *cols)
 
 
 def route(messages: DataFrame, kind: str) -> DataFrame:

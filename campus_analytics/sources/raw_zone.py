@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campus_analytics.schemas import PROVENANCE, Field, raw_csv_schema
+from pyspark.sql.types import StringType, StructField, StructType
+
+from campus_analytics.operators.joins import broadcast_if_small
+from campus_analytics.schemas import PROVENANCE, Field
 
 # Write options that keep every value as it was: quotes doubled inside quoted
 # fields, no trimming, empty text quoted so it reads back as empty, not null.
@@ -30,8 +33,6 @@ CSV_READ = {
     "escape": '"',
     "quote": '"',
     "multiLine": "true",
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
 }
 
 
@@ -51,19 +52,54 @@ def land_raw_csv(rows: DataFrame, raw_root: str, kind: str, batch_tag: str) -> b
     return True
 
 
-def read_raw_csv(spark: SparkSession, raw_root: str, kind: str, spec: tuple[Field, ...]) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, raw_root: str, kind: str, spec: tuple[Field, ...], extra_columns: int = 8
+) -> DataFrame:
     """Every landed batch of a kind as text under wire names, plus provenance.
 
-    Headers are checked against the spec, so a file with reordered or missing
-    columns fails loudly instead of having its values silently swapped.
+    Files are aligned by header name, not by position, so batches written with
+    another column order or with missing columns read correctly (missing
+    columns are null). Each file is read without a header; its header row is
+    the row made only of known column names, and every other row's cells are
+    looked up through that file's header. One pass over the data; the
+    per-file headers form a small table joined back by file path.
     """
-    df = spark.read.schema(raw_csv_schema(spec)).options(**CSV_READ).csv(kind_folder(raw_root, kind))
-    return df.select(
-        *[F.col(f"`{f.wire}`") for f in spec],
-        F.col("partition").cast("int").alias("partition"),
-        F.col("offset").cast("bigint").alias("offset"),
+    names = [f.wire for f in spec] + list(PROVENANCE)
+    width = len(names) + extra_columns
+    cells_schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
+    rows = (
+        spark.read.schema(cells_schema)
+        .options(**{**CSV_READ, "header": "false", "enforceSchema": "true", "mode": "PERMISSIVE"})
+        .csv(kind_folder(raw_root, kind))
+        .select(
+            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_cells"),
+            F.col("_metadata.file_path").alias("_file"),
+        )
+    )
+    known = F.array(*[F.lit(n) for n in names])
+    present = F.filter(F.col("_cells"), lambda c: c.isNotNull())
+    is_header = (F.size(present) >= 2) & (F.size(F.array_except(present, known)) == 0)
+    headers = rows.where(is_header).select("_file", F.col("_cells").alias("_header"))
+    data = rows.where(~is_header).join(broadcast_if_small(headers), "_file", "inner")
+
+    def cell(name: str):
+        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
+        return F.when(pos > 0, F.element_at(F.col("_cells"), pos))
+
+    return data.select(
+        *[cell(f.wire).alias(f.wire) for f in spec],
+        cell("partition").cast("int").alias("partition"),
+        cell("offset").cast("bigint").alias("offset"),
     )
 
 
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Bag union of batches aligned by column name; columns missing from a batch are null."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def provenance_columns() -> list[str]:
     return list(PROVENANCE)

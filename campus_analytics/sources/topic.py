@@ -14,15 +14,26 @@ from campus_analytics.functions.messages import decoded_text
 from campus_analytics.schemas import TOPIC_SCHEMA
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a source that arrives in fewer partitions than the cluster has cores.
+
+    Parsing JSON is CPU-bound; a message log held in a few large files would
+    otherwise be parsed by a few tasks. Sources already split finer than the
+    default parallelism are left alone, so at scale this adds no shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, source: str, *, kafka_options: dict | None = None) -> DataFrame:
     """Batch read of every message from the earliest offset of each partition."""
     if kafka_options is not None:
-        return (
-            spark.read.format("kafka")
-            .options(**{"startingOffsets": "earliest", "endingOffsets": "latest", **kafka_options})
-            .load()
-        )
-    return spark.read.schema(TOPIC_SCHEMA).parquet(source)
+        options = {"startingOffsets": "earliest", "endingOffsets": "latest", **kafka_options}
+        options.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
+        return spark.read.format("kafka").options(**options).load()
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(source), spark)
 
 
 def stream_topic(

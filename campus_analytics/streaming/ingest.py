@@ -26,7 +26,7 @@ from pyspark.errors import AnalysisException
 from campus_analytics.operators.routing import judge_messages, quarantine, routed_fields
 from campus_analytics.schemas import KINDS, TOPIC_SCHEMA
 from campus_analytics.sources.raw_zone import land_raw_csv, read_raw_csv
-from campus_analytics.sources.topic import stream_topic
+from campus_analytics.sources.topic import spread, stream_topic
 
 LANDED_SCHEMA = StructType(
     [
@@ -71,7 +71,7 @@ class BatchLander:
         return True
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        judged = judge_messages(batch).persist()
+        judged = judge_messages(spread(batch, batch.sparkSession)).persist()
         try:
             tag = self.batch_tag(batch.sparkSession, batch_id)
             for kind in KINDS:

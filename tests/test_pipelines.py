@@ -107,3 +107,19 @@ def test_approximate_distinct_students_within_two_percent(spark, data_root):
     assert set(approx_by) == set(exact_by)
     for course, n in exact_by.items():
         assert abs(approx_by[course] - n) <= 0.02 * n
+
+
+def test_raw_batches_align_by_header_name(spark):
+    root = new_run_dir(spark, "layout-test")
+    spec = ENROLMENT
+    wire = [f.wire for f in spec]
+    in_order = spark.createDataFrame([tuple(f"a{i}" for i in range(len(spec))) + ("1", "10")], wire + ["partition", "offset"])
+    reordered_cols = list(reversed(wire))[:-1] + ["offset", "partition"]
+    reordered = spark.createDataFrame([tuple(f"b_{c}" for c in reordered_cols[:-2]) + ("11", "2")], reordered_cols)
+    land_raw_csv(in_order, root, "enrolment", "x_0")
+    land_raw_csv(reordered, root, "enrolment", "x_1")
+    back = {r.offset: r for r in read_raw_csv(spark, root, "enrolment", spec).collect()}
+    assert [back[10][w] for w in wire] == [f"a{i}" for i in range(len(spec))]
+    missing = wire[0]
+    assert back[11][missing] is None and back[11].partition == 2
+    assert all(back[11][w] == f"b_{w}" for w in wire if w != missing)

@@ -36,9 +36,13 @@ PROBLEMS = ("unknown_student", "unknown_subject", "subject_not_in_course")
 
 
 def _reference_flags(records: DataFrame, student_ids: DataFrame, subject_codes: DataFrame, subject_pairs: DataFrame) -> DataFrame:
+    # Records collapse to their distinct references first, with counts, so a
+    # student or subject with a huge share of records is one row in the joins.
+    references = records.groupBy("Matricula_Aluno", "Codigo_Disciplina", "Curso").agg(
+        F.count(F.lit(1)).alias("_records")
+    )
     flagged = (
-        records.select("Matricula_Aluno", "Codigo_Disciplina", "Curso")
-        .join(student_ids, F.col("Matricula_Aluno") == F.col("_student"), "left")
+        references.join(student_ids, F.col("Matricula_Aluno") == F.col("_student"), "left")
         .join(subject_codes, F.col("Codigo_Disciplina") == F.col("_code"), "left")
         .join(
             subject_pairs,
@@ -46,10 +50,13 @@ def _reference_flags(records: DataFrame, student_ids: DataFrame, subject_codes:
             "left",
         )
     )
+    def records_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_records"))), F.lit(0)).cast("bigint")
+
     return flagged.agg(
-        F.count_if(F.col("_student").isNull()).alias("unknown_student"),
-        F.count_if(F.col("_code").isNull()).alias("unknown_subject"),
-        F.count_if(
+        records_where(F.col("_student").isNull()).alias("unknown_student"),
+        records_where(F.col("_code").isNull()).alias("unknown_subject"),
+        records_where(
             F.col("_code").isNotNull() & F.col("Curso").isNotNull() & F.col("_pair_code").isNull()
         ).alias("subject_not_in_course"),
     )

@@ -67,23 +67,54 @@ def route_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- normalisers ---------------------------------------------------------
 
 def normalize_course_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize.normalize_course_sheet(read_table(spark, tables_dir, "course_sheet"))
+    """Type the course sheet and write it as the curated courses snapshot."""
+    run = new_run_dir(spark, "courses")
+    courses = normalize.normalize_course_sheet(read_table(spark, tables_dir, "course_sheet"))
+    write_curated(courses, f"{run}/curated", "courses")
+    return curate.read_curated(spark, f"{run}/curated", "courses")
+
+
+def _land_topic(spark: SparkSession, tables_dir: str, run: str) -> str:
+    """Drain the topic into a raw zone under ``run``; returns the raw root."""
+    raw = f"{run}/raw"
+    ingest.ingest_available(
+        spark, tables_dir, raw, f"{run}/quarantine", f"{run}/checkpoint", file_pattern=TOPIC_FILE
+    )
+    return raw
+
+
+def _landed_records(spark: SparkSession, raw: str, kind: str) -> DataFrame:
+    """Typed, deduplicated records of a kind from every landed batch, aligned by header name."""
+    spec = KINDS[kind]
+    try:
+        landed = read_raw_csv(spark, raw, kind, spec)
+    except AnalysisException:
+        landed = spark.createDataFrame([], raw_csv_schema(spec))
+    return normalize.normalize_kind(landed, kind, source="wire")
+
+
+def _normalize_via_raw_zone(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    run = new_run_dir(spark, f"normalize-{kind}")
+    raw = _land_topic(spark, tables_dir, run)
+    table = TABLE_OF_KIND[kind]
+    write_curated(_landed_records(spark, raw, kind), f"{run}/curated", table)
+    return curate.read_curated(spark, f"{run}/curated", table)
 
 
 def normalize_students(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize.normalize_students(routing.route_students(_topic(spark, tables_dir)))
+    return _normalize_via_raw_zone(spark, tables_dir, "student")
 
 
 def normalize_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize.normalize_subjects(routing.route_subjects(_topic(spark, tables_dir)))
+    return _normalize_via_raw_zone(spark, tables_dir, "subject")
 
 
 def normalize_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize.normalize_enrolments(routing.route_enrolments(_topic(spark, tables_dir)))
+    return _normalize_via_raw_zone(spark, tables_dir, "enrolment")
 
 
 def normalize_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize.normalize_activities(routing.route_activities(_topic(spark, tables_dir)))
+    return _normalize_via_raw_zone(spark, tables_dir, "activity")
 
 
 def dedupe_enrolment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,15 +363,8 @@ def run_all_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = REPOR
 def topic_to_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Ingest the topic, normalise the raw zone, merge the curated tables, run and export the reports."""
     run = new_run_dir(spark, "end-to-end")
-    raw = f"{run}/raw"
-    ingest.ingest_available(spark, tables_dir, raw, f"{run}/quarantine", f"{run}/checkpoint", file_pattern=TOPIC_FILE)
-    topic_records = {}
-    for kind, spec in KINDS.items():
-        try:
-            landed = read_raw_csv(spark, raw, kind, spec)
-        except AnalysisException:
-            landed = spark.createDataFrame([], raw_csv_schema(spec))
-        topic_records[kind] = normalize.normalize_kind(landed, kind, source="wire")
+    raw = _land_topic(spark, tables_dir, run)
+    topic_records = {kind: _landed_records(spark, raw, kind) for kind in KINDS}
     curate.refresh_curated_tables(spark, _curation_sources(spark, tables_dir, topic_records), f"{run}/curated")
     return curate.run_all_reports(
         spark,

@@ -123,3 +123,12 @@ def test_raw_batches_align_by_header_name(spark):
     missing = wire[0]
     assert back[11][missing] is None and back[11].partition == 2
     assert all(back[11][w] == f"b_{w}" for w in wire if w != missing)
+
+
+def test_normalising_through_the_raw_zone_equals_direct_routing(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    topic = jobs._topic(spark, tables)
+    for kind, job in (("student", jobs.normalize_students), ("enrolment", jobs.normalize_enrolments)):
+        landed = job(spark, tables)
+        direct = normalize.normalize_kind(routing.route(topic, kind), kind)
+        assert landed.exceptAll(direct).count() == 0 and direct.exceptAll(landed).count() == 0

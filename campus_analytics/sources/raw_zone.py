@@ -10,12 +10,11 @@ an interrupted attempt left behind instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
 
-from campus_analytics.operators.joins import broadcast_if_small
 from campus_analytics.schemas import PROVENANCE, Field
 
 # Write options that keep every value as it was: quotes doubled inside quoted
@@ -79,8 +78,12 @@ def read_raw_csv(
     known = F.array(*[F.lit(n) for n in names])
     present = F.filter(F.col("_cells"), lambda c: c.isNotNull())
     is_header = (F.size(present) >= 2) & (F.size(F.array_except(present, known)) == 0)
-    headers = rows.where(is_header).select("_file", F.col("_cells").alias("_header"))
-    data = rows.where(~is_header).join(broadcast_if_small(headers), "_file", "inner")
+    in_file = Window.partitionBy("_file")
+    data = (
+        rows.withColumn("_is_header", is_header)
+        .withColumn("_header", F.first(F.when(F.col("_is_header"), F.col("_cells")), ignorenulls=True).over(in_file))
+        .where(~F.col("_is_header") & F.col("_header").isNotNull())
+    )
 
     def cell(name: str):
         pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")

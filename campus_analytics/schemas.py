@@ -27,7 +27,7 @@ class Field:
 
 
 # Record kinds as they travel on the topic. Wire names are the JSON keys and
-# the raw CSV headers; accents and spacing are part of the contract.
+# the raw CSV headers; accents and spacing are part of the data format.
 STUDENT = (
     Field("Matricula", "Matricula", "bigint"),
     Field("Nome", "Nome", "string"),

@@ -132,3 +132,19 @@ def test_normalising_through_the_raw_zone_equals_direct_routing(spark, data_root
         landed = job(spark, tables)
         direct = normalize.normalize_kind(routing.route(topic, kind), kind)
         assert landed.exceptAll(direct).count() == 0 and direct.exceptAll(landed).count() == 0
+
+
+def test_live_aggregates_do_not_depend_on_batch_boundaries(spark, small_tables):
+    from campus_analytics.sources.topic import read_topic, stream_topic
+    from campus_analytics.streaming import live
+
+    run = new_run_dir(spark, "live-batches")
+    topic = read_topic(spark, f"{small_tables}/topic_log.parquet")
+    # Six files, one per micro-batch, so re-deliveries fall into different batches.
+    topic.repartition(6, "offset").write.parquet(f"{run}/topic")
+    stream = stream_topic(spark, f"{run}/topic", max_files_per_trigger=1)
+    got = live.run_until_drained(
+        spark, live.live_pass_rate_by_course(stream), f"{run}/snapshot", f"{run}/checkpoint"
+    )
+    expected = reports.pass_rate_by_course(normalize.normalize_kind(routing.route(topic, "enrolment"), "enrolment"))
+    assert sorted(got.collect()) == sorted(expected.collect())

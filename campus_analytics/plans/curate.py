@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,22 +86,26 @@ def run_all_reports(
     activities: DataFrame,
     export_root: str,
     as_of: dt.date,
+    export_threads: int = 4,
 ) -> DataFrame:
     """Run the sixteen reports and export each as one headed CSV in its row order.
 
     The overall activity mean is computed once and shared by every report that
-    compares scores with it. Returns one row per report with its row count,
-    read back from the exported file.
+    compares scores with it. Reports are small, so their export jobs are
+    submitted from a few driver threads at once and share the cluster instead
+    of queueing one behind another. Returns one row per report with its row
+    count, read back from the exported file.
     """
     for name, df in (("students", students), ("enrolments", enrolments), ("activities", activities)):
         df.createOrReplaceTempView(name)
     mean = activities.agg(F.avg("Nota_Obtida")).first()[0]
     built = build_reports(students, enrolments, activities, as_of, mean)
+    paths = {name: f"{export_root.rstrip('/')}/{name}" for name in REPORTS}
+    with ThreadPoolExecutor(max_workers=export_threads) as pool:
+        list(pool.map(lambda name: export_report(built[name], paths[name]), REPORTS))
     counts = []
     for name in REPORTS:
-        path = f"{export_root.rstrip('/')}/{name}"
-        export_report(built[name], path)
-        back = spark.read.schema(built[name].schema).option("header", "true").csv(path)
+        back = spark.read.schema(built[name].schema).option("header", "true").csv(paths[name])
         counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
     return reduce(DataFrame.unionByName, counts)
 

@@ -62,45 +62,79 @@ def _bucket_offsets(df: DataFrame, groups: list[str], measure: Column) -> DataFr
     return totals.select(*groups, "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
 
 
-def cap_activity_points(activities: DataFrame, budget: float = 100.0, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Per subject, keep activities while the running points total stays below the budget.
-
-    The first row whose running total reaches the budget is dropped, and so is
-    every later row of the subject, even one that would still fit.
+def running_total_below(
+    df: DataFrame,
+    groups: list[str],
+    order_by: list[str],
+    measure: str,
+    budget: float,
+    total_col: str = "Acumulado",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Per group, keep rows in ``order_by`` order while the running total of
+    ``measure`` (including the row) stays strictly below ``budget``.
+
+    The first row that reaches the budget is dropped, and so is every later
+    row of its group, even one that would still fit. ``order_by`` must be a
+    total order within a group (nulls first) whose first column is numeric.
+    Adds ``total_col``, the running total including the row.
     """
-    subject = ["Codigo_Disciplina"]
-    rows = activities.where(F.col("Valor_Atividade").isNotNull())
-    bucketed = _range_buckets(rows, "Codigo_Atividade", subject, rows_per_bucket)
-    offsets = _bucket_offsets(bucketed, subject, F.col("Valor_Atividade").cast("double"))
+    lead = order_by[0]
+    bucketed = _range_buckets(df, lead, groups, rows_per_bucket)
+    value = F.col(measure).cast("double")
+    offsets = _bucket_offsets(bucketed, groups, value)
     within = (
-        Window.partitionBy(*subject, "_bucket")
-        .orderBy(*_asc_nulls_first(ACTIVITY_ORDER))
+        Window.partitionBy(*groups, "_bucket")
+        .orderBy(*_asc_nulls_first(order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = bucketed.join(broadcast_if_small(offsets), [*subject, "_bucket"], "inner").withColumn(
-        "Acumulado", F.col("_offset") + F.sum(F.col("Valor_Atividade").cast("double")).over(within)
+    running = bucketed.join(broadcast_if_small(offsets), [*groups, "_bucket"], "inner").withColumn(
+        total_col, F.col("_offset") + F.sum(value).over(within)
     )
-    position = F.struct(F.col("_bucket"), *[F.col(c) for c in ACTIVITY_ORDER])
-    ranked = running.withColumn("_pos", position)
-    first_over = (
-        ranked.where(F.col("Acumulado") >= budget)
-        .groupBy(*subject)
-        .agg(F.min("_pos").alias("_stop"))
-    )
-    kept = ranked.join(broadcast_if_small(first_over), subject, "left").where(
+    ranked = running.withColumn("_pos", F.struct(F.col("_bucket"), *[F.col(c) for c in order_by]))
+    first_over = ranked.where(F.col(total_col) >= budget).groupBy(*groups).agg(F.min("_pos").alias("_stop"))
+    kept = ranked.join(broadcast_if_small(first_over), groups, "left").where(
         F.col("_stop").isNull() | (F.col("_pos") < F.col("_stop"))
     )
+    return kept.drop("_bucket", "_offset", "_pos", "_stop")
+
+
+def sequential_ids(
+    df: DataFrame,
+    order_by: list[str],
+    start: int = 1,
+    id_col: str = "Numero",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Number rows start, start+1, ... in ``order_by`` order (nulls first).
+
+    ``order_by`` must be a total order whose first column is numeric; the
+    numbering then does not depend on partitioning.
+    """
+    bucketed = _range_buckets(df, order_by[0], [], rows_per_bucket)
+    offsets = _bucket_offsets(bucketed, [], F.lit(1))
+    within = Window.partitionBy("_bucket").orderBy(*_asc_nulls_first(order_by))
+    numbered = bucketed.join(broadcast_if_small(offsets), "_bucket", "inner").withColumn(
+        id_col, (F.lit(start - 1) + F.col("_offset") + F.row_number().over(within)).cast("bigint")
+    )
+    return numbered.drop("_bucket", "_offset")
+
+
+def cap_activity_points(activities: DataFrame, budget: float = 100.0, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Per subject, keep activities while the running points total stays below the budget,
+    taking activities in id order (then the other columns) across all students."""
+    rows = activities.where(F.col("Valor_Atividade").isNotNull())
+    kept = running_total_below(
+        rows, ["Codigo_Disciplina"], list(ACTIVITY_ORDER), "Valor_Atividade", budget,
+        rows_per_bucket=rows_per_bucket,
+    )
     return kept.select("Codigo_Disciplina", "Codigo_Atividade", "Matricula_Aluno", "Valor_Atividade", "Acumulado")
 
 
 def assign_activity_ids(activities: DataFrame, start: int = 1, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Number distinct activity records start, start+1, ... in a fixed total order."""
-    order = [*ACTIVITY_ORDER, "Codigo_Disciplina"]
-    bucketed = _range_buckets(activities, "Codigo_Atividade", [], rows_per_bucket)
-    offsets = _bucket_offsets(bucketed, [], F.lit(1))
-    within = Window.partitionBy("_bucket").orderBy(*_asc_nulls_first(order))
-    numbered = bucketed.join(broadcast_if_small(offsets), "_bucket", "inner").withColumn(
-        "Numero", (F.lit(start - 1) + F.col("_offset") + F.row_number().over(within)).cast("bigint")
+    numbered = sequential_ids(
+        activities, [*ACTIVITY_ORDER, "Codigo_Disciplina"], start, rows_per_bucket=rows_per_bucket
     )
     return numbered.select("Numero", "Codigo_Atividade", "Matricula_Aluno", "Codigo_Disciplina")
 

@@ -6,8 +6,9 @@ model is a smoothed lookup table learnt from enrolments whose outcome is
 known: per subject and band of that share, the pass rate, shrunk toward the
 subject's pass rate and that toward the overall rate, so that thin bands fall
 back on broader evidence. Learning is three grouped aggregations (the tables
-they produce are bounded by subjects x bands); scoring is a join of those
-small tables onto the pairs.
+they produce are bounded by subjects x bands); scoring joins those small
+tables onto the pairs, and adaptive execution broadcasts them once their size
+is measured.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campus_analytics.operators.joins import broadcast_if_small
 from campus_analytics.operators.reports import PASSED
 
 BANDS = 10
@@ -73,8 +73,8 @@ def predict_outcomes(performance: DataFrame, model: tuple[DataFrame, DataFrame,
     )
     scored = (
         performance.crossJoin(F.broadcast(overall))
-        .join(broadcast_if_small(by_subject.drop("_p_all")), "Codigo_Disciplina", "left")
-        .join(broadcast_if_small(by_band), ["Codigo_Disciplina", "_band"], "left")
+        .join(by_subject.drop("_p_all"), "Codigo_Disciplina", "left")
+        .join(by_band, ["Codigo_Disciplina", "_band"], "left")
         .withColumn("Prob_Aprovacao", probability)
     )
     return scored.select(

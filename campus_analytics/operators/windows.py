@@ -7,6 +7,10 @@ order is cut into buckets by ranges of the leading order key, sized from
 per-group statistics: each bucket is numbered or summed on its own, and the
 small table of bucket totals is turned into offsets with a window over bucket
 rows only. Results are exact; only the task sizes depend on the bucketing.
+
+The per-group statistics, bucket offsets and stop positions are small
+aggregates; adaptive execution measures them when their shuffle completes and
+broadcasts them into the joins, so no extra pass is spent sizing them.
 """
 
 from __future__ import annotations
@@ -14,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campus_analytics.operators.joins import broadcast_if_small
 
 ROWS_PER_BUCKET = 2_000_000
 
@@ -46,7 +49,7 @@ def _range_buckets(df: DataFrame, lead: str, groups: list[str], rows_per_bucket:
     width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / n_buckets))
     stats = stats.select(*groups, "_lo", width.alias("_width"))
     if groups:
-        joined = df.join(broadcast_if_small(stats), groups, "left")
+        joined = df.join(stats, groups, "left")
     else:
         joined = df.crossJoin(F.broadcast(stats))
     bucket = F.when(F.col(lead).isNull(), F.lit(-1)).otherwise(
@@ -88,12 +91,12 @@ def running_total_below(
         .orderBy(*_asc_nulls_first(order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = bucketed.join(broadcast_if_small(offsets), [*groups, "_bucket"], "inner").withColumn(
+    running = bucketed.join(offsets, [*groups, "_bucket"], "inner").withColumn(
         total_col, F.col("_offset") + F.sum(value).over(within)
     )
     ranked = running.withColumn("_pos", F.struct(F.col("_bucket"), *[F.col(c) for c in order_by]))
     first_over = ranked.where(F.col(total_col) >= budget).groupBy(*groups).agg(F.min("_pos").alias("_stop"))
-    kept = ranked.join(broadcast_if_small(first_over), groups, "left").where(
+    kept = ranked.join(first_over, groups, "left").where(
         F.col("_stop").isNull() | (F.col("_pos") < F.col("_stop"))
     )
     return kept.drop("_bucket", "_offset", "_pos", "_stop")
@@ -114,7 +117,7 @@ def sequential_ids(
     bucketed = _range_buckets(df, order_by[0], [], rows_per_bucket)
     offsets = _bucket_offsets(bucketed, [], F.lit(1))
     within = Window.partitionBy("_bucket").orderBy(*_asc_nulls_first(order_by))
-    numbered = bucketed.join(broadcast_if_small(offsets), "_bucket", "inner").withColumn(
+    numbered = bucketed.join(offsets, "_bucket", "inner").withColumn(
         id_col, (F.lit(start - 1) + F.col("_offset") + F.row_number().over(within)).cast("bigint")
     )
     return numbered.drop("_bucket", "_offset")

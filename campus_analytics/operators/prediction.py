@@ -13,7 +13,7 @@ is measured.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campus_analytics.operators.reports import PASSED
@@ -45,18 +45,16 @@ def final_outcomes(enrolments: DataFrame) -> DataFrame:
     )
 
 
-def fit_outcome_model(performance: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Smoothed pass rates per (subject, band), per subject, and overall."""
+def fit_outcome_model(performance: DataFrame, outcomes: DataFrame) -> tuple[Column, DataFrame, DataFrame]:
+    """Smoothed pass rates per (subject, band), per subject, and overall (a scalar)."""
     labelled = performance.join(outcomes, PAIR, "inner")
-    overall = labelled.agg(F.avg("_passed").alias("_p_all"))
+    overall = labelled.agg(F.avg("_passed")).scalar()
     by_subject = (
         labelled.groupBy("Codigo_Disciplina")
         .agg(F.sum("_passed").alias("_k_s"), F.count(F.lit(1)).alias("_n_s"))
-        .crossJoin(F.broadcast(overall))
         .select(
             "Codigo_Disciplina",
-            "_p_all",
-            ((F.col("_k_s") + PRIOR_WEIGHT * F.col("_p_all")) / (F.col("_n_s") + PRIOR_WEIGHT)).alias("_p_s"),
+            ((F.col("_k_s") + PRIOR_WEIGHT * overall) / (F.col("_n_s") + PRIOR_WEIGHT)).alias("_p_s"),
         )
     )
     by_band = labelled.groupBy("Codigo_Disciplina", "_band").agg(
@@ -65,15 +63,14 @@ def fit_outcome_model(performance: DataFrame, outcomes: DataFrame) -> tuple[Data
     return overall, by_subject, by_band
 
 
-def predict_outcomes(performance: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+def predict_outcomes(performance: DataFrame, model: tuple[Column, DataFrame, DataFrame]) -> DataFrame:
     overall, by_subject, by_band = model
-    p_subject = F.coalesce(F.col("_p_s"), F.col("_p_all"))
+    p_subject = F.coalesce(F.col("_p_s"), overall)
     probability = (F.coalesce(F.col("_k_b"), F.lit(0)) + PRIOR_WEIGHT * p_subject) / (
         F.coalesce(F.col("_n_b"), F.lit(0)) + PRIOR_WEIGHT
     )
     scored = (
-        performance.crossJoin(F.broadcast(overall))
-        .join(by_subject.drop("_p_all"), "Codigo_Disciplina", "left")
+        performance.join(by_subject, "Codigo_Disciplina", "left")
         .join(by_band, ["Codigo_Disciplina", "_band"], "left")
         .withColumn("Prob_Aprovacao", probability)
     )

@@ -42,20 +42,17 @@ def _range_buckets(df: DataFrame, lead: str, groups: list[str], rows_per_bucket:
 
     Null ``lead`` values sort first, so they get bucket -1.
     """
-    stats = df.groupBy(*groups).agg(
-        F.min(lead).alias("_lo"), F.max(lead).alias("_hi"), F.count(F.lit(1)).alias("_n")
-    )
-    n_buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / n_buckets))
-    stats = stats.select(*groups, "_lo", width.alias("_width"))
+    lo, hi, n = F.min(lead), F.max(lead), F.count(F.lit(1))
     if groups:
+        stats = df.groupBy(*groups).agg(lo.alias("_lo"), hi.alias("_hi"), n.alias("_n"))
         joined = df.join(stats, groups, "left")
     else:
-        joined = df.crossJoin(F.broadcast(stats))
-    bucket = F.when(F.col(lead).isNull(), F.lit(-1)).otherwise(
-        F.floor((F.col(lead) - F.col("_lo")) / F.col("_width"))
-    )
-    return joined.withColumn("_bucket", bucket.cast("bigint")).drop("_lo", "_width")
+        whole = df.agg(lo.alias("_lo"), hi.alias("_hi"), n.alias("_n"))
+        joined = df.withColumns({c: whole.select(c).scalar() for c in ("_lo", "_hi", "_n")})
+    n_buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / n_buckets))
+    bucket = F.when(F.col(lead).isNull(), F.lit(-1)).otherwise(F.floor((F.col(lead) - F.col("_lo")) / width))
+    return joined.withColumn("_bucket", bucket.cast("bigint")).drop("_lo", "_hi", "_n")
 
 
 def _bucket_offsets(df: DataFrame, groups: list[str], measure: Column) -> DataFrame:
@@ -107,17 +104,20 @@ def sequential_ids(
     order_by: list[str],
     start: int = 1,
     id_col: str = "Numero",
+    groups: list[str] | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Number rows start, start+1, ... in ``order_by`` order (nulls first).
+    """Number rows start, start+1, ... in ``order_by`` order (nulls first),
+    over the whole table or restarting in each group.
 
-    ``order_by`` must be a total order whose first column is numeric; the
-    numbering then does not depend on partitioning.
+    ``order_by`` must be a total order (within a group) whose first column is
+    numeric; the numbering then does not depend on partitioning.
     """
-    bucketed = _range_buckets(df, order_by[0], [], rows_per_bucket)
-    offsets = _bucket_offsets(bucketed, [], F.lit(1))
-    within = Window.partitionBy("_bucket").orderBy(*_asc_nulls_first(order_by))
-    numbered = bucketed.join(offsets, "_bucket", "inner").withColumn(
+    groups = list(groups or [])
+    bucketed = _range_buckets(df, order_by[0], groups, rows_per_bucket)
+    offsets = _bucket_offsets(bucketed, groups, F.lit(1))
+    within = Window.partitionBy(*groups, "_bucket").orderBy(*_asc_nulls_first(order_by))
+    numbered = bucketed.join(offsets, [*groups, "_bucket"], "inner").withColumn(
         id_col, (F.lit(start - 1) + F.col("_offset") + F.row_number().over(within)).cast("bigint")
     )
     return numbered.drop("_bucket", "_offset")

@@ -174,3 +174,13 @@ def test_age_bands_cover_every_age(spark):
     assert labels[0] == other and labels[-1] == other and labels[-2] == other
     assert labels[1] == labels[2] == "18 a 25 anos (pré-adulto)"
     assert labels[11] == labels[12] == "51 a 60 anos (adulto médio III)"
+
+
+def test_grouped_numbering_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    rows = [(g, o) for g in (0, 1, 2) for o in range(0, 40 * (g + 1), 3)]
+    df = spark.createDataFrame(rows, "g int, o bigint")
+    numbered = windows.sequential_ids(df, ["o"], id_col="n", groups=["g"], rows_per_bucket=4)
+    plain = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("o")).cast("bigint"))
+    assert sorted(numbered.collect()) == sorted(plain.collect())

@@ -34,8 +34,13 @@ def student_count(students: DataFrame) -> DataFrame:
     return students.agg(_count_rows().alias("Total_Alunos"))
 
 
-def unique_student_count(students: DataFrame) -> DataFrame:
-    """Titled 'unique students', but the distinctness applies to the single count row."""
+def unique_student_count(students: DataFrame, by_key: bool = False) -> DataFrame:
+    """Titled 'unique students', but the distinctness applies to the single count row.
+
+    With ``by_key`` it counts distinct student ids instead, what the title means.
+    """
+    if by_key:
+        return students.agg(F.count_distinct("Matricula").alias("Total_Alunos_Unicos"))
     return students.agg(_count_rows().alias("Total_Alunos_Unicos")).distinct()
 
 

@@ -130,6 +130,28 @@ def derive_contacts(students: DataFrame, domain: str = "aluno.faculdade.example"
     return students.select("Matricula", "Nome", institutional_email(F.col("Nome"), domain).alias("Email_Calculado"))
 
 
+def full_name(first: Column, last: Column) -> Column:
+    """'first last', as student names are recorded."""
+    return F.concat_ws(" ", first, last)
+
+
+def postal_address(city: Column, state: Column) -> Column:
+    """'city, state', as student addresses are recorded."""
+    return F.concat(city, F.lit(", "), state)
+
+
+def contacts_from_parts(people: DataFrame, domain: str) -> DataFrame:
+    """Name, e-mail and address of people given first and last names, city and state."""
+    name = full_name(F.col("first_name"), F.col("last_name"))
+    return people.withColumns(
+        {
+            "Nome": name,
+            "Email": institutional_email(name, domain),
+            "Endereco": postal_address(F.col("city"), F.col("state")),
+        }
+    )
+
+
 def derive_subject_thresholds(subjects: DataFrame, cutoff: float = 70.0, ratio: float = 0.75) -> DataFrame:
     hours = F.col("Carga_Horaria_Prevista")
     return subjects.select(

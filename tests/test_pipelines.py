@@ -148,3 +148,24 @@ def test_live_aggregates_do_not_depend_on_batch_boundaries(spark, small_tables):
     )
     expected = reports.pass_rate_by_course(normalize.normalize_kind(routing.route(topic, "enrolment"), "enrolment"))
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_standing_ingest_lands_on_an_interval(spark, small_tables):
+    import time
+
+    from campus_analytics.streaming.ingest import ingest_topic, read_landed
+
+    run = new_run_dir(spark, "standing")
+    query = ingest_topic(
+        spark, small_tables, f"{run}/raw", f"{run}/quarantine", f"{run}/checkpoint",
+        processing_time="1 second", file_pattern="topic_log.parquet",
+    )
+    try:
+        deadline = time.time() + 120
+        while query.lastProgress is None or query.lastProgress["numInputRows"] == 0:
+            assert time.time() < deadline and query.exception() is None
+            time.sleep(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert read_landed(spark, f"{run}/raw").count() == _routed_union(spark, small_tables).count()

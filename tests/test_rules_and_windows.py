@@ -184,3 +184,19 @@ def test_grouped_numbering_matches_a_plain_window(spark):
     numbered = windows.sequential_ids(df, ["o"], id_col="n", groups=["g"], rows_per_bucket=4)
     plain = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("o")).cast("bigint"))
     assert sorted(numbered.collect()) == sorted(plain.collect())
+
+
+def test_contacts_from_name_parts(spark):
+    people = spark.createDataFrame(
+        [("Ana Júlia", "da Luz", "Campina Grande", "PB")], "first_name string, last_name string, city string, state string"
+    )
+    row = rules.contacts_from_parts(people, "example.edu").first()
+    assert (row.Nome, row.Email, row.Endereco) == (
+        "Ana Júlia da Luz", "ana.júlia.da.luz@example.edu", "Campina Grande, PB"
+    )
+
+
+def test_unique_students_by_key(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "Matricula bigint, Nome string")
+    assert reports.unique_student_count(df).first()[0] == 3
+    assert reports.unique_student_count(df, by_key=True).first()[0] == 2

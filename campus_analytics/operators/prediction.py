@@ -1,14 +1,16 @@
-"""Predicting enrolment outcomes from graded activities, ahead of the final grade.
-
-For every (student, subject) pair with graded activities, the share of
-activity points obtained is a strong early signal of the final outcome. The
-model is a smoothed lookup table learnt from enrolments whose outcome is
-known: per subject and band of that share, the pass rate, shrunk toward the
-subject's pass rate and that toward the overall rate, so that thin bands fall
-back on broader evidence. Learning is three grouped aggregations (the tables
-they produce are bounded by subjects x bands); scoring joins those small
-tables onto the pairs, and adaptive execution broadcasts them once their size
-is measured.
+"""Predicting enrolment outcomes ahead of the final grade.
+
+Two signals exist before a term's final grade: attendance, which accrues
+during the term (the outcome rule fails anyone below 75%), and the share of
+activity points the student obtained in the subject. The model is a smoothed
+lookup table learnt from enrolment records whose outcome is known: the pass
+rate per (subject, attendance band, activity band), shrunk toward the rate
+per (subject, attendance band), that toward the rate per attendance band, and
+that toward the overall rate, so thin cells fall back on broader evidence.
+
+Learning is a few grouped aggregations whose outputs are bounded by
+subjects x bands; scoring joins those small tables onto the records, and
+adaptive execution broadcasts them once their size is measured.
 """
 
 from __future__ import annotations
@@ -18,73 +20,97 @@ from pyspark.sql import functions as F
 
 from campus_analytics.operators.reports import PASSED
 
-BANDS = 10
-PRIOR_WEIGHT = 20.0
+ACTIVITY_BANDS = 10
+PRIOR_WEIGHT = 5.0
 PAIR = ["Matricula_Aluno", "Codigo_Disciplina"]
+NO_DATA = -1
 
 
 def activity_performance(activities: DataFrame) -> DataFrame:
     """Per (student, subject): graded activities and the share of their points obtained."""
-    graded = activities.where(F.col("Nota_Obtida").isNotNull() & (F.col("Valor_Atividade") > 0))
-    return (
-        graded.where(F.col("Matricula_Aluno").isNotNull() & F.col("Codigo_Disciplina").isNotNull())
-        .groupBy(*PAIR)
-        .agg(
-            F.count(F.lit(1)).alias("Atividades"),
-            (F.sum("Nota_Obtida") / F.sum("Valor_Atividade")).alias("Aproveitamento"),
-        )
-        .withColumn("_band", F.least(F.lit(BANDS - 1), F.greatest(F.lit(0), F.floor(F.col("Aproveitamento") * BANDS))))
+    graded = activities.where(
+        F.col("Nota_Obtida").isNotNull()
+        & (F.col("Valor_Atividade") > 0)
+        & F.col("Matricula_Aluno").isNotNull()
+        & F.col("Codigo_Disciplina").isNotNull()
     )
+    share = F.sum("Nota_Obtida") / F.sum("Valor_Atividade")
+    return graded.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("Atividades"), share.alias("Aproveitamento"))
 
 
-def final_outcomes(enrolments: DataFrame) -> DataFrame:
-    """Per (student, subject): whether the latest attempt with a known status passed."""
-    known = enrolments.where(F.col("Status").isNotNull() & F.col("Periodo").isNotNull())
-    return known.groupBy(*PAIR).agg(
-        F.max_by((F.col("Status") == PASSED).cast("int"), F.struct("Periodo", "Status")).alias("_passed")
+def attendance_band(attendance: Column) -> Column:
+    """Below the 75% minimum, then 75-84, 85-94 and 95 or more; unknown is -1."""
+    return (
+        F.when(attendance.isNull(), NO_DATA)
+        .when(attendance < 75, 0)
+        .when(attendance < 85, 1)
+        .when(attendance < 95, 2)
+        .otherwise(3)
     )
 
 
-def fit_outcome_model(performance: DataFrame, outcomes: DataFrame) -> tuple[Column, DataFrame, DataFrame]:
-    """Smoothed pass rates per (subject, band), per subject, and overall (a scalar)."""
-    labelled = performance.join(outcomes, PAIR, "inner")
-    overall = labelled.agg(F.avg("_passed")).scalar()
-    by_subject = (
-        labelled.groupBy("Codigo_Disciplina")
-        .agg(F.sum("_passed").alias("_k_s"), F.count(F.lit(1)).alias("_n_s"))
-        .select(
-            "Codigo_Disciplina",
-            ((F.col("_k_s") + PRIOR_WEIGHT * overall) / (F.col("_n_s") + PRIOR_WEIGHT)).alias("_p_s"),
-        )
+def enrolment_features(enrolments: DataFrame, activities: DataFrame) -> DataFrame:
+    """Each enrolment record with its attendance band, activity share and its band."""
+    performance = activity_performance(activities)
+    share = F.col("Aproveitamento")
+    share_band = F.when(share.isNull(), NO_DATA).otherwise(
+        F.least(F.lit(ACTIVITY_BANDS - 1), F.greatest(F.lit(0), F.floor(share * ACTIVITY_BANDS)))
     )
-    by_band = labelled.groupBy("Codigo_Disciplina", "_band").agg(
-        F.sum("_passed").alias("_k_b"), F.count(F.lit(1)).alias("_n_b")
+    return (
+        enrolments.join(performance, PAIR, "left")
+        .withColumn("_att", attendance_band(F.col("Frequencia_Aluno")))
+        .withColumn("_act", share_band.cast("int"))
+        .withColumn("_passed", F.when(F.col("Status").isNotNull(), (F.col("Status") == PASSED).cast("int")))
     )
-    return overall, by_subject, by_band
 
 
-def predict_outcomes(performance: DataFrame, model: tuple[Column, DataFrame, DataFrame]) -> DataFrame:
-    overall, by_subject, by_band = model
-    p_subject = F.coalesce(F.col("_p_s"), overall)
-    probability = (F.coalesce(F.col("_k_b"), F.lit(0)) + PRIOR_WEIGHT * p_subject) / (
-        F.coalesce(F.col("_n_b"), F.lit(0)) + PRIOR_WEIGHT
+def _cell_rates(labelled: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    return labelled.groupBy(*keys).agg(
+        F.sum("_passed").alias(f"{prefix}_k"), F.count(F.lit(1)).alias(f"{prefix}_n")
     )
+
+
+def fit_outcome_model(features: DataFrame) -> tuple[Column, DataFrame, DataFrame, DataFrame]:
+    """Overall pass rate (a scalar) and pass counts per nested cell, from known outcomes."""
+    labelled = features.where(F.col("_passed").isNotNull())
+    overall = labelled.agg(F.avg("_passed")).scalar()
+    return (
+        overall,
+        _cell_rates(labelled, ["_att"], "_a"),
+        _cell_rates(labelled, ["Codigo_Disciplina", "_att"], "_s"),
+        _cell_rates(labelled, ["Codigo_Disciplina", "_att", "_act"], "_c"),
+    )
+
+
+def _shrink(prefix: str, prior: Column) -> Column:
+    k = F.coalesce(F.col(f"{prefix}_k"), F.lit(0))
+    n = F.coalesce(F.col(f"{prefix}_n"), F.lit(0))
+    return (k + PRIOR_WEIGHT * prior) / (n + PRIOR_WEIGHT)
+
+
+def predict_outcomes(features: DataFrame, model) -> DataFrame:
+    overall, by_att, by_subject, by_cell = model
     scored = (
-        performance.join(by_subject, "Codigo_Disciplina", "left")
-        .join(by_band, ["Codigo_Disciplina", "_band"], "left")
-        .withColumn("Prob_Aprovacao", probability)
+        features.join(by_att, ["_att"], "left")
+        .join(by_subject, ["Codigo_Disciplina", "_att"], "left")
+        .join(by_cell, ["Codigo_Disciplina", "_att", "_act"], "left")
     )
+    p_att = _shrink("_a", F.coalesce(overall, F.lit(0.5)))
+    p_subject = _shrink("_s", p_att)
+    probability = _shrink("_c", p_subject)
     return scored.select(
         *PAIR,
+        "Periodo",
+        "Frequencia_Aluno",
         "Atividades",
         "Aproveitamento",
-        "Prob_Aprovacao",
-        F.when(F.col("Prob_Aprovacao") >= 0.5, F.lit("Aprovado")).otherwise(F.lit("Não aprovado")).alias("Status_Previsto"),
+        probability.alias("Prob_Aprovacao"),
+        F.when(probability >= 0.5, F.lit("Aprovado")).otherwise(F.lit("Não aprovado")).alias("Status_Previsto"),
+        "_passed",
     )
 
 
 def predict_enrolment_outcome(enrolments: DataFrame, activities: DataFrame) -> DataFrame:
-    """Pass probability and predicted outcome for every (student, subject) with graded activities."""
-    performance = activity_performance(activities)
-    model = fit_outcome_model(performance, final_outcomes(enrolments))
-    return predict_outcomes(performance, model)
+    """Pass probability and predicted outcome of every enrolment record."""
+    features = enrolment_features(enrolments, activities)
+    return predict_outcomes(features, fit_outcome_model(features)).drop("_passed")

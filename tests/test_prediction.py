@@ -1,4 +1,4 @@
-"""Held-out accuracy of the outcome predictor on rows where activities carry the signal."""
+"""Held-out accuracy of the outcome predictor on made-up rows carrying a signal."""
 
 import datetime as dt
 
@@ -6,29 +6,42 @@ from pyspark.sql import functions as F
 
 from campus_analytics.operators import prediction
 
+ENROLMENT_DDL = (
+    "Curso int, Codigo_Disciplina bigint, Periodo date, Matricula_Aluno bigint, Nota_Aluno float, "
+    "Frequencia_Aluno int, Status string, Motivo_Reprovacao string"
+)
+ACTIVITY_DDL = (
+    "Curso int, Codigo_Disciplina bigint, Periodo date, Matricula_Aluno bigint, Codigo_Atividade bigint, "
+    "Nome_Atividade string, Valor_Atividade float, Nota_Obtida float"
+)
 
-def test_held_out_accuracy_on_a_learnable_signal(spark):
-    # Made-up records: students who obtain at least 60% of activity points pass.
+
+def test_held_out_accuracy_beats_the_majority(spark):
+    # Made-up records: students pass with at least 60% of activity points and 75% attendance.
     enrol, acts = [], []
     for student in range(400):
         for subject in (1, 2, 3):
             share = ((student * 37 + subject * 11) % 100) / 100
-            status = "Aprovado" if share >= 0.6 else "Reprovado"
-            enrol.append((1, subject, dt.date(2024, 1, 1), student, 50.0, 90, status, None))
+            attendance = 50 + (student * 13 + subject * 7) % 51
+            status = "Aprovado" if share >= 0.6 and attendance >= 75 else "Reprovado"
+            enrol.append((1, subject, dt.date(2024, 1, 1), student, 50.0, attendance, status, None))
             acts.append((1, subject, dt.date(2024, 1, 1), student, student * 10 + subject, "Trabalho", 30.0, 30.0 * share))
-    enrolments = spark.createDataFrame(
-        enrol, "Curso int, Codigo_Disciplina bigint, Periodo date, Matricula_Aluno bigint, Nota_Aluno float, "
-        "Frequencia_Aluno int, Status string, Motivo_Reprovacao string")
-    activities = spark.createDataFrame(
-        acts, "Curso int, Codigo_Disciplina bigint, Periodo date, Matricula_Aluno bigint, Codigo_Atividade bigint, "
-        "Nome_Atividade string, Valor_Atividade float, Nota_Obtida float")
+    enrolments = spark.createDataFrame(enrol, ENROLMENT_DDL)
+    activities = spark.createDataFrame(acts, ACTIVITY_DDL)
+    features = prediction.enrolment_features(enrolments, activities)
     held_out = F.col("Matricula_Aluno") % 4 == 0
-    performance = prediction.activity_performance(activities)
-    outcomes = prediction.final_outcomes(enrolments)
-    model = prediction.fit_outcome_model(performance.where(~held_out), outcomes.where(~held_out))
-    scored = prediction.predict_outcomes(performance.where(held_out), model).join(outcomes, prediction.PAIR)
+    model = prediction.fit_outcome_model(features.where(~held_out))
+    scored = prediction.predict_outcomes(features.where(held_out), model)
     accuracy = scored.agg(
         F.avg(((F.col("Status_Previsto") == "Aprovado").cast("int") == F.col("_passed")).cast("double"))
     ).first()[0]
-    majority = max(outcomes.agg(F.avg("_passed")).first()[0], 1 - outcomes.agg(F.avg("_passed")).first()[0])
-    assert accuracy >= 0.9 > majority
+    rate = features.agg(F.avg("_passed")).first()[0]
+    assert accuracy >= 0.9 > max(rate, 1 - rate)
+
+
+def test_every_enrolment_gets_a_prediction(spark, small_tables):
+    from campus_analytics import jobs
+
+    predicted = jobs.predict_enrolment_outcome(spark, small_tables)
+    assert predicted.count() == jobs.dedupe_enrolment_rows(spark, small_tables).count()
+    assert predicted.where("Prob_Aprovacao IS NULL OR Prob_Aprovacao < 0 OR Prob_Aprovacao > 1").count() == 0

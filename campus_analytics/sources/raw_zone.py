@@ -43,9 +43,12 @@ def batch_folder(raw_root: str, kind: str, batch_tag: str) -> str:
     return f"{kind_folder(raw_root, kind)}/batch={batch_tag}"
 
 
-def land_raw_csv(rows: DataFrame, raw_root: str, kind: str, batch_tag: str) -> bool:
-    """Write one batch of a kind as headed CSV; writes nothing for an empty batch."""
-    if rows.isEmpty():
+def land_raw_csv(rows: DataFrame, raw_root: str, kind: str, batch_tag: str, check_empty: bool = True) -> bool:
+    """Write one batch of a kind as headed CSV; writes nothing for an empty batch.
+
+    Callers that already know the batch has rows pass ``check_empty=False``.
+    """
+    if check_empty and rows.isEmpty():
         return False
     rows.write.mode("overwrite").options(**CSV_WRITE).csv(batch_folder(raw_root, kind, batch_tag))
     return True

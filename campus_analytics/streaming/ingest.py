@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-from campus_analytics.operators.routing import judge_messages, quarantine, routed_fields
+from campus_analytics.operators.routing import ROUTED, judge_messages, quarantine, routed_fields
 from campus_analytics.schemas import KINDS, TOPIC_SCHEMA
 from campus_analytics.sources.raw_zone import land_raw_csv, read_raw_csv
 from campus_analytics.sources.topic import spread, stream_topic
@@ -56,16 +56,16 @@ class BatchLander:
     def batch_tag(self, spark: SparkSession, batch_id: int) -> str:
         return f"{self.query_id(spark)}_{batch_id}"
 
-    def land_kind(self, judged: DataFrame, kind: str, tag: str) -> bool:
+    def land_kind(self, judged: DataFrame, kind: str, tag: str, known_nonempty: bool = False) -> bool:
         spec = KINDS[kind]
         rows = routed_fields(judged, kind, names="wire").select(
             *[F.col(f"`{f.wire}`") for f in spec], "partition", "offset"
         )
-        return land_raw_csv(rows, self.raw_root, kind, tag)
+        return land_raw_csv(rows, self.raw_root, kind, tag, check_empty=not known_nonempty)
 
-    def land_quarantine(self, judged: DataFrame, tag: str) -> bool:
+    def land_quarantine(self, judged: DataFrame, tag: str, known_nonempty: bool = False) -> bool:
         rejected = quarantine(judged)
-        if rejected.isEmpty():
+        if not known_nonempty and rejected.isEmpty():
             return False
         rejected.write.mode("overwrite").parquet(f"{self.quarantine_root}/batch={tag}")
         return True
@@ -74,9 +74,17 @@ class BatchLander:
         judged = judge_messages(spread(batch, batch.sparkSession)).persist()
         try:
             tag = self.batch_tag(batch.sparkSession, batch_id)
+            # One pass counts every kind and the rejects, so empty outputs are
+            # skipped without probing each one.
+            counts = judged.agg(
+                *[F.count_if(F.col(f"is_{kind}")).alias(kind) for kind in KINDS],
+                F.count_if(F.col("verdict") != ROUTED).alias("_rejected"),
+            ).first()
             for kind in KINDS:
-                self.land_kind(judged, kind, tag)
-            self.land_quarantine(judged, tag)
+                if counts[kind] > 0:
+                    self.land_kind(judged, kind, tag, known_nonempty=True)
+            if counts["_rejected"] > 0:
+                self.land_quarantine(judged, tag, known_nonempty=True)
         finally:
             judged.unpersist()
 

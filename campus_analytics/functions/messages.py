@@ -44,8 +44,29 @@ def has_keys(keys: Column, required: list[str]) -> Column:
     return F.coalesce(F.size(F.array_except(wanted, keys)) == 0, F.lit(False))
 
 
+def object_keys(text: Column) -> Column:
+    """Keys of a JSON object, null for other values.
+
+    The key scan gives up on objects holding a bare NaN or Infinity, which are
+    valid here; a map parse, tried only then, reads their keys.
+    """
+    return F.coalesce(F.json_object_keys(text), F.map_keys(F.from_json(text, "map<string,string>")))
+
+
+# Spark renders bare non-finite numbers as quoted text; their JSON text is bare.
+NON_FINITE_RENDERED = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
+
+
+def field_text(value: Column) -> Column:
+    """A routed field's text: bare NaN and Infinity keep their JSON spelling."""
+    expr = None
+    for rendered, bare in NON_FINITE_RENDERED.items():
+        expr = F.when(value == rendered, bare) if expr is None else expr.when(value == rendered, bare)
+    return expr.otherwise(value)
+
+
 def kind_flags(text: Column, valid: Column) -> dict[str, Column]:
-    keys = F.json_object_keys(text)
+    keys = object_keys(text)
     return {
         kind: valid & has_keys(keys, [f.wire for f in spec]) for kind, spec in KINDS.items()
     }

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from campus_analytics.functions.messages import decoded_text, is_valid_json, kind_flags
+from campus_analytics.functions.messages import decoded_text, field_text, is_valid_json, kind_flags
 from campus_analytics.schemas import KINDS
 
 MALFORMED, UNROUTED, ROUTED = "malformed", "unrouted", "routed"
@@ -67,7 +67,8 @@ def routed_fields(judged: DataFrame, kind: str, names: str = "curated") -> DataF
     fields = F.from_json(F.col("text"), fields_schema(kind))
     parsed = judged.where(F.col(f"is_{kind}")).select("partition", "offset", fields.alias("_fields"))
     cols = [
-        F.col("_fields").getField(f.wire).alias(f.name if names == "curated" else f.wire) for f in spec
+        field_text(F.col("_fields").getField(f.wire)).alias(f.name if names == "curated" else f.wire)
+        for f in spec
     ]
     return parsed.select("partition", "offset", *cols)
 

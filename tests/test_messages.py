@@ -79,6 +79,8 @@ EDGE_MESSAGES = [
     (b"  ", "malformed", None),
     (b"\xff", "malformed", None),
     (b' {"a":1}\n', "unrouted", None),
+    (json.dumps({**ENROLMENT_KEYS, "Nota do aluno": float("nan")}).encode(), "routed", "enrolment"),
+    (b'{"a":NaN}', "unrouted", None),
 ]
 
 
@@ -112,3 +114,11 @@ def _decodes(v):
         return True
     except UnicodeDecodeError:
         return False
+
+
+def test_non_finite_numbers_keep_their_json_text(spark):
+    # Made-up enrolment message whose grade is a bare NaN.
+    value = json.dumps({**ENROLMENT_KEYS, "Nota do aluno": float("nan"), "Curso": float("inf")}).encode()
+    messages = spark.createDataFrame([(None, value, "t", 0, 0, None, 0)], TOPIC_SCHEMA)
+    row = routing.route_enrolments(messages).first()
+    assert (row.Nota_Aluno, row.Curso) == ("NaN", "Infinity")

@@ -25,6 +25,16 @@ def decoded_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+# A JSON string literal, matched without backtracking.
+STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def has_bare_plus_infinity(text: Column) -> Column:
+    """True for '+Infinity' outside string literals: Spark's reader takes it, JSON does not."""
+    outside_strings = F.regexp_replace(text, STRING_LITERAL, '""')
+    return F.when(text.contains("+Infinity"), outside_strings.contains("+Infinity")).otherwise(F.lit(False))
+
+
 def is_valid_json(text: Column) -> Column:
     as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
     as_member = F.from_json(
@@ -33,7 +43,10 @@ def is_valid_json(text: Column) -> Column:
         {**_STRICT, "columnNameOfCorruptRecord": "_corrupt"},
     )
     return F.coalesce(
-        text.isNotNull() & (F.size(as_array) == 1) & as_member["_corrupt"].isNull(),
+        text.isNotNull()
+        & (F.size(as_array) == 1)
+        & as_member["_corrupt"].isNull()
+        & ~has_bare_plus_infinity(text),
         F.lit(False),
     )
 

@@ -81,6 +81,8 @@ EDGE_MESSAGES = [
     (b' {"a":1}\n', "unrouted", None),
     (json.dumps({**ENROLMENT_KEYS, "Nota do aluno": float("nan")}).encode(), "routed", "enrolment"),
     (b'{"a":NaN}', "unrouted", None),
+    (b'{"a":+Infinity}', "malformed", None),
+    (b'{"a":"x\\" +Infinity"}', "unrouted", None),
 ]
 
 

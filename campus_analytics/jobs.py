@@ -211,6 +211,10 @@ def subjects_least_below_mean(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.subjects_least_below_mean(curated(spark, tables_dir, "activities"))
 
 
+def student_progress_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.student_progress_by_term(curated(spark, tables_dir, "enrolments"))
+
+
 def course_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.course_summary(curated(spark, tables_dir, "students"), curated(spark, tables_dir, "enrolments"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PASSED = "Aprovado"
@@ -249,6 +249,36 @@ def subjects_least_below_mean(activities: DataFrame, mean=None) -> DataFrame:
     return _share_report(activities, mean, "PercentualAbaixoDaMedia", False)
 
 
+def student_progress_by_term(enrolments: DataFrame) -> DataFrame:
+    """Per student and term date, enrolments, passes and failures so far.
+
+    Records are first counted per (student, term), so the running window over
+    a student's terms holds one row per term date however many records the
+    student has.
+    """
+    per_term = (
+        enrolments.where(F.col("Matricula_Aluno").isNotNull() & F.col("Periodo").isNotNull())
+        .groupBy("Matricula_Aluno", "Periodo")
+        .agg(
+            _count_rows().alias("n"),
+            F.count_if(F.col("Status") == PASSED).alias("k"),
+            F.count_if(F.col("Status") == FAILED).alias("f"),
+        )
+    )
+    so_far = (
+        Window.partitionBy("Matricula_Aluno")
+        .orderBy("Periodo")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return per_term.select(
+        "Matricula_Aluno",
+        "Periodo",
+        F.sum("n").over(so_far).cast("bigint").alias("Matriculas_Acumuladas"),
+        F.sum("k").over(so_far).cast("bigint").alias("Aprovados_Acumulados"),
+        F.sum("f").over(so_far).cast("bigint").alias("Reprovados_Acumulados"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the reports, over the landed tables
 # registered as views under their own names. Each states the report from its
 # definition, independently of the DataFrame plan above.
@@ -366,3 +396,18 @@ SUBJECTS_LEAST_BELOW_MEAN_SQL = (
     f"SELECT Codigo_Disciplina, PercentualAbaixoDaMedia FROM ({_SHARES}) "
     "ORDER BY 2 ASC, 1 ASC NULLS LAST"
 )
+
+STUDENT_PROGRESS_BY_TERM_SQL = f"""
+WITH e AS ({_DISTINCT_ENROLMENTS}),
+     t AS (SELECT Matricula_Aluno, Periodo, count(*) AS n,
+                  count(*) FILTER (WHERE Status = 'Aprovado') AS k,
+                  count(*) FILTER (WHERE Status = 'Reprovado') AS f
+           FROM e WHERE Matricula_Aluno IS NOT NULL AND Periodo IS NOT NULL
+           GROUP BY Matricula_Aluno, Periodo)
+SELECT Matricula_Aluno, Periodo,
+       sum(n) OVER w::BIGINT AS Matriculas_Acumuladas,
+       sum(k) OVER w::BIGINT AS Aprovados_Acumulados,
+       sum(f) OVER w::BIGINT AS Reprovados_Acumulados
+FROM t
+WINDOW w AS (PARTITION BY Matricula_Aluno ORDER BY Periodo ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -47,6 +47,7 @@ CASES = {
     "unique_subject_names": (jobs.unique_subject_names, rules.UNIQUE_SUBJECT_NAMES_SQL),
     "course_summary": (jobs.course_summary, summaries.COURSE_SUMMARY_SQL),
     "subject_summary": (jobs.subject_summary, summaries.SUBJECT_SUMMARY_SQL),
+    "student_progress_by_term": (jobs.student_progress_by_term, reports.STUDENT_PROGRESS_BY_TERM_SQL),
 }
 
 # Reports whose row order is part of their definition.

@@ -15,7 +15,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campus_analytics.operators import audits, joins, normalize, prediction, reports, routing, rules, sketches, summaries, windows
+from campus_analytics.operators import (
+    audits,
+    joins,
+    normalize,
+    prediction,
+    reports,
+    routing,
+    rules,
+    sketches,
+    summaries,
+    windows,
+)
 from campus_analytics.plans import curate, publish
 from campus_analytics.schemas import KINDS, TABLE_OF_KIND, raw_csv_schema
 from campus_analytics.sources.curated_zone import write_curated

@@ -169,3 +169,20 @@ def test_standing_ingest_lands_on_an_interval(spark, small_tables):
     finally:
         query.stop()
     assert read_landed(spark, f"{run}/raw").count() == _routed_union(spark, small_tables).count()
+
+
+def test_publish_ingest_normalise_returns_the_distinct_input(spark, small_tables):
+    from campus_analytics.streaming.ingest import ingest_available
+
+    run = new_run_dir(spark, "round-trip")
+    enrolments = spark.read.parquet(f"{small_tables}/enrolments.parquet")
+    publish.publish_records(enrolments, "enrolment", topic="t", file_log=f"{run}/log")
+    ingest_available(spark, f"{run}/log", f"{run}/raw", f"{run}/quarantine", f"{run}/checkpoint")
+    landed = normalize.normalize_kind(read_raw_csv(spark, f"{run}/raw", "enrolment", ENROLMENT), "enrolment", "wire")
+    expected = (
+        enrolments.drop("landed_at")
+        .withColumn("Motivo_Reprovacao", F.nullif("Motivo_Reprovacao", F.lit("")))
+        .withColumn("Status", F.nullif("Status", F.lit("")))
+        .distinct()
+    )
+    assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0

@@ -74,3 +74,21 @@ def test_matches_reference_sql(spark, data_root, folder, name):
         assert got == expected
     else:
         assert collections.Counter(got) == collections.Counter(expected)
+
+
+@pytest.mark.parametrize("name", ["pass_rate_by_course", "grade_levels_by_age_band", "cap_activity_points", "top_students"])
+def test_results_do_not_depend_on_partitioning(spark, data_root, name):
+    tables = os.path.join(data_root, "odd")
+    job = CASES[name][0]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = [_norm(r) for r in job(spark, tables).collect()]
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = [_norm(r) for r in job(spark, tables).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    if name in ORDERED:
+        assert one == many
+    else:
+        assert collections.Counter(one) == collections.Counter(many)

@@ -15,6 +15,7 @@ fires on an interval.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,11 +81,18 @@ class BatchLander:
                 *[F.count_if(F.col(f"is_{kind}")).alias(kind) for kind in KINDS],
                 F.count_if(F.col("verdict") != ROUTED).alias("_rejected"),
             ).first()
-            for kind in KINDS:
-                if counts[kind] > 0:
-                    self.land_kind(judged, kind, tag, known_nonempty=True)
+            writes = [
+                (lambda kind=kind: self.land_kind(judged, kind, tag, known_nonempty=True))
+                for kind in KINDS
+                if counts[kind] > 0
+            ]
             if counts["_rejected"] > 0:
-                self.land_quarantine(judged, tag, known_nonempty=True)
+                writes.append(lambda: self.land_quarantine(judged, tag, known_nonempty=True))
+            # The writes read the same cached batch and are independent, so they
+            # run as concurrent jobs; the batch commits only after all succeed.
+            with ThreadPoolExecutor(max_workers=len(writes) or 1) as pool:
+                for done in [pool.submit(w) for w in writes]:
+                    done.result()
         finally:
             judged.unpersist()
 

@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campus_analytics.concurrency import run_concurrently
 from campus_analytics.operators import (
     audits,
     joins,
@@ -366,10 +367,11 @@ def refresh_curated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_all_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Deduplicate the three tables once into curated snapshots, then run and export the reports."""
     run = new_run_dir(spark, "reports")
-    snapshots = {}
-    for table in ("students", "enrolments", "activities"):
-        write_curated(curated(spark, tables_dir, table), f"{run}/curated", table)
-        snapshots[table] = curate.read_curated(spark, f"{run}/curated", table)
+    tables = ("students", "enrolments", "activities")
+    run_concurrently(
+        [lambda t=t: write_curated(curated(spark, tables_dir, t), f"{run}/curated", t) for t in tables]
+    )
+    snapshots = {t: curate.read_curated(spark, f"{run}/curated", t) for t in tables}
     return curate.run_all_reports(
         spark, snapshots["students"], snapshots["enrolments"], snapshots["activities"], f"{run}/reports", as_of
     )

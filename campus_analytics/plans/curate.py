@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campus_analytics.concurrency import run_concurrently
 from campus_analytics.operators import reports
 from campus_analytics.sources.curated_zone import curated_path, export_report, register_tables, write_curated
 from campus_analytics.sources.tables import distinct_records
@@ -30,8 +30,10 @@ def refresh_curated_tables(
     Returns one row per table with its row count, read from the snapshot.
     """
     counts = []
-    for table, parts in sources.items():
-        write_curated(merge_sources(*parts), curated_root, table)
+    run_concurrently(
+        [lambda table=table, parts=parts: write_curated(merge_sources(*parts), curated_root, table)
+         for table, parts in sources.items()]
+    )
     frames = register_tables(spark, curated_root, list(sources))
     for table, df in frames.items():
         counts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows"))
@@ -101,8 +103,9 @@ def run_all_reports(
     mean = activities.agg(F.avg("Nota_Obtida")).first()[0]
     built = build_reports(students, enrolments, activities, as_of, mean)
     paths = {name: f"{export_root.rstrip('/')}/{name}" for name in REPORTS}
-    with ThreadPoolExecutor(max_workers=export_threads) as pool:
-        list(pool.map(lambda name: export_report(built[name], paths[name]), REPORTS))
+    run_concurrently(
+        [lambda name=name: export_report(built[name], paths[name]) for name in REPORTS], export_threads
+    )
     counts = []
     for name in REPORTS:
         back = spark.read.schema(built[name].schema).option("header", "true").csv(paths[name])

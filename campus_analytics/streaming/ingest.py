@@ -15,7 +15,6 @@ fires on an interval.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
+from campus_analytics.concurrency import run_concurrently
 from campus_analytics.operators.routing import ROUTED, judge_messages, quarantine, routed_fields
 from campus_analytics.schemas import KINDS, TOPIC_SCHEMA
 from campus_analytics.sources.raw_zone import land_raw_csv, read_raw_csv
@@ -90,9 +90,7 @@ class BatchLander:
                 writes.append(lambda: self.land_quarantine(judged, tag, known_nonempty=True))
             # The writes read the same cached batch and are independent, so they
             # run as concurrent jobs; the batch commits only after all succeed.
-            with ThreadPoolExecutor(max_workers=len(writes) or 1) as pool:
-                for done in [pool.submit(w) for w in writes]:
-                    done.result()
+            run_concurrently(writes, max_workers=len(KINDS) + 1)
         finally:
             judged.unpersist()
 

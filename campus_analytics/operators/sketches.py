@@ -2,8 +2,10 @@
 
 HyperLogLog++ sketches merge map-side, so only one small sketch per task and
 group crosses the network, whatever the number of rows or the skew of a
-course. The relative standard deviation is set so that a 2% error is about
-four standard deviations.
+course. The requested relative standard deviation gives 2^15 registers, whose
+error is about 0.58%, so a 2% error is about three and a half standard
+deviations. Finer sketches double the registers and make the aggregation
+buffer (one long per ten registers) markedly slower to compile and merge.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RELATIVE_SD = 0.005
+RELATIVE_SD = 0.007
 
 
 def approx_distinct_students(enrolments: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:

@@ -223,6 +223,10 @@ def subjects_least_below_mean(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.subjects_least_below_mean(curated(spark, tables_dir, "activities"))
 
 
+def resit_rate_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.resit_rate_by_subject(curated(spark, tables_dir, "enrolments"))
+
+
 def student_progress_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.student_progress_by_term(curated(spark, tables_dir, "enrolments"))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 PASSED = "Aprovado"
 FAILED = "Reprovado"
+RESIT = "Exame Especial"
 REASON_ATTENDANCE = "frequência"
 REASON_GRADE = "nota"
 
@@ -249,6 +250,16 @@ def subjects_least_below_mean(activities: DataFrame, mean=None) -> DataFrame:
     return _share_report(activities, mean, "PercentualAbaixoDaMedia", False)
 
 
+def resit_rate_by_subject(enrolments: DataFrame) -> DataFrame:
+    """Per subject, records, resits ('Exame Especial') and the truncated resit percentage, highest first."""
+    return (
+        enrolments.groupBy("Codigo_Disciplina")
+        .agg(_count_rows().alias("Matriculas"), F.count_if(F.col("Status") == RESIT).alias("Exames_Especiais"))
+        .withColumn("MediaExameEspecial", _truncated_rate("Exames_Especiais", "Matriculas"))
+        .orderBy(F.desc("MediaExameEspecial"), F.asc_nulls_last("Codigo_Disciplina"))
+    )
+
+
 def student_progress_by_term(enrolments: DataFrame) -> DataFrame:
     """Per student and term date, enrolments, passes and failures so far.
 
@@ -411,3 +422,12 @@ SELECT Matricula_Aluno, Periodo,
 FROM t
 WINDOW w AS (PARTITION BY Matricula_Aluno ORDER BY Periodo ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+RESIT_RATE_BY_SUBJECT_SQL = f"""
+WITH e AS ({_DISTINCT_ENROLMENTS})
+SELECT Codigo_Disciplina, count(*)::BIGINT AS Matriculas,
+       (count(*) FILTER (WHERE Status = 'Exame Especial'))::BIGINT AS Exames_Especiais,
+       ((count(*) FILTER (WHERE Status = 'Exame Especial')) * 100 // count(*))::BIGINT AS MediaExameEspecial
+FROM e GROUP BY Codigo_Disciplina
+ORDER BY MediaExameEspecial DESC, Codigo_Disciplina ASC NULLS LAST
+"""

@@ -13,9 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campus_analytics.operators.reports import FAILED, PASSED, REASON_ATTENDANCE, REASON_GRADE
+from campus_analytics.operators.reports import FAILED, PASSED, REASON_ATTENDANCE, REASON_GRADE, RESIT
 
-RESIT = "Exame Especial"
 FINISHED = "Finalizado"
 
 

@@ -48,6 +48,7 @@ CASES = {
     "course_summary": (jobs.course_summary, summaries.COURSE_SUMMARY_SQL),
     "subject_summary": (jobs.subject_summary, summaries.SUBJECT_SUMMARY_SQL),
     "student_progress_by_term": (jobs.student_progress_by_term, reports.STUDENT_PROGRESS_BY_TERM_SQL),
+    "resit_rate_by_subject": (jobs.resit_rate_by_subject, reports.RESIT_RATE_BY_SUBJECT_SQL),
 }
 
 # Reports whose row order is part of their definition.
@@ -55,7 +56,7 @@ ORDERED = {
     "pass_rate_by_course", "completion_years_by_course", "subjects_highest_failure_rate",
     "subjects_lowest_failure_rate", "grade_levels_by_age_band", "top_students", "courses_most_passes",
     "courses_fewest_passes", "subjects_most_above_mean", "subjects_least_above_mean",
-    "subjects_most_below_mean", "subjects_least_below_mean",
+    "subjects_most_below_mean", "subjects_least_below_mean", "resit_rate_by_subject",
 }
 
 

@@ -1,7 +1,8 @@
 """The raw zone: headed CSV batches, one folder per record kind.
 
-Values keep commas, quotes, accents, line breaks and surrounding spaces; blank
-text reads back as missing, which the normalisers treat the same way.
+Values keep commas, quotes, accents, line breaks and surrounding spaces. Blank
+text is written quoted and a missing value as nothing; reading with a null
+marker that never occurs as a value keeps the two apart.
 
 Each landed batch goes to its own folder named by the ingest query's id and
 the batch id, written with overwrite. A replayed batch therefore replaces what
@@ -29,6 +30,7 @@ CSV_WRITE = {
 }
 CSV_READ = {
     "header": "true",
+    "nullValue": "\u0000",
     "escape": '"',
     "quote": '"',
     "multiLine": "true",

@@ -42,8 +42,7 @@ def test_raw_csv_round_trip_keeps_awkward_text(spark):
     assert land_raw_csv(df, root, "enrolment", "t_0")
     back = read_raw_csv(spark, root, "enrolment", spec)
     got = {r.offset: r[0] for r in back.collect()}
-    # Blank text reads back as missing, which typing treats the same way.
-    assert got == {i: (v if v != "" else None) for i, v in enumerate(values)}
+    assert got == {i: v for i, v in enumerate(values)}
     assert not land_raw_csv(df.limit(0), root, "enrolment", "t_1")
 
 

@@ -21,8 +21,13 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     otherwise be parsed by a few tasks. Sources already split finer than the
     default parallelism are left alone, so at scale this adds no shuffle.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the source as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
@@ -31,7 +36,6 @@ def read_topic(spark: SparkSession, source: str, *, kafka_options: dict | None =
     """Batch read of every message from the earliest offset of each partition."""
     if kafka_options is not None:
         options = {"startingOffsets": "earliest", "endingOffsets": "latest", **kafka_options}
-        options.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         return spark.read.format("kafka").options(**options).load()
     return spread(spark.read.schema(TOPIC_SCHEMA).parquet(source), spark)
 

@@ -17,10 +17,16 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR, None)
     if root:
         return root.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote sessions cannot fall back to a local folder.
+        raise RuntimeError(f"{CHECKPOINT_DIR} must name a shared folder") from None
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_DIR} must name a shared folder on a cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="campus-analytics-"))

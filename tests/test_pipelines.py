@@ -185,3 +185,20 @@ def test_publish_ingest_normalise_returns_the_distinct_input(spark, small_tables
         .distinct()
     )
     assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0
+
+
+def test_exports_keep_report_order(spark, small_tables):
+    import datetime as dt
+
+    run = new_run_dir(spark, "export-order")
+    students = curated(spark, small_tables, "students")
+    enrolments = curated(spark, small_tables, "enrolments")
+    activities = curated(spark, small_tables, "activities")
+    curate.run_all_reports(spark, students, enrolments, activities, f"{run}/reports", dt.date(2026, 6, 30)).collect()
+    for name, report in (
+        ("pass_rate_by_course", reports.pass_rate_by_course(enrolments)),
+        ("subjects_least_below_mean", reports.subjects_least_below_mean(activities)),
+        ("top_students", reports.top_students(enrolments)),
+    ):
+        back = spark.read.schema(report.schema).option("header", "true").csv(f"{run}/reports/{name}")
+        assert back.collect() == report.collect()

@@ -93,3 +93,24 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, name):
         assert one == many
     else:
         assert collections.Counter(one) == collections.Counter(many)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_summaries_agree_with_the_reports(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    course = {r.Curso: r for r in jobs.course_summary(spark, tables).collect()}
+    for r in jobs.pass_rate_by_course(spark, tables).collect():
+        if r.Curso is not None:
+            assert course[r.Curso].MediaAprovacao == r.MediaAprovacao
+    for r in jobs.courses_most_passes(spark, tables).collect():
+        if r.Curso is not None:
+            assert course[r.Curso].Aprovados == r.Status
+    for r in jobs.completion_years_by_course(spark, tables).collect():
+        if r.Curso is not None and r.TempoMedioConclusaoAnos is not None:
+            assert course[r.Curso].TempoMedioConclusaoAnos == pytest.approx(r.TempoMedioConclusaoAnos)
+    subject = {r.Codigo_Disciplina: r for r in jobs.subject_summary(spark, tables).collect()}
+    for r in jobs.subjects_most_above_mean(spark, tables).collect():
+        assert subject[r.Codigo_Disciplina].PercentualAcimaDaMedia == pytest.approx(r.PercentualAcimaDaMedia)
+    rates = jobs.subjects_highest_failure_rate(spark, tables).collect()
+    for r in rates:
+        assert subject[r.Codigo_Disciplina].MediaReprovacao == r.MediaReprovacao

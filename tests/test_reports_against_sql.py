@@ -114,3 +114,14 @@ def test_summaries_agree_with_the_reports(spark, data_root, folder):
     rates = jobs.subjects_highest_failure_rate(spark, tables).collect()
     for r in rates:
         assert subject[r.Codigo_Disciplina].MediaReprovacao == r.MediaReprovacao
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_count_laws(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    records = jobs.student_count(spark, tables).first()[0]
+    assert jobs.unique_student_count(spark, tables).first()[0] == records
+    assert jobs.distinct_student_ids(spark, tables).first()[0] <= records
+    enrolments = spark.read.parquet(os.path.join(tables, "enrolments.parquet"))
+    assert jobs.classify_outcomes(spark, tables).count() == enrolments.count()
+    assert jobs.dedupe_enrolment_rows(spark, tables).count() == enrolments.drop("landed_at").distinct().count()

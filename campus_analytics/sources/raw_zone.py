@@ -65,8 +65,11 @@ def read_raw_csv(
     another column order or with missing columns read correctly (missing
     columns are null). Each file is read without a header; its header row is
     the row made only of known column names, and every other row's cells are
-    looked up through that file's header. One pass over the data; the
-    per-file headers form a small table joined back by file path.
+    looked up through that file's header. One pass over the data; each row
+    meets its file's header in a window over the file, whose size is bounded
+    by what one writing task produced. Files may carry up to
+    ``extra_columns`` columns beyond the known ones; cells further right are
+    not read.
     """
     names = [f.wire for f in spec] + list(PROVENANCE)
     width = len(names) + extra_columns

@@ -5,7 +5,9 @@ holds exactly one JSON text with double-quoted strings. Spark's JSON reader
 stops after the first complete value, so validity is tested on two wrappings:
 ``[v]`` must parse as an array of exactly one element, and ``{"v": v}`` must
 parse without a corrupt record. Text trailing a complete value breaks at least
-one of the two, and two values break the first.
+one of the two, and two values break the first. The bare numbers NaN,
+Infinity and -Infinity are accepted; a bare +Infinity, which the reader also
+takes, is rejected by a check outside string literals.
 
 A record's kind is known only by which keys it has, compared exactly.
 """

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campus_analytics.llm import bpe, licences, repetition
+from campus_analytics.llm import bpe, decontamination, licences, repetition, substrings
 from campus_analytics.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -22,6 +22,12 @@ def multilingual_tokenizer(spark: SparkSession) -> bpe.Tokenizer:
     return bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of what is left of every document without passages of earlier documents."""
+    kept = substrings.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence labels of every document."""
     return licences.find_licences(read_table(spark, tables_dir, "documents"))
@@ -39,6 +45,20 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in benchmark phrases, and the items these come from."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    items = F.array_sort(F.col("found.items").cast("array<string>"))
+    return decontamination.find_benchmark_passages(docs.select("doc_id", "text"), benchmark).select(
+        "doc_id",
+        "found.n_words",
+        decontamination.n_hit_words().alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.size("found.spans") > 0).alias("contaminated"),
+    )
+
+
 def judge_repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition measures and verdict of every document."""
     return repetition.judge_repetition(read_table(spark, tables_dir, "documents"))

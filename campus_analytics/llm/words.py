@@ -94,6 +94,21 @@ class Words:
         np.add.at(steps, starts + n, -1)
         return np.cumsum(steps[:-1]) > 0
 
+    def text_of(self, kept: np.ndarray) -> pa.Array:
+        """The kept words of each text, joined by single spaces."""
+        start, size = self.start[kept], (self.end - self.start)[kept] + 1
+        end = np.cumsum(size)
+        data = self.data[np.repeat(start - (end - size), size) + np.arange(end[-1] if len(end) else 0)]
+        data[end - 1] = 0x20
+        bounds = np.concatenate([[0], end])[np.concatenate([[0], np.cumsum(kept)])[self.first]]
+        # Every text but an empty one ends in a space, which goes.
+        filled = np.diff(bounds) > 0
+        data = np.delete(data, bounds[1:][filled] - 1)
+        offsets = bounds - np.concatenate([[0], np.cumsum(filled)])
+        return pa.Array.from_buffers(
+            pa.large_string(), len(self.counts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+        ).cast(pa.string())
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Sum of a value per word over each text."""
         total = np.concatenate([[0], np.cumsum(values)])

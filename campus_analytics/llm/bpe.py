@@ -28,7 +28,8 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 WIDTHS = (4, 8, 16, 32, 64, 128)
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
+SLICE_BYTES = 1 << 20  # a text cut into pieces takes many times its size
 _NONE = np.int32(2**31 - 1)
 _KEY = np.uint64(0x9E3779B97F4A7C15)
 
@@ -255,7 +256,7 @@ class Tokenizer:
             ids, counts = self._codec().encode(texts.to_pylist())
             return _binary(ids.astype("<u4").tobytes(), counts * 4)
 
-        return measured(text, encode, "binary")
+        return measured(text, encode, "binary", SLICE_BYTES)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for."""
@@ -265,7 +266,7 @@ class Tokenizer:
             made = [self._codec().decode(np.frombuffer(p, "<u4")) for p in parts]
             return _binary(b"".join(made), np.array([len(m) for m in made], np.int64))
 
-        return measured(ids, decode, "binary")
+        return measured(ids, decode, "binary", SLICE_BYTES)
 
 
 def _binary(data: bytes, sizes: np.ndarray) -> pa.Array:

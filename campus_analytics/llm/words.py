@@ -22,6 +22,7 @@ SPACED = (_BYTES != 0x20) & ~((_BYTES >= 0x09) & (_BYTES <= 0x0D))
 LETTERS = (_BYTES >= 0x80) | ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES >= 0x61) & (_BYTES <= 0x7A))
 _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
 
+SLICE_BYTES = 8 << 20
 _LANE = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], dtype=np.uint64)
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -120,7 +121,7 @@ class Words:
         return total[self.text_start[1:]] - total[self.text_start[:-1]]
 
 
-def slices(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a batch into runs of texts of about ``max_bytes``, to bound the arrays made from them."""
     sizes = np.frombuffer(texts.cast(pa.large_binary()).buffers()[1], np.int64)
     ends = sizes[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
@@ -133,11 +134,13 @@ def slices(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[pa.Array]:
         yield texts
 
 
-def measured(column: Column, measure: Callable[[pa.Array], pa.Array], schema: str) -> Column:
+def measured(
+    column: Column, measure: Callable[[pa.Array], pa.Array], schema: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """The struct that ``measure`` makes of each text, computed batch by batch."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure(part) for part in slices(texts)])
+        return pa.concat_arrays([measure(part) for part in slices(texts, slice_bytes)])
 
     # Declared non-deterministic so that a later filter does not make Spark run it twice.
     return F.arrow_udf(run, schema).asNondeterministic()(column)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campus_analytics.llm import bpe, decontamination, licences, repetition, substrings
+from campus_analytics.llm import bpe, decontamination, licences, near_duplicates, quality, repetition, substrings
 from campus_analytics.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -45,6 +45,26 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from training, to measure the scores on."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels that are not held out."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = quality.train(docs, labels.where(~is_held_out(F.col("doc_id"))))
+    scored = docs.select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), quality.quality_score(F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= quality.GOOD_SCORE).cast("int"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near duplicates and number of similar documents of every document."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that lie in benchmark phrases, and the items these come from."""
     docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))

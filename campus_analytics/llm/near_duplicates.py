@@ -191,7 +191,8 @@ def near_duplicate_classes(
 
     sets = texts.select(measured(F.col("text"), ngrams, "node long, ngrams binary").alias("s")).select("s.*")
     compared = (
-        sets.join(members, "node").dropDuplicates(["node"])
+        # Copies go before the shuffle, as far as one task holds them.
+        sets.dropDuplicates(["node"]).join(members, "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
         .withColumn("first", F.least("chunk", "other")).withColumn("second", F.greatest("chunk", "other"))
         .groupBy("family", "first", "second")

@@ -6,15 +6,38 @@ whole tables and returns one row per document or page unless it says otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campus_analytics.llm import bpe, decontamination, licences, near_duplicates, quality, repetition, substrings
+from campus_analytics.llm import (
+    bpe,
+    decontamination,
+    licences,
+    near_duplicates,
+    pseudonyms,
+    quality,
+    repetition,
+    substrings,
+    url_filter,
+    warc,
+)
 from campus_analytics.sources.tables import read_table
+from campus_analytics.workspace import new_run_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+# Which parts of the crawl may be used; the longest rule that fits a URL decides.
+CRAWL_RULES = [
+    url_filter.Rule("allow", "org/"),
+    url_filter.Rule("block", "example.org/es/"),
+    url_filter.Rule("allow", "example.org/en/1"),
+    url_filter.Rule("allow", "com/fr/"),
+    url_filter.Rule("block", "com/de/"),
+]
+# Keeps pseudonyms alike between runs; set PSEUDONYM_KEY to a secret of your own before sharing any result.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "change-me")
 
 
 def multilingual_tokenizer(spark: SparkSession) -> bpe.Tokenizer:
@@ -28,6 +51,26 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict of the crawl rules on the URL of every page."""
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), CRAWL_RULES)
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its archive record tells, read back after writing and in the order of the capture index."""
+    folder = f"{new_run_dir(spark, 'archives')}/warc"
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder, now)
+    histories = warc.capture_histories(warc.read_captures(spark, folder))
+    return histories.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "range", "place")
+
+
+def pseudonymize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with personal data replaced by pseudonyms, and how many values changed."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize(docs, PSEUDONYM_KEY, count_column="n_replaced")
+
+
 def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence labels of every document."""
     return licences.find_licences(read_table(spark, tables_dir, "documents"))

@@ -127,6 +127,8 @@ def _compare(similarity: float, key: tuple, table: pa.Table) -> pa.Table:
     chunk, node, copies = (table[c].to_numpy() for c in ("chunk", "node", "copies"))
     sets = [np.frombuffer(s, np.uint32) for s in table["ngrams"].to_pylist()]
     sides = [np.flatnonzero(chunk == c) for c in (first, second)]
+    if not all(map(len, sides)):
+        return pa.table({name: np.zeros(0, np.int64) for name in ("node", "root", "links")})
     links = _similar(*([sets[i] for i in side] for side in sides), similarity)
     count = np.zeros(len(node), np.int64)
     if first == second:

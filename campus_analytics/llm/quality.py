@@ -61,9 +61,11 @@ def train(docs: DataFrame, labels: DataFrame, label_column: str = "quality") ->
     Labels other than 0 and 1, nulls among them, are ignored. Without any label
     every text scores 0.5.
     """
+    usable = labels.where(F.col(label_column).isin(0, 1) & F.col("doc_id").isNotNull())
+    # The share drawn first is twice what is needed, so that no task sends a full sample of its own.
+    in_sample = F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.count(), 1))) < 2 * TRAINING_ROWS
     chosen = (
-        labels.where(F.col(label_column).isin(0, 1) & F.col("doc_id").isNotNull())
-        .select("doc_id", F.col(label_column).cast("int").alias("label"))
+        usable.where(in_sample).select("doc_id", F.col(label_column).cast("int").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(TRAINING_ROWS)
     )
     # The broadcast side has at most TRAINING_ROWS rows of two numbers.

@@ -168,13 +168,15 @@ def capture_histories(captures: DataFrame) -> DataFrame:
     """``captures`` in the order of URL key, time and page, given by ``range`` and ``place``.
 
     Every archive's captures form sorted runs. They are dealt out by ranges of the
-    whole order, whose borders come from a sample of ``SPLITTER_SAMPLE`` captures, so
+    whole order, whose borders come from a sample of about ``SPLITTER_SAMPLE`` captures, so
     a URL captured very often is divided too; each range merges its runs.
     """
     order = F.concat_ws(" ", url_key(F.col("url")), "captured_at", F.lpad(F.col("page_id").cast("string"), 20, "0"))
     keyed = captures.withColumn("order", order)
-    n_ranges = captures.count() // CAPTURES_PER_RANGE + 1
-    sample = sorted(r["order"] for r in keyed.select("order").orderBy(F.xxhash64("order")).limit(SPLITTER_SAMPLE).collect())
+    n_captures = captures.count()
+    n_ranges = n_captures // CAPTURES_PER_RANGE + 1
+    in_sample = F.pmod(F.xxhash64("order"), F.lit(max(n_captures, 1))) < SPLITTER_SAMPLE
+    sample = sorted(row["order"] for row in keyed.where(in_sample).select("order").collect())
     borders = [sample[len(sample) * k // n_ranges] for k in range(1, n_ranges)]
     above = F.filter(F.lit(borders) if borders else F.array().cast("array<string>"), lambda b: b <= F.col("order"))
     fields = [column.split()[0] for column in _CAPTURE.split(", ")]

@@ -6,8 +6,8 @@ stops after the first complete value, so validity is tested on two wrappings:
 ``[v]`` must parse as an array of exactly one element, and ``{"v": v}`` must
 parse without a corrupt record. Text trailing a complete value breaks at least
 one of the two, and two values break the first. The bare numbers NaN,
-Infinity and -Infinity are accepted; a bare +Infinity, which the reader also
-takes, is rejected by a check outside string literals.
+Infinity and -Infinity are accepted; +Infinity, +INF and -INF, which the reader also
+takes, are rejected by a check outside string literals.
 
 A record's kind is known only by which keys it has, compared exactly.
 """
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from campus_analytics.schemas import KINDS
 
-_STRICT = {"allowSingleQuotes": "false"}
+# Numbers may be of any length.
+_STRICT = {"allowSingleQuotes": "false", "maxNumLen": str(2**31 - 1)}
 
 
 def decoded_text(value: Column) -> Column:
@@ -31,10 +32,11 @@ def decoded_text(value: Column) -> Column:
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def has_bare_plus_infinity(text: Column) -> Column:
-    """True for '+Infinity' outside string literals: Spark's reader takes it, JSON does not."""
+def has_foreign_number(text: Column) -> Column:
+    """True for '+Infinity', '+INF' or '-INF' outside string literals: Spark's reader takes them, JSON does not."""
     outside_strings = F.regexp_replace(text, STRING_LITERAL, '""')
-    return F.when(text.contains("+Infinity"), outside_strings.contains("+Infinity")).otherwise(F.lit(False))
+    foreign = r"\+Infinity|[+-]INF"
+    return F.when(text.rlike(foreign), outside_strings.rlike(foreign)).otherwise(F.lit(False))
 
 
 def is_valid_json(text: Column) -> Column:
@@ -48,7 +50,7 @@ def is_valid_json(text: Column) -> Column:
         text.isNotNull()
         & (F.size(as_array) == 1)
         & as_member["_corrupt"].isNull()
-        & ~has_bare_plus_infinity(text),
+        & ~has_foreign_number(text),
         F.lit(False),
     )
 
@@ -68,16 +70,15 @@ def object_keys(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text), F.map_keys(F.from_json(text, "map<string,string>")))
 
 
-# Spark renders bare non-finite numbers as quoted text; their JSON text is bare.
-NON_FINITE_RENDERED = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
+# A number or non-finite value outside string literals, with all that stands before it.
+_BARE_NUMBER = (
+    r'\G((?:[^"0-9NI-]++|"(?:[^"\\]++|\\.)*+"|-(?![0-9I]))*+)(-?(?:[0-9][0-9.eE+-]*+|NaN|Infinity))'
+)
 
 
-def field_text(value: Column) -> Column:
-    """A routed field's text: bare NaN and Infinity keep their JSON spelling."""
-    expr = None
-    for rendered, bare in NON_FINITE_RENDERED.items():
-        expr = F.when(value == rendered, bare) if expr is None else expr.when(value == rendered, bare)
-    return expr.otherwise(value)
+def with_quoted_numbers(text: Column) -> Column:
+    """A valid JSON text with its numbers as strings, which keeps their spelling when it is parsed."""
+    return F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
 
 
 def kind_flags(text: Column, valid: Column) -> dict[str, Column]:

@@ -31,9 +31,9 @@ from campus_analytics.operators import (
 from campus_analytics.plans import curate, publish
 from campus_analytics.schemas import KINDS, TABLE_OF_KIND, raw_csv_schema
 from campus_analytics.sources.curated_zone import write_curated
-from campus_analytics.sources.raw_zone import read_raw_csv
+from campus_analytics.sources.raw_zone import is_missing_folder, read_raw_csv
 from campus_analytics.sources.tables import curated, distinct_records, read_table, table_path
-from campus_analytics.sources.topic import decode_messages, read_topic, stream_topic
+from campus_analytics.sources.topic import decode_messages, either_file_or_folder, read_topic, stream_topic
 from campus_analytics.streaming import ingest, live
 from campus_analytics.workspace import new_run_dir
 
@@ -46,6 +46,11 @@ def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic(spark, table_path(tables_dir, "topic_log"))
 
 
+def _topic_log(tables_dir: str) -> str:
+    """The message log of a tables folder as a streaming source, be it one file or a folder of part files."""
+    return either_file_or_folder(table_path(tables_dir, "topic_log"))
+
+
 # --- topic ---------------------------------------------------------------
 
 def read_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +62,10 @@ def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return routing.quarantine_messages(_topic(spark, tables_dir))
+    """Write the messages that cannot be landed to a quarantine table and read it back."""
+    table = f"{new_run_dir(spark, 'quarantine')}/messages"
+    routing.quarantine_messages(_topic(spark, tables_dir)).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def route_students(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +98,7 @@ def _land_topic(spark: SparkSession, tables_dir: str, run: str) -> str:
     """Drain the topic into a raw zone under ``run``; returns the raw root."""
     raw = f"{run}/raw"
     ingest.ingest_available(
-        spark, tables_dir, raw, f"{run}/quarantine", f"{run}/checkpoint", file_pattern=TOPIC_FILE
+        spark, _topic_log(tables_dir), raw, f"{run}/quarantine", f"{run}/checkpoint"
     )
     return raw
 
@@ -100,7 +108,9 @@ def _landed_records(spark: SparkSession, raw: str, kind: str) -> DataFrame:
     spec = KINDS[kind]
     try:
         landed = read_raw_csv(spark, raw, kind, spec)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_folder(error):
+            raise
         landed = spark.createDataFrame([], raw_csv_schema(spec))
     return normalize.normalize_kind(landed, kind, source="wire")
 
@@ -309,8 +319,6 @@ def approx_distinct_students_by_course(spark: SparkSession, tables_dir: str) ->
 # --- publishing, streaming and pipelines -------------------------------------
 
 TOPIC_NAME = "registros-academicos"
-# The message log inside a tables folder: streamed as a file source.
-TOPIC_FILE = "topic_log.parquet"
 
 
 def publish_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,14 +332,14 @@ def publish_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_topic_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest")
     ingest.ingest_available(
-        spark, tables_dir, f"{run}/raw", f"{run}/quarantine", f"{run}/checkpoint", file_pattern=TOPIC_FILE
+        spark, _topic_log(tables_dir), f"{run}/raw", f"{run}/quarantine", f"{run}/checkpoint"
     )
     return ingest.read_landed(spark, f"{run}/raw")
 
 
 def _live(spark: SparkSession, tables_dir: str, build) -> DataFrame:
     run = new_run_dir(spark, "live")
-    stream = stream_topic(spark, tables_dir, file_pattern=TOPIC_FILE)
+    stream = stream_topic(spark, _topic_log(tables_dir))
     return live.run_until_drained(spark, build(stream), f"{run}/snapshot", f"{run}/checkpoint")
 
 
@@ -399,5 +407,5 @@ def topic_to_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = REPO
 
 def predict_enrolment_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prediction.predict_enrolment_outcome(
-        curated(spark, tables_dir, "enrolments"), curated(spark, tables_dir, "activities")
+        curated(spark, tables_dir, "enrolments"), curated(spark, tables_dir, "term_activities")
     )

@@ -2,11 +2,12 @@
 
 Two signals exist before a term's final grade: attendance, which accrues
 during the term (the outcome rule fails anyone below 75%), and the share of
-activity points the student obtained in the subject. The model is a smoothed
+activity points the student obtained in the subject that term. The model is a smoothed
 lookup table learnt from enrolment records whose outcome is known: the pass
 rate per (subject, attendance band, activity band), shrunk toward the rate
 per (subject, attendance band), that toward the rate per attendance band, and
-that toward the overall rate, so thin cells fall back on broader evidence.
+that toward the overall rate, so thin cells fall back on broader evidence. A
+record's own outcome is taken out of every count before it is scored.
 
 Learning is a few grouped aggregations whose outputs are bounded by
 subjects x bands; scoring joins those small tables onto the records, and
@@ -22,12 +23,12 @@ from campus_analytics.operators.reports import PASSED
 
 ACTIVITY_BANDS = 10
 PRIOR_WEIGHT = 5.0
-PAIR = ["Matricula_Aluno", "Codigo_Disciplina"]
+TERM = ["Matricula_Aluno", "Codigo_Disciplina", "Periodo"]
 NO_DATA = -1
 
 
 def activity_performance(activities: DataFrame) -> DataFrame:
-    """Per (student, subject): graded activities and the share of their points obtained."""
+    """Per (student, subject, term): graded activities and the share of their points obtained."""
     graded = activities.where(
         F.col("Nota_Obtida").isNotNull()
         & (F.col("Valor_Atividade") > 0)
@@ -35,7 +36,7 @@ def activity_performance(activities: DataFrame) -> DataFrame:
         & F.col("Codigo_Disciplina").isNotNull()
     )
     share = F.sum("Nota_Obtida") / F.sum("Valor_Atividade")
-    return graded.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("Atividades"), share.alias("Aproveitamento"))
+    return graded.groupBy(*TERM).agg(F.count(F.lit(1)).alias("Atividades"), share.alias("Aproveitamento"))
 
 
 def attendance_band(attendance: Column) -> Column:
@@ -57,7 +58,7 @@ def enrolment_features(enrolments: DataFrame, activities: DataFrame) -> DataFram
         F.least(F.lit(ACTIVITY_BANDS - 1), F.greatest(F.lit(0), F.floor(share * ACTIVITY_BANDS)))
     )
     return (
-        enrolments.join(performance, PAIR, "left")
+        enrolments.join(performance, TERM, "left")
         .withColumn("_att", attendance_band(F.col("Frequencia_Aluno")))
         .withColumn("_act", share_band.cast("int"))
         .withColumn("_passed", F.when(F.col("Status").isNotNull(), (F.col("Status") == PASSED).cast("int")))
@@ -71,9 +72,9 @@ def _cell_rates(labelled: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 
 
 def fit_outcome_model(features: DataFrame) -> tuple[Column, DataFrame, DataFrame, DataFrame]:
-    """Overall pass rate (a scalar) and pass counts per nested cell, from known outcomes."""
+    """Overall counts (a scalar) and pass counts per nested cell, from known outcomes."""
     labelled = features.where(F.col("_passed").isNotNull())
-    overall = labelled.agg(F.avg("_passed")).scalar()
+    overall = labelled.agg(F.struct(F.coalesce(F.sum("_passed"), F.lit(0)).alias("k"), F.count("*").alias("n"))).scalar()
     return (
         overall,
         _cell_rates(labelled, ["_att"], "_a"),
@@ -82,25 +83,31 @@ def fit_outcome_model(features: DataFrame) -> tuple[Column, DataFrame, DataFrame
     )
 
 
+def _others(k: Column, n: Column) -> tuple[Column, Column]:
+    """Passes and records of a cell without the record being scored, whose outcome must not tell on itself."""
+    own = F.when(F.col("_learnt"), F.col("_passed"))
+    return F.coalesce(k, F.lit(0)) - F.coalesce(own, F.lit(0)), F.coalesce(n, F.lit(0)) - own.isNotNull().cast("int")
+
+
 def _shrink(prefix: str, prior: Column) -> Column:
-    k = F.coalesce(F.col(f"{prefix}_k"), F.lit(0))
-    n = F.coalesce(F.col(f"{prefix}_n"), F.lit(0))
+    k, n = _others(F.col(f"{prefix}_k"), F.col(f"{prefix}_n"))
     return (k + PRIOR_WEIGHT * prior) / (n + PRIOR_WEIGHT)
 
 
-def predict_outcomes(features: DataFrame, model) -> DataFrame:
+def predict_outcomes(features: DataFrame, model, learnt: bool = True) -> DataFrame:
+    """Score records; ``learnt`` tells whether the model was fitted to these very records."""
     overall, by_att, by_subject, by_cell = model
     scored = (
-        features.join(by_att, ["_att"], "left")
+        features.withColumn("_learnt", F.lit(learnt)).join(by_att, ["_att"], "left")
         .join(by_subject, ["Codigo_Disciplina", "_att"], "left")
         .join(by_cell, ["Codigo_Disciplina", "_att", "_act"], "left")
     )
-    p_att = _shrink("_a", F.coalesce(overall, F.lit(0.5)))
+    k, n = _others(overall["k"], overall["n"])
+    p_att = _shrink("_a", F.when(n > 0, k / n).otherwise(0.5))
     p_subject = _shrink("_s", p_att)
     probability = _shrink("_c", p_subject)
     return scored.select(
-        *PAIR,
-        "Periodo",
+        *TERM,
         "Frequencia_Aluno",
         "Atividades",
         "Aproveitamento",

@@ -156,8 +156,8 @@ def grade_levels_by_age_band(
     return (
         per_student.groupBy("FaixaEtaria")
         .agg(
-            F.sum("high").cast("bigint").alias("TotalNotasAltas"),
-            F.sum("low").cast("bigint").alias("TotalNotasBaixas"),
+            F.count_if(F.col("high") == 1).alias("TotalNotasAltas"),
+            F.count_if(F.col("low") == 1).alias("TotalNotasBaixas"),
         )
         .orderBy("FaixaEtaria")
     )

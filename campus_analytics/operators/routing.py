@@ -10,11 +10,11 @@ values their JSON text, and extra keys are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from campus_analytics.functions.messages import decoded_text, field_text, is_valid_json, kind_flags
+from campus_analytics.functions.messages import decoded_text, is_valid_json, kind_flags, with_quoted_numbers
 from campus_analytics.schemas import KINDS
 
 MALFORMED, UNROUTED, ROUTED = "malformed", "unrouted", "routed"
@@ -64,12 +64,19 @@ def routed_fields(judged: DataFrame, kind: str, names: str = "curated") -> DataF
     ``names`` picks the column names: 'curated' names or 'wire' names.
     """
     spec = KINDS[kind]
-    fields = F.from_json(F.col("text"), fields_schema(kind))
-    parsed = judged.where(F.col(f"is_{kind}")).select("partition", "offset", fields.alias("_fields"))
-    cols = [
-        field_text(F.col("_fields").getField(f.wire)).alias(f.name if names == "curated" else f.wire)
-        for f in spec
-    ]
+    parsed = judged.where(F.col(f"is_{kind}")).select(
+        "partition",
+        "offset",
+        F.from_json(with_quoted_numbers(F.col("text")), fields_schema(kind)).alias("_fields"),
+        F.from_json("text", fields_schema(kind)).alias("_nested"),
+    )
+
+    def field(wire: str) -> Column:
+        # Numbers inside arrays and objects must not be quoted.
+        nested = F.col("_nested").getField(wire)
+        return F.when(nested.rlike(r"^[\[{]"), nested).otherwise(F.col("_fields").getField(wire))
+
+    cols = [field(f.wire).alias(f.name if names == "curated" else f.wire) for f in spec]
     return parsed.select("partition", "offset", *cols)
 
 

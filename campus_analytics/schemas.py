@@ -119,18 +119,9 @@ TOPIC_SCHEMA = StructType(
 PROVENANCE = ("partition", "offset")
 
 
-def wire_text_schema(spec: tuple[Field, ...]) -> StructType:
-    """All-string schema under wire names, as a JSON record or raw CSV carries it."""
-    return StructType([StructField(f.wire, StringType()) for f in spec])
-
-
 def raw_csv_schema(spec: tuple[Field, ...]) -> StructType:
     """Schema of a landed raw CSV batch: wire columns, then provenance."""
     return StructType(
         [StructField(f.wire, StringType()) for f in spec]
         + [StructField(p, StringType()) for p in PROVENANCE]
     )
-
-
-def curated_names(spec: tuple[Field, ...]) -> list[str]:
-    return [f.name for f in spec]

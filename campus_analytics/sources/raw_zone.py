@@ -11,12 +11,15 @@ an interrupted attempt left behind instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import csv
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from campus_analytics.schemas import PROVENANCE, Field
+from campus_analytics.schemas import PROVENANCE, Field, raw_csv_schema
 
 # Write options that keep every value as it was: quotes doubled inside quoted
 # fields, no trimming, empty text quoted so it reads back as empty, not null.
@@ -30,7 +33,7 @@ CSV_WRITE = {
 }
 CSV_READ = {
     "header": "true",
-    "nullValue": "\u0000",
+    "nullValue": "\u0000missing\u0000",
     "escape": '"',
     "quote": '"',
     "multiLine": "true",
@@ -56,52 +59,38 @@ def land_raw_csv(rows: DataFrame, raw_root: str, kind: str, batch_tag: str, chec
     return True
 
 
-def read_raw_csv(
-    spark: SparkSession, raw_root: str, kind: str, spec: tuple[Field, ...], extra_columns: int = 8
-) -> DataFrame:
+def _layouts(spark: SparkSession, folder: str, names: list[str]) -> dict[str, list[str]]:
+    """Files under ``folder`` by their header line: of a file's lines the one with the most known names.
+
+    One row per file leaves the scan, as many as the driver lists to read them.
+    """
+    cells = F.transform(F.split("value", ","), lambda cell: F.btrim(cell, F.lit('"')))
+    known = F.size(F.array_intersect(cells, F.array(*[F.lit(n) for n in names])))
+    lines = spark.read.text(folder).select("value", F.col("_metadata.file_path").alias("file"), known.alias("known"))
+    headers = lines.where("known >= 2").groupBy("file").agg(F.max_by("value", "known").alias("header"))
+    layouts: dict[str, list[str]] = {}
+    for row in headers.collect():
+        layouts.setdefault(row["header"], []).append(unquote(row["file"]))
+    return layouts
+
+
+def read_raw_csv(spark: SparkSession, raw_root: str, kind: str, spec: tuple[Field, ...]) -> DataFrame:
     """Every landed batch of a kind as text under wire names, plus provenance.
 
-    Files are aligned by header name, not by position, so batches written with
-    another column order or with missing columns read correctly (missing
-    columns are null). Each file is read without a header; its header row is
-    the row made only of known column names, and every other row's cells are
-    looked up through that file's header. One pass over the data; each row
-    meets its file's header in a window over the file, whose size is bounded
-    by what one writing task produced. Files may carry up to
-    ``extra_columns`` columns beyond the known ones; cells further right are
-    not read.
+    Files are aligned by header name, not by position: columns may come in any
+    order, missing ones are null and unknown ones are ignored, however many
+    there are. Files with the same header are scanned together, so no row is
+    shuffled. A file without a header of known names holds no records.
     """
     names = [f.wire for f in spec] + list(PROVENANCE)
-    width = len(names) + extra_columns
-    cells_schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
-    rows = (
-        spark.read.schema(cells_schema)
-        .options(**{**CSV_READ, "header": "false", "enforceSchema": "true", "mode": "PERMISSIVE"})
-        .csv(kind_folder(raw_root, kind))
-        .select(
-            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_cells"),
-            F.col("_metadata.file_path").alias("_file"),
-        )
-    )
-    known = F.array(*[F.lit(n) for n in names])
-    present = F.filter(F.col("_cells"), lambda c: c.isNotNull())
-    is_header = (F.size(present) >= 2) & (F.size(F.array_except(present, known)) == 0)
-    in_file = Window.partitionBy("_file")
-    data = (
-        rows.withColumn("_is_header", is_header)
-        .withColumn("_header", F.first(F.when(F.col("_is_header"), F.col("_cells")), ignorenulls=True).over(in_file))
-        .where(~F.col("_is_header") & F.col("_header").isNotNull())
-    )
-
-    def cell(name: str):
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        return F.when(pos > 0, F.element_at(F.col("_cells"), pos))
-
-    return data.select(
-        *[cell(f.wire).alias(f.wire) for f in spec],
-        cell("partition").cast("int").alias("partition"),
-        cell("offset").cast("bigint").alias("offset"),
-    )
+    batches = []
+    for header, files in sorted(_layouts(spark, kind_folder(raw_root, kind), names).items()):
+        columns = next(csv.reader([header]))
+        cells = StructType([StructField(f"_c{i}", StringType()) for i in range(len(columns))])
+        batch = spark.read.schema(cells).options(**CSV_READ, enforceSchema="true").csv(files)
+        batches.append(batch.select(*[F.col(f"_c{columns.index(n)}").alias(n) for n in names if n in columns]))
+    landed = union_batches(spark.createDataFrame([], raw_csv_schema(spec)), *batches)
+    return landed.withColumns({"partition": F.col("partition").cast("int"), "offset": F.col("offset").cast("bigint")})
 
 
 def union_batches(*frames: DataFrame) -> DataFrame:
@@ -112,5 +101,6 @@ def union_batches(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def provenance_columns() -> list[str]:
-    return list(PROVENANCE)
+def is_missing_folder(error: AnalysisException) -> bool:
+    """Whether reading failed because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"

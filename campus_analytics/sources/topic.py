@@ -40,6 +40,11 @@ def read_topic(spark: SparkSession, source: str, *, kafka_options: dict | None =
     return spread(spark.read.schema(TOPIC_SCHEMA).parquet(source), spark)
 
 
+def either_file_or_folder(path: str) -> str:
+    """``path`` as a pattern that only it matches: Spark streams a folder or a pattern, but no single file."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_topic(
     spark: SparkSession,
     source: str,

@@ -25,8 +25,8 @@ from pyspark.errors import AnalysisException
 
 from campus_analytics.concurrency import run_concurrently
 from campus_analytics.operators.routing import ROUTED, judge_messages, quarantine, routed_fields
-from campus_analytics.schemas import KINDS, TOPIC_SCHEMA
-from campus_analytics.sources.raw_zone import land_raw_csv, read_raw_csv
+from campus_analytics.schemas import KINDS
+from campus_analytics.sources.raw_zone import is_missing_folder, land_raw_csv, read_raw_csv
 from campus_analytics.sources.topic import spread, stream_topic
 
 LANDED_SCHEMA = StructType(
@@ -139,19 +139,11 @@ def read_landed(spark: SparkSession, raw_root: str) -> DataFrame:
     for kind, spec in KINDS.items():
         try:
             df = read_raw_csv(spark, raw_root, kind, spec)
-        except AnalysisException:
-            continue
+        except AnalysisException as error:
+            if is_missing_folder(error):
+                continue
+            raise
         parts.append(df.select(F.lit(kind).alias("kind"), "partition", "offset"))
     if not parts:
         return spark.createDataFrame([], LANDED_SCHEMA)
     return reduce(DataFrame.unionByName, parts)
-
-
-def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
-    try:
-        return spark.read.parquet(quarantine_root).drop("batch")
-    except AnalysisException:
-        return spark.createDataFrame(
-            [], StructType([*(f for f in TOPIC_SCHEMA.fields if f.name in ("partition", "offset", "timestamp", "value")),
-                            StructField("reason", StringType())])
-        )

@@ -31,7 +31,7 @@ def test_held_out_accuracy_beats_the_majority(spark):
     features = prediction.enrolment_features(enrolments, activities)
     held_out = F.col("Matricula_Aluno") % 4 == 0
     model = prediction.fit_outcome_model(features.where(~held_out))
-    scored = prediction.predict_outcomes(features.where(held_out), model)
+    scored = prediction.predict_outcomes(features.where(held_out), model, learnt=False)
     accuracy = scored.agg(
         F.avg(((F.col("Status_Previsto") == "Aprovado").cast("int") == F.col("_passed")).cast("double"))
     ).first()[0]
@@ -39,6 +39,19 @@ def test_held_out_accuracy_beats_the_majority(spark):
     assert accuracy >= 0.9 > max(rate, 1 - rate)
 
 
+def test_a_record_does_not_see_its_own_outcome(spark):
+    # Made-up records of one subject; only the first one's outcome differs between the two runs.
+    def predicted(status):
+        rows = [(1, 1, dt.date(2024, 1, 1), s, 50.0, 80, "Aprovado" if s % 2 else "Reprovado", None) for s in range(9)]
+        rows[0] = (*rows[0][:6], status, None)
+        activities = spark.createDataFrame([], ACTIVITY_DDL)
+        found = prediction.predict_enrolment_outcome(spark.createDataFrame(rows, ENROLMENT_DDL), activities).collect()
+        return {r.Matricula_Aluno: r.Prob_Aprovacao for r in found}
+
+    failed, passed = predicted("Reprovado"), predicted("Aprovado")
+    assert failed[0] == passed[0] and failed[1] < passed[1]
+
+
 def test_every_enrolment_gets_a_prediction(spark, small_tables):
     from campus_analytics import jobs
 

@@ -25,6 +25,7 @@ from campus_analytics.operators import (
     routing,
     rules,
     sketches,
+    students,
     summaries,
     windows,
 )
@@ -249,6 +250,22 @@ def subject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.subject_summary(curated(spark, tables_dir, "enrolments"), curated(spark, tables_dir, "activities"))
 
 
+def cohort_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return students.cohort_outcomes(read_table(spark, tables_dir, "students"))
+
+
+def degree_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return students.degree_progress(
+        read_table(spark, tables_dir, "students"),
+        read_table(spark, tables_dir, "subjects"),
+        curated(spark, tables_dir, "enrolments"),
+    )
+
+
+def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return students.student_history(read_table(spark, tables_dir, "students"), _topic(spark, tables_dir))
+
+
 # --- rules and audits ------------------------------------------------------
 
 def classify_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,6 +368,10 @@ def live_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _live(spark, tables_dir, live.live_failure_reasons)
 
 
+def live_grade_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _live(spark, tables_dir, live.live_grade_averages)
+
+
 def live_message_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _live(spark, tables_dir, live.live_message_kind_counts)
 

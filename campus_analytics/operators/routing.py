@@ -58,15 +58,16 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
     return quarantine(judge_messages(messages))
 
 
-def routed_fields(judged: DataFrame, kind: str, names: str = "curated") -> DataFrame:
+def routed_fields(
+    judged: DataFrame, kind: str, names: str = "curated", position: tuple[str, ...] = ("partition", "offset")
+) -> DataFrame:
     """Records of one kind from judged messages: position, then each field as text.
 
     ``names`` picks the column names: 'curated' names or 'wire' names.
     """
     spec = KINDS[kind]
     parsed = judged.where(F.col(f"is_{kind}")).select(
-        "partition",
-        "offset",
+        *position,
         F.from_json(with_quoted_numbers(F.col("text")), fields_schema(kind)).alias("_fields"),
         F.from_json("text", fields_schema(kind)).alias("_nested"),
     )
@@ -77,7 +78,7 @@ def routed_fields(judged: DataFrame, kind: str, names: str = "curated") -> DataF
         return F.when(nested.rlike(r"^[\[{]"), nested).otherwise(F.col("_fields").getField(wire))
 
     cols = [field(f.wire).alias(f.name if names == "curated" else f.wire) for f in spec]
-    return parsed.select("partition", "offset", *cols)
+    return parsed.select(*position, *cols)
 
 
 def route(messages: DataFrame, kind: str) -> DataFrame:

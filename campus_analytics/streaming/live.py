@@ -42,6 +42,23 @@ def live_failure_reasons(messages: DataFrame) -> DataFrame:
     )
 
 
+def live_grade_averages(messages: DataFrame) -> DataFrame:
+    """Records and mean grade of every student and of every course."""
+    level = F.explode(
+        F.array(
+            F.struct(F.lit("aluno").alias("Nivel"), F.col("Matricula_Aluno").alias("Codigo")),
+            F.struct(F.lit("curso").alias("Nivel"), F.col("Curso").cast("bigint").alias("Codigo")),
+        )
+    )
+    return (
+        distinct_enrolment_stream(messages)
+        .select(level.alias("of"), "Nota_Aluno")
+        .where(F.col("of.Codigo").isNotNull())
+        .groupBy("of.Nivel", "of.Codigo")
+        .agg(F.count("*").alias("Registros"), F.avg("Nota_Aluno").alias("Media_Nota"))
+    )
+
+
 def live_message_kind_counts(messages: DataFrame) -> DataFrame:
     return kind_counts(judge_messages(messages))
 

@@ -28,7 +28,7 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 WIDTHS = (4, 8, 16, 32, 64, 128)
-REMEMBERED_PIECES = 250_000
+REMEMBERED_PIECES = 150_000
 SLICE_BYTES = 1 << 20  # a text cut into pieces takes many times its size
 _NONE = np.int32(2**31 - 1)
 _KEY = np.uint64(0x9E3779B97F4A7C15)
@@ -258,6 +258,22 @@ class Tokenizer:
 
         return measured(text, encode, "binary", SLICE_BYTES)
 
+    def encode_checked(self, text: Column) -> Column:
+        """``token_ids`` as by ``encode``, and whether decoding them gave the text back (``decodes_exactly``).
+
+        Both in one Python worker, which holds one set of tables.
+        """
+
+        def encode(texts: pa.Array) -> pa.Array:
+            codec, column = self._codec(), texts.to_pylist()
+            ids, counts = codec.encode(column)
+            parts = np.split(ids, np.cumsum(counts)[:-1]) if len(counts) else []
+            exact = [codec.decode(part) == (one or "").encode() for part, one in zip(parts, column)]
+            stored = _binary(ids.astype("<u4").tobytes(), counts * 4)
+            return pa.StructArray.from_arrays([stored, pa.array(exact, pa.bool_())], ["token_ids", "decodes_exactly"])
+
+        return measured(text, encode, "token_ids binary, decodes_exactly boolean", SLICE_BYTES)
+
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for."""
 

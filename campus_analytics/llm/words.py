@@ -22,7 +22,8 @@ SPACED = (_BYTES != 0x20) & ~((_BYTES >= 0x09) & (_BYTES <= 0x0D))
 LETTERS = (_BYTES >= 0x80) | ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES >= 0x61) & (_BYTES <= 0x7A))
 _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
 
-SLICE_BYTES = 8 << 20
+# Measuring a text takes some thirty times its size in arrays, and every core of an executor does so.
+SLICE_BYTES = 2 << 20
 _LANE = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], dtype=np.uint64)
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -140,7 +141,10 @@ def measured(
     """The struct that ``measure`` makes of each text, computed batch by batch."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure(part) for part in slices(texts, slice_bytes)])
+        out = pa.concat_arrays([measure(part) for part in slices(texts, slice_bytes)])
+        # Workers live on after their task; what Arrow keeps for later batches would add up.
+        pa.default_memory_pool().release_unused()
+        return out
 
     # Declared non-deterministic so that a later filter does not make Spark run it twice.
     return F.arrow_udf(run, schema).asNondeterministic()(column)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campus_analytics.llm import bpe, decontamination, near_duplicates, pseudonyms, quality, queries
+from campus_analytics.llm import decontamination, near_duplicates, pseudonyms, quality, queries
 from campus_analytics.sources.tables import read_table
 from campus_analytics.workspace import new_run_dir
 
@@ -46,10 +46,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents with ``token_ids``, and whether these decode to the text exactly."""
-    tokenizer = queries.multilingual_tokenizer(spark)
-    encoded = bpe.encode_documents(docs, tokenizer)
-    original = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return encoded.withColumn("decodes_exactly", tokenizer.decode(F.col("token_ids")) == original)
+    tokenizer, encoded = queries.multilingual_tokenizer(spark), "_encoded"
+    with_ids = docs.withColumn(encoded, tokenizer.encode_checked(F.col("text")))
+    return with_ids.withColumns({n: F.col(f"{encoded}.{n}") for n in ("token_ids", "decodes_exactly")}).drop(encoded)
 
 
 STAGES = [

@@ -1,7 +1,7 @@
 """Licence notices in texts, found by a positional index of rare words.
 
-The rarest words of every notice (by document frequency over the whole corpus)
-are looked up in a text. Where two of them stand at the distance they have in
+The rarest words of every notice's key phrase (by document frequency over the
+whole corpus) are looked up in a text. Where two of them stand at the distance they have in
 the notice, the notice is laid over the text at that place; it counts if its key
 phrase stands there word for word. Wording around the key phrase may differ.
 """
@@ -97,8 +97,10 @@ class _NoticeIndex:
         for notice in NOTICES:
             wording, key = _hashes(notice.wording), _hashes(notice.key_phrase)
             weight = np.array([math.log((n_texts + 2) / (frequency.get(int(h), 0) + 1)) for h in wording])
-            rarest = np.lexsort((np.arange(len(wording)), -weight))[:INDEXED_WORDS]
             offset = next(i for i in range(len(wording)) if np.array_equal(wording[i:i + len(key)], key))
+            # Words of the key phrase, which no text with the notice lacks.
+            in_key = np.arange(offset, offset + len(key))
+            rarest = in_key[np.argsort(-weight[in_key], kind="stable")[:INDEXED_WORDS]]
             self.notices.append((notice.label, wording, weight / weight.sum(), rarest, key, offset))
 
     def find(self, words: Words) -> list[tuple[int, str, float]]:

@@ -11,11 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campus_analytics.concurrency import run_concurrently
 from campus_analytics.operators import (
     audits,
     joins,
@@ -29,10 +27,9 @@ from campus_analytics.operators import (
     summaries,
     windows,
 )
-from campus_analytics.plans import curate, publish
-from campus_analytics.schemas import KINDS, TABLE_OF_KIND, raw_csv_schema
-from campus_analytics.sources.curated_zone import write_curated
-from campus_analytics.sources.raw_zone import is_missing_folder, read_raw_csv
+from campus_analytics.plans import curate, lake, publish
+from campus_analytics.schemas import KINDS, TABLE_OF_KIND
+from campus_analytics.sources.curated_zone import read_curated, write_curated
 from campus_analytics.sources.tables import curated, distinct_records, read_table, table_path
 from campus_analytics.sources.topic import decode_messages, either_file_or_folder, read_topic, stream_topic
 from campus_analytics.streaming import ingest, live
@@ -91,8 +88,8 @@ def normalize_course_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the course sheet and write it as the curated courses snapshot."""
     run = new_run_dir(spark, "courses")
     courses = normalize.normalize_course_sheet(read_table(spark, tables_dir, "course_sheet"))
-    write_curated(courses, f"{run}/curated", "courses")
-    return curate.read_curated(spark, f"{run}/curated", "courses")
+    write_curated({"courses": courses}, f"{run}/curated")
+    return read_curated(spark, f"{run}/curated", "courses")
 
 
 def _land_topic(spark: SparkSession, tables_dir: str, run: str) -> str:
@@ -104,24 +101,10 @@ def _land_topic(spark: SparkSession, tables_dir: str, run: str) -> str:
     return raw
 
 
-def _landed_records(spark: SparkSession, raw: str, kind: str) -> DataFrame:
-    """Typed, deduplicated records of a kind from every landed batch, aligned by header name."""
-    spec = KINDS[kind]
-    try:
-        landed = read_raw_csv(spark, raw, kind, spec)
-    except AnalysisException as error:
-        if not is_missing_folder(error):
-            raise
-        landed = spark.createDataFrame([], raw_csv_schema(spec))
-    return normalize.normalize_kind(landed, kind, source="wire")
-
-
 def _normalize_via_raw_zone(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     run = new_run_dir(spark, f"normalize-{kind}")
     raw = _land_topic(spark, tables_dir, run)
-    table = TABLE_OF_KIND[kind]
-    write_curated(_landed_records(spark, raw, kind), f"{run}/curated", table)
-    return curate.read_curated(spark, f"{run}/curated", table)
+    return lake.rebuild_curated(spark, raw, f"{run}/curated", kind)
 
 
 def normalize_students(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,10 +384,8 @@ def run_all_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = REPOR
     """Deduplicate the three tables once into curated snapshots, then run and export the reports."""
     run = new_run_dir(spark, "reports")
     tables = ("students", "enrolments", "activities")
-    run_concurrently(
-        [lambda t=t: write_curated(curated(spark, tables_dir, t), f"{run}/curated", t) for t in tables]
-    )
-    snapshots = {t: curate.read_curated(spark, f"{run}/curated", t) for t in tables}
+    write_curated({t: curated(spark, tables_dir, t) for t in tables}, f"{run}/curated")
+    snapshots = {t: read_curated(spark, f"{run}/curated", t) for t in tables}
     return curate.run_all_reports(
         spark, snapshots["students"], snapshots["enrolments"], snapshots["activities"], f"{run}/reports", as_of
     )
@@ -414,13 +395,13 @@ def topic_to_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = REPO
     """Ingest the topic, normalise the raw zone, merge the curated tables, run and export the reports."""
     run = new_run_dir(spark, "end-to-end")
     raw = _land_topic(spark, tables_dir, run)
-    topic_records = {kind: _landed_records(spark, raw, kind) for kind in KINDS}
+    topic_records = {kind: lake.landed_records(spark, raw, kind) for kind in KINDS}
     curate.refresh_curated_tables(spark, _curation_sources(spark, tables_dir, topic_records), f"{run}/curated")
     return curate.run_all_reports(
         spark,
-        curate.read_curated(spark, f"{run}/curated", "students"),
-        curate.read_curated(spark, f"{run}/curated", "enrolments"),
-        curate.read_curated(spark, f"{run}/curated", "activities"),
+        read_curated(spark, f"{run}/curated", "students"),
+        read_curated(spark, f"{run}/curated", "enrolments"),
+        read_curated(spark, f"{run}/curated", "activities"),
         f"{run}/reports",
         as_of,
     )

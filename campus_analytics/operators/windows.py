@@ -3,14 +3,10 @@
 Both need a running total over a total order. A plain window partitioned by
 subject (or an unpartitioned one) would sort a whole subject, or the whole
 table, in a single task, so a popular subject would stall the job. Instead the
-order is cut into buckets by ranges of the leading order key, sized from
-per-group statistics: each bucket is numbered or summed on its own, and the
-small table of bucket totals is turned into offsets with a window over bucket
-rows only. Results are exact; only the task sizes depend on the bucketing.
-
-The per-group statistics, bucket offsets and stop positions are small
-aggregates; adaptive execution measures them when their shuffle completes and
-broadcasts them into the joins, so no extra pass is spent sizing them.
+rows are cut into buckets at quantiles of the full order, so buckets are alike in
+size however ids are spread, repeated or missing. Each bucket is numbered or summed
+on its own, and the small table of bucket totals is turned into offsets with a
+window over bucket rows only. Results don't depend on the cuts.
 """
 
 from __future__ import annotations
@@ -18,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-ROWS_PER_BUCKET = 2_000_000
+from campus_analytics.workspace import saved
 
 # Total order of activity records, after the subject.
 ACTIVITY_ORDER = (
@@ -37,22 +32,14 @@ def _asc_nulls_first(cols) -> list[Column]:
     return [F.asc_nulls_first(c) for c in cols]
 
 
-def _range_buckets(df: DataFrame, lead: str, groups: list[str], rows_per_bucket: int) -> DataFrame:
-    """Add ``_bucket``: a range bucket of ``lead`` within each group, in ``lead`` order.
+def _in_buckets(df: DataFrame, groups: list[str], order_by: list[str], buckets: int | None) -> DataFrame:
+    """Cut ``df`` by its full order into ``_bucket`` 0, 1, ..., each in one task.
 
-    Null ``lead`` values sort first, so they get bucket -1.
+    The cuts come from a sample of the rows, so the result is saved: cutting again might cut elsewhere.
     """
-    lo, hi, n = F.min(lead), F.max(lead), F.count(F.lit(1))
-    if groups:
-        stats = df.groupBy(*groups).agg(lo.alias("_lo"), hi.alias("_hi"), n.alias("_n"))
-        joined = df.join(stats, groups, "left")
-    else:
-        whole = df.agg(lo.alias("_lo"), hi.alias("_hi"), n.alias("_n"))
-        joined = df.withColumns({c: whole.select(c).scalar() for c in ("_lo", "_hi", "_n")})
-    n_buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / n_buckets))
-    bucket = F.when(F.col(lead).isNull(), F.lit(-1)).otherwise(F.floor((F.col(lead) - F.col("_lo")) / width))
-    return joined.withColumn("_bucket", bucket.cast("bigint")).drop("_lo", "_hi", "_n")
+    count = [buckets] if buckets else []
+    cut = df.repartitionByRange(*count, *_asc_nulls_first([*groups, *order_by]))
+    return saved(cut.withColumn("_bucket", F.spark_partition_id()))
 
 
 def _bucket_offsets(df: DataFrame, groups: list[str], measure: Column) -> DataFrame:
@@ -69,20 +56,21 @@ def running_total_below(
     measure: str,
     budget: float,
     total_col: str = "Acumulado",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Per group, keep rows in ``order_by`` order while the running total of
     ``measure`` (including the row) stays strictly below ``budget``.
 
     The first row that reaches the budget is dropped, and so is every later
     row of its group, even one that would still fit. ``order_by`` must be a
-    total order within a group (nulls first) whose first column is numeric.
+    total order within a group (nulls first) and ``budget`` above 0.
     Adds ``total_col``, the running total including the row.
     """
-    lead = order_by[0]
-    bucketed = _range_buckets(df, lead, groups, rows_per_bucket)
+    bucketed = _in_buckets(df, groups, order_by, buckets)
     value = F.col(measure).cast("double")
-    offsets = _bucket_offsets(bucketed, groups, value)
+    # Nothing is kept of a bucket that starts after the budget was reached, so only the others are sorted.
+    so_far = F.max("_offset").over(Window.partitionBy(*groups).orderBy("_bucket"))
+    offsets = _bucket_offsets(bucketed, groups, value).withColumn("_most", so_far).where(F.col("_most") < budget).drop("_most")
     within = (
         Window.partitionBy(*groups, "_bucket")
         .orderBy(*_asc_nulls_first(order_by))
@@ -105,16 +93,16 @@ def sequential_ids(
     start: int = 1,
     id_col: str = "Numero",
     groups: list[str] | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Number rows start, start+1, ... in ``order_by`` order (nulls first),
     over the whole table or restarting in each group.
 
-    ``order_by`` must be a total order (within a group) whose first column is
-    numeric; the numbering then does not depend on partitioning.
+    ``order_by`` must be a total order (within a group); the numbering then does
+    not depend on partitioning.
     """
     groups = list(groups or [])
-    bucketed = _range_buckets(df, order_by[0], groups, rows_per_bucket)
+    bucketed = _in_buckets(df, groups, order_by, buckets)
     offsets = _bucket_offsets(bucketed, groups, F.lit(1))
     within = Window.partitionBy(*groups, "_bucket").orderBy(*_asc_nulls_first(order_by))
     numbered = bucketed.join(offsets, [*groups, "_bucket"], "inner").withColumn(
@@ -123,21 +111,21 @@ def sequential_ids(
     return numbered.drop("_bucket", "_offset")
 
 
-def cap_activity_points(activities: DataFrame, budget: float = 100.0, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def cap_activity_points(activities: DataFrame, budget: float = 100.0, buckets: int | None = None) -> DataFrame:
     """Per subject, keep activities while the running points total stays below the budget,
     taking activities in id order (then the other columns) across all students."""
     rows = activities.where(F.col("Valor_Atividade").isNotNull())
     kept = running_total_below(
         rows, ["Codigo_Disciplina"], list(ACTIVITY_ORDER), "Valor_Atividade", budget,
-        rows_per_bucket=rows_per_bucket,
+        buckets=buckets,
     )
     return kept.select("Codigo_Disciplina", "Codigo_Atividade", "Matricula_Aluno", "Valor_Atividade", "Acumulado")
 
 
-def assign_activity_ids(activities: DataFrame, start: int = 1, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def assign_activity_ids(activities: DataFrame, start: int = 1, buckets: int | None = None) -> DataFrame:
     """Number distinct activity records start, start+1, ... in a fixed total order."""
     numbered = sequential_ids(
-        activities, [*ACTIVITY_ORDER, "Codigo_Disciplina"], start, rows_per_bucket=rows_per_bucket
+        activities, [*ACTIVITY_ORDER, "Codigo_Disciplina"], start, buckets=buckets
     )
     return numbered.select("Numero", "Codigo_Atividade", "Matricula_Aluno", "Codigo_Disciplina")
 

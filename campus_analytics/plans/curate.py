@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from campus_analytics.concurrency import run_concurrently
 from campus_analytics.operators import reports
-from campus_analytics.sources.curated_zone import curated_path, export_report, register_tables, write_curated
+from campus_analytics.sources.curated_zone import export_report, register_tables, write_curated
 from campus_analytics.sources.tables import distinct_records
 
 CURATED_TABLES = ("courses", "students", "subjects", "enrolments", "activities")
@@ -30,10 +30,7 @@ def refresh_curated_tables(
     Returns one row per table with its row count, read from the snapshot.
     """
     counts = []
-    run_concurrently(
-        [lambda table=table, parts=parts: write_curated(merge_sources(*parts), curated_root, table)
-         for table, parts in sources.items()]
-    )
+    write_curated({table: merge_sources(*parts) for table, parts in sources.items()}, curated_root)
     frames = register_tables(spark, curated_root, list(sources))
     for table, df in frames.items():
         counts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows"))
@@ -111,7 +108,3 @@ def run_all_reports(
         back = spark.read.schema(built[name].schema).option("header", "true").csv(paths[name])
         counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
     return reduce(DataFrame.unionByName, counts)
-
-
-def read_curated(spark: SparkSession, curated_root: str, table: str) -> DataFrame:
-    return spark.read.parquet(curated_path(curated_root, table))

@@ -86,6 +86,14 @@ COURSE_SHEET = (
     Field("Media_de_alunos_por_disciplinas", "Media_Alunos_Disciplina", "int"),
 )
 
+# Headers of the course list as the spreadsheet program exports it, where they differ from those above.
+COURSE_LIST_HEADERS = {
+    "Nome do Curso": "Nome_do_Curso",
+    "Carga Horaria Prevista Por Disciplina(horas)": "Carga_Horaria_Prevista_Por_Disciplina_horas",
+    "Disciplinas Por Periodo": "Disciplinas_Por_Periodo",
+    "Media de alunos por disciplinas": "Media_de_alunos_por_disciplinas",
+}
+
 # Kinds in the alphabetical order used when naming the kinds of a message.
 KINDS: dict[str, tuple[Field, ...]] = {
     "activity": ACTIVITY,

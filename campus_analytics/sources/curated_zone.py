@@ -1,36 +1,73 @@
-"""The curated zone: one full Parquet snapshot per table, addressable from SQL."""
+"""The curated zone: full Parquet snapshots, of which readers see the latest complete one.
+
+New snapshots are written beside the earlier ones and then made current by one
+small file, for all tables of a refresh at once. A reader therefore never finds a
+table missing, half written or older than the tables refreshed with it, and a
+refresh that dies leaves the earlier snapshots current. Earlier snapshots stay,
+so that running queries can finish on them. One refresh of a zone runs at a time.
+"""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from campus_analytics.concurrency import run_concurrently
+from campus_analytics.sources.raw_zone import is_missing_folder
+
+_CURRENT_SCHEMA = "version long, table string, folder string"
 
 
-def curated_path(curated_root: str, table: str) -> str:
-    return f"{curated_root.rstrip('/')}/{table}"
+def _versions(spark: SparkSession, curated_root: str) -> DataFrame:
+    """Every table of every refresh so far, with the folder under the root that holds it."""
+    try:
+        return spark.read.schema(_CURRENT_SCHEMA).parquet(f"{curated_root.rstrip('/')}/versions")
+    except AnalysisException as error:
+        if not is_missing_folder(error):
+            raise
+        return spark.createDataFrame([], _CURRENT_SCHEMA)
+
+
+def write_curated(tables: dict[str, DataFrame], curated_root: str) -> None:
+    """Replace curated tables with full snapshots, written in parallel."""
+    root, folder = curated_root.rstrip("/"), f"snapshot-{uuid.uuid4().hex[:12]}"
+    spark = next(iter(tables.values())).sparkSession
+    run_concurrently(
+        [lambda table=table, df=df: df.write.parquet(f"{root}/{folder}/{table}") for table, df in tables.items()]
+    )
+    version = (_versions(spark, root).agg(F.max("version")).first()[0] or 0) + 1
+    entries = spark.createDataFrame([(version, table, folder) for table in tables], _CURRENT_SCHEMA)
+    entries.coalesce(1).write.mode("append").parquet(f"{root}/versions")
 
 
-def write_curated(df: DataFrame, curated_root: str, table: str) -> str:
-    """Replace a curated table with a full snapshot, written in parallel."""
-    path = curated_path(curated_root, table)
-    df.write.mode("overwrite").parquet(path)
-    return path
+def read_curated(spark: SparkSession, curated_root: str, table: str) -> DataFrame:
+    """The current snapshot of a curated table."""
+    current = _versions(spark, curated_root).where(F.col("table") == table).agg(F.max_by("folder", "version")).first()[0]
+    if current is None:
+        raise LookupError(f"No curated table {table} under {curated_root}")
+    return spark.read.parquet(f"{curated_root.rstrip('/')}/{current}/{table}")
 
 
 def register_tables(spark: SparkSession, curated_root: str, tables: list[str]) -> dict[str, DataFrame]:
-    """Scan each curated table and register it as a temporary view of the same name."""
-    frames = {}
-    for table in tables:
-        df = spark.read.parquet(curated_path(curated_root, table))
+    """Register the current snapshot of each curated table as a temporary view of the same name."""
+    frames = {table: read_curated(spark, curated_root, table) for table in tables}
+    for table, df in frames.items():
         df.createOrReplaceTempView(table)
-        frames[table] = df
     return frames
 
 
 def export_report(df: DataFrame, path: str) -> None:
-    """Save a small, ordered report as one headed CSV file in its row order."""
+    """Save a small, ordered report as one headed CSV file in its row order, in a new folder."""
+    position = "_position"
     (
-        df.coalesce(1)
-        .write.mode("overwrite")
-        .options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        df.withColumn(position, F.monotonically_increasing_id())
+        .coalesce(1)
+        # Merged partitions may arrive in any order.
+        .sortWithinPartitions(position)
+        .drop(position)
+        .write.options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(path)
     )

@@ -74,18 +74,22 @@ def _layouts(spark: SparkSession, folder: str, names: list[str]) -> dict[str, li
     return layouts
 
 
-def read_raw_csv(spark: SparkSession, raw_root: str, kind: str, spec: tuple[Field, ...]) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, raw_root: str, kind: str, spec: tuple[Field, ...], other_headers: dict[str, str] | None = None
+) -> DataFrame:
     """Every landed batch of a kind as text under wire names, plus provenance.
 
     Files are aligned by header name, not by position: columns may come in any
     order, missing ones are null and unknown ones are ignored, however many
     there are. Files with the same header are scanned together, so no row is
     shuffled. A file without a header of known names holds no records.
+    ``other_headers`` maps further headers to the wire names they stand for.
     """
     names = [f.wire for f in spec] + list(PROVENANCE)
+    other_headers = other_headers or {}
     batches = []
-    for header, files in sorted(_layouts(spark, kind_folder(raw_root, kind), names).items()):
-        columns = next(csv.reader([header]))
+    for header, files in sorted(_layouts(spark, kind_folder(raw_root, kind), [*names, *other_headers]).items()):
+        columns = [other_headers.get(c, c) for c in next(csv.reader([header]))]
         cells = StructType([StructField(f"_c{i}", StringType()) for i in range(len(columns))])
         batch = spark.read.schema(cells).options(**CSV_READ, enforceSchema="true").csv(files)
         batches.append(batch.select(*[F.col(f"_c{columns.index(n)}").alias(n) for n in names if n in columns]))

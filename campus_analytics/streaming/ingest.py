@@ -15,6 +15,7 @@ fires on an interval.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +40,13 @@ LANDED_SCHEMA = StructType(
 
 
 class BatchLander:
-    """foreachBatch handler that lands one micro-batch of messages."""
+    """foreachBatch handler that lands one micro-batch of messages; ``landed`` counts the rows per kind."""
 
     def __init__(self, raw_root: str, quarantine_root: str, checkpoint: str):
         self.raw_root = raw_root.rstrip("/")
         self.quarantine_root = quarantine_root.rstrip("/")
         self.checkpoint = checkpoint.rstrip("/")
+        self.landed: Counter[str] = Counter()
         self._query_id: str | None = None
 
     def query_id(self, spark: SparkSession) -> str:
@@ -91,6 +93,7 @@ class BatchLander:
             # The writes read the same cached batch and are independent, so they
             # run as concurrent jobs; the batch commits only after all succeed.
             run_concurrently(writes, max_workers=len(KINDS) + 1)
+            self.landed.update({kind: counts[kind] for kind in KINDS})
         finally:
             judged.unpersist()
 

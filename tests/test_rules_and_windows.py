@@ -104,8 +104,8 @@ def test_points_budget_stops_at_first_overflow(spark):
 def test_points_budget_is_exact_across_buckets(spark):
     points = [10.0, -5.0, 20.0, 30.0, 40.0, 10.0, 1.0] * 3
     df = _activities(spark, points).union(_activities(spark, [60.0, 30.0, 20.0], subject=2))
-    small = windows.cap_activity_points(df, rows_per_bucket=2).collect()
-    whole = windows.cap_activity_points(df, rows_per_bucket=10_000).collect()
+    small = windows.cap_activity_points(df, buckets=12).collect()
+    whole = windows.cap_activity_points(df, buckets=1).collect()
     assert sorted(small) == sorted(whole)
     total, expected = 0.0, []
     for i, p in enumerate(points):
@@ -118,12 +118,21 @@ def test_points_budget_is_exact_across_buckets(spark):
 
 def test_ids_are_consecutive_whatever_the_bucketing(spark):
     df = _activities(spark, [20.0] * 25).union(_activities(spark, [30.0] * 5, subject=7))
-    small = windows.assign_activity_ids(df, rows_per_bucket=3)
-    whole = windows.assign_activity_ids(df, rows_per_bucket=1_000)
+    small = windows.assign_activity_ids(df, buckets=10)
+    whole = windows.assign_activity_ids(df, buckets=1)
     assert sorted(small.collect()) == sorted(whole.collect())
     assert sorted(r.Numero for r in small.collect()) == list(range(1, 31))
 
 
+def test_buckets_stay_even_with_far_off_and_missing_ids(spark):
+    ids = [None] * 400 + list(range(400)) + [10**15]
+    df = spark.createDataFrame(list(zip(ids, range(len(ids)))), "id long, n long")
+    numbered = windows.sequential_ids(df, ["id", "n"], buckets=8)
+    assert [r.n for r in numbered.orderBy("Numero").collect()] == list(range(len(ids)))
+    sizes = [r["count"] for r in windows._in_buckets(df, [], ["id", "n"], 8).groupBy("_bucket").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * len(ids) / 8
+
+
 def test_casts(spark):
     values = ["12.75", " 7 ", "7.0", "-3.9", "+4", "", "n/d", "1e3", "12,5", None]
     df = spark.createDataFrame([(v,) for v in values], "v string")
@@ -181,7 +190,7 @@ def test_grouped_numbering_matches_a_plain_window(spark):
 
     rows = [(g, o) for g in (0, 1, 2) for o in range(0, 40 * (g + 1), 3)]
     df = spark.createDataFrame(rows, "g int, o bigint")
-    numbered = windows.sequential_ids(df, ["o"], id_col="n", groups=["g"], rows_per_bucket=4)
+    numbered = windows.sequential_ids(df, ["o"], id_col="n", groups=["g"], buckets=15)
     plain = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("o")).cast("bigint"))
     assert sorted(numbered.collect()) == sorted(plain.collect())
 

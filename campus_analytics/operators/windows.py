@@ -49,6 +49,14 @@ def _bucket_offsets(df: DataFrame, groups: list[str], measure: Column) -> DataFr
     return totals.select(*groups, "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
 
 
+def _join_with_nulls(df: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null, so that rows without a group stay together."""
+    renamed = other.withColumnsRenamed({key: f"_other_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
+    # Without keys, ``other`` is a single row.
+    return df.join(renamed, same or F.lit(True), how).drop(*[f"_other_{key}" for key in keys])
+
+
 def running_total_below(
     df: DataFrame,
     groups: list[str],
@@ -76,12 +84,12 @@ def running_total_below(
         .orderBy(*_asc_nulls_first(order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = bucketed.join(offsets, [*groups, "_bucket"], "inner").withColumn(
+    running = _join_with_nulls(bucketed, offsets, [*groups, "_bucket"]).withColumn(
         total_col, F.col("_offset") + F.sum(value).over(within)
     )
     ranked = running.withColumn("_pos", F.struct(F.col("_bucket"), *[F.col(c) for c in order_by]))
     first_over = ranked.where(F.col(total_col) >= budget).groupBy(*groups).agg(F.min("_pos").alias("_stop"))
-    kept = ranked.join(first_over, groups, "left").where(
+    kept = _join_with_nulls(ranked, first_over, groups, "left").where(
         F.col("_stop").isNull() | (F.col("_pos") < F.col("_stop"))
     )
     return kept.drop("_bucket", "_offset", "_pos", "_stop")
@@ -105,7 +113,7 @@ def sequential_ids(
     bucketed = _in_buckets(df, groups, order_by, buckets)
     offsets = _bucket_offsets(bucketed, groups, F.lit(1))
     within = Window.partitionBy(*groups, "_bucket").orderBy(*_asc_nulls_first(order_by))
-    numbered = bucketed.join(offsets, [*groups, "_bucket"], "inner").withColumn(
+    numbered = _join_with_nulls(bucketed, offsets, [*groups, "_bucket"]).withColumn(
         id_col, (F.lit(start - 1) + F.col("_offset") + F.row_number().over(within)).cast("bigint")
     )
     return numbered.drop("_bucket", "_offset")

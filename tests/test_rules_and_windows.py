@@ -133,6 +133,14 @@ def test_buckets_stay_even_with_far_off_and_missing_ids(spark):
     assert len(sizes) == 8 and max(sizes) < 2 * len(ids) / 8
 
 
+def test_rows_without_a_group_are_numbered_and_capped_too(spark):
+    df = spark.createDataFrame([(None, 1, 60.0), (None, 2, 50.0), (1, 1, 10.0)], "g int, o long, p double")
+    numbered = windows.sequential_ids(df, ["o"], id_col="n", groups=["g"], buckets=2).collect()
+    assert sorted((r.g or 0, r.o, r.n) for r in numbered) == [(0, 1, 1), (0, 2, 2), (1, 1, 1)]
+    kept = windows.running_total_below(df, ["g"], ["o"], "p", 100.0, buckets=2).collect()
+    assert sorted((r.g or 0, r.o) for r in kept) == [(0, 1), (1, 1)]
+
+
 def test_casts(spark):
     values = ["12.75", " 7 ", "7.0", "-3.9", "+4", "", "n/d", "1e3", "12,5", None]
     df = spark.createDataFrame([(v,) for v in values], "v string")

@@ -88,6 +88,15 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({root for root, _ in _expected_classes(texts)})
 
 
+def test_near_duplicates_with_one_frequent_text(spark):
+    """Most documents are copies of one text or have none, so both are dealt out over several tasks."""
+    common = " ".join(f"w{i}" for i in range(50))
+    texts = [common] * 300 + [None] * 300 + [f"{common} tail", "something else altogether"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == {i: (0, 300) if t and t.startswith(common) else (i, 0) for i, t in enumerate(texts)}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_classes(docs).count() == 0

@@ -10,6 +10,7 @@ session's shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,18 +93,18 @@ def normalize_course_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_curated(spark, f"{run}/curated", "courses")
 
 
-def _land_topic(spark: SparkSession, tables_dir: str, run: str) -> str:
-    """Drain the topic into a raw zone under ``run``; returns the raw root."""
-    raw = f"{run}/raw"
+def _land_topic(spark: SparkSession, tables_dir: str, run: str, kinds: Iterable[str] = tuple(KINDS)) -> str:
+    """Drain the topic into a raw zone under ``run`` that holds the given kinds; returns the raw root."""
+    lander = ingest.BatchLander(f"{run}/raw", f"{run}/quarantine", f"{run}/checkpoint", kinds)
     ingest.ingest_available(
-        spark, _topic_log(tables_dir), raw, f"{run}/quarantine", f"{run}/checkpoint"
+        spark, _topic_log(tables_dir), lander.raw_root, lander.quarantine_root, lander.checkpoint, lander=lander
     )
-    return raw
+    return lander.raw_root
 
 
 def _normalize_via_raw_zone(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     run = new_run_dir(spark, f"normalize-{kind}")
-    raw = _land_topic(spark, tables_dir, run)
+    raw = _land_topic(spark, tables_dir, run, [kind])
     return lake.rebuild_curated(spark, raw, f"{run}/curated", kind)
 
 
@@ -330,11 +331,7 @@ def publish_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_topic_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "ingest")
-    ingest.ingest_available(
-        spark, _topic_log(tables_dir), f"{run}/raw", f"{run}/quarantine", f"{run}/checkpoint"
-    )
-    return ingest.read_landed(spark, f"{run}/raw")
+    return ingest.read_landed(spark, _land_topic(spark, tables_dir, new_run_dir(spark, "ingest")))
 
 
 def _live(spark: SparkSession, tables_dir: str, build) -> DataFrame:

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from campus_analytics.functions.messages import decoded_text
 from campus_analytics.schemas import TOPIC_SCHEMA
 
+# What one streaming batch reads at most, so that a failure repeats one batch and not a whole backlog.
+BATCH_BYTES = 16 << 30
+BATCH_MESSAGES = 50_000_000
+
 
 def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     """Spread a source that arrives in fewer partitions than the cluster has cores.
@@ -56,17 +60,21 @@ def stream_topic(
     """Streaming read from the earliest offsets; progress is kept by the query's checkpoint.
 
     A file log is a directory of Parquet message files; ``file_pattern``
-    restricts it to the files whose names match.
+    restricts it to the files whose names match. A batch reads up to ``BATCH_BYTES``
+    of files, or ``max_files_per_trigger`` if given, and from Kafka ``BATCH_MESSAGES``
+    unless ``kafka_options`` says otherwise.
     """
     if kafka_options is not None:
         return (
             spark.readStream.format("kafka")
-            .options(**{"startingOffsets": "earliest", **kafka_options})
+            .options(**{"startingOffsets": "earliest", "maxOffsetsPerTrigger": BATCH_MESSAGES, **kafka_options})
             .load()
         )
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(source)

@@ -16,6 +16,7 @@ fires on an interval.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +41,17 @@ LANDED_SCHEMA = StructType(
 
 
 class BatchLander:
-    """foreachBatch handler that lands one micro-batch of messages; ``landed`` counts the rows per kind."""
+    """foreachBatch handler that lands one micro-batch of messages; ``landed`` counts the rows per kind.
 
-    def __init__(self, raw_root: str, quarantine_root: str, checkpoint: str):
+    ``kinds`` restricts what is landed. Records of other kinds are passed over for
+    good, as the read position moves on, so a lasting lake must land all kinds.
+    """
+
+    def __init__(self, raw_root: str, quarantine_root: str, checkpoint: str, kinds: Iterable[str] = tuple(KINDS)):
         self.raw_root = raw_root.rstrip("/")
         self.quarantine_root = quarantine_root.rstrip("/")
         self.checkpoint = checkpoint.rstrip("/")
+        self.kinds = tuple(kinds)
         self.landed: Counter[str] = Counter()
         self._query_id: str | None = None
 
@@ -80,20 +86,20 @@ class BatchLander:
             # One pass counts every kind and the rejects, so empty outputs are
             # skipped without probing each one.
             counts = judged.agg(
-                *[F.count_if(F.col(f"is_{kind}")).alias(kind) for kind in KINDS],
+                *[F.count_if(F.col(f"is_{kind}")).alias(kind) for kind in self.kinds],
                 F.count_if(F.col("verdict") != ROUTED).alias("_rejected"),
             ).first()
             writes = [
                 (lambda kind=kind: self.land_kind(judged, kind, tag, known_nonempty=True))
-                for kind in KINDS
+                for kind in self.kinds
                 if counts[kind] > 0
             ]
             if counts["_rejected"] > 0:
                 writes.append(lambda: self.land_quarantine(judged, tag, known_nonempty=True))
             # The writes read the same cached batch and are independent, so they
             # run as concurrent jobs; the batch commits only after all succeed.
-            run_concurrently(writes, max_workers=len(KINDS) + 1)
-            self.landed.update({kind: counts[kind] for kind in KINDS})
+            run_concurrently(writes, max_workers=len(self.kinds) + 1)
+            self.landed.update({kind: counts[kind] for kind in self.kinds})
         finally:
             judged.unpersist()
 

@@ -84,7 +84,9 @@ class Words:
             value = value * _STEP + self.hash[k:k + size]
         inside = np.ones(len(self) + 1, bool)
         for k in range(1, n):
-            inside[np.maximum(self.first[1:] - k, 0)] = False
+            ends = self.first[1:] - k
+            # Texts without words at the front end before the first word, where no window starts.
+            inside[ends[ends >= 0]] = False
         # A start fewer than n words before the end of its text reaches into the next one.
         at = np.flatnonzero(inside[:size])
         return at, mix(value[at])

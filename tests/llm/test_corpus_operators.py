@@ -42,6 +42,13 @@ def test_repeated_passages_match_plain_python(spark, monkeypatch):
         assert (found[i].n_words, found[i].n_removed, found[i].text) == (len(words), len(removed), kept)
 
 
+def test_repeated_passages_after_a_text_without_words(spark):
+    passage = " ".join(f"w{i}" for i in range(13))
+    docs = spark.createDataFrame([(0, None), (1, passage), (2, f"{passage} end")], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: (r.n_removed, r.text) for r in substrings.remove_repeated_passages(docs).collect()}
+    assert found == {0: (0, ""), 1: (0, passage), 2: (13, "end")}
+
+
 def test_repeated_passages_of_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, None), (1, None)], "doc_id long, text string")
     assert substrings.remove_repeated_passages(docs).count() == 3
@@ -88,6 +95,13 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({root for root, _ in _expected_classes(texts)})
 
 
+def test_near_duplicates_after_a_text_without_words(spark):
+    texts = [None, "a b c d e", "A b c d e!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == {0: (0, 0), 1: (1, 1), 2: (1, 1)}
+
+
 def test_near_duplicates_with_one_frequent_text(spark):
     """Most documents are copies of one text or have none, so both are dealt out over several tasks."""
     common = " ".join(f"w{i}" for i in range(50))

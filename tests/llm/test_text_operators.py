@@ -49,6 +49,11 @@ def test_repetition_measures_match_plain_python(spark):
         assert not (row.base_failed and row.kept)
 
 
+def test_repetition_after_texts_without_words(spark):
+    docs = _frame(spark, [None, "", "a b c d e a b c d e"]).coalesce(1)
+    assert {r.doc_id: r.n_repeat_words for r in repetition.judge_repetition(docs).collect()} == {0: 0, 1: 0, 2: 10}
+
+
 def test_repetition_of_an_empty_table(spark):
     assert repetition.judge_repetition(_frame(spark, TEXTS).limit(0)).count() == 0
 

@@ -191,20 +191,40 @@ KINDS = (
     Kind("date", _NOT_IN_NUMBER + r"[0-9]{2}/[0-9]{2}/[0-9]{4}" + _AFTER_NUMBER, _is_date("dd/MM/yyyy"), _date("dd/MM/yyyy")),
     Kind("social security number", _NOT_IN_NUMBER + r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}" + _AFTER_NUMBER,
          _any, _number),
-    Kind("card", _NOT_IN_NUMBER + r"[0-9](?:[ -]?[0-9]){12,18}" + _AFTER_NUMBER,
-         lambda m: _luhn_sum(_digits(m)) % 10 == 0, _card),
     Kind("address", _NOT_IN_NUMBER + r"(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}"
          r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])" + _AFTER_NUMBER, _any, _address),
 )
 _PATTERN = "|".join(kind.pattern for kind in KINDS)
 
+# Digits grouped in any way, and the groups that cards are printed in. The latter are tried at every
+# group of digits, as an expiry date, a security code or another number may stand right beside a card.
+_CARD = r"[0-9](?:[ -]?[0-9]){12,18}"
+_ANY_CARD = _NOT_IN_NUMBER + _CARD + _AFTER_NUMBER
+_PRINTED_CARD = (
+    r"(?<![\w.+])(?<![^0-9]-)(?<!^-)(?=[3-6]|2[2-7])(?=([0-9]{13,19}+|[0-9]{4}[ -](?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}"
+    r"|[0-9]{6}[ -][0-9]{4,5}+|[0-9]{3}[ -][0-9]{3}[ -][0-9]{3}))(?!\w|\.[0-9]|-(?![0-9])))"
+)
+
+
+def _passes_luhn(match: Column) -> Column:
+    return _luhn_sum(_digits(match)) % 10 == 0
+
+
+def _one_of(cards: Column) -> Column:
+    return F.concat(F.lit("(?<![0-9])(?:"), F.array_join(cards, "|"), F.lit(")(?![0-9])"))
+
+
+def _cards(text: Column, printed: Column) -> Column:
+    """The ``printed`` card numbers of a text and those grouped otherwise in what is left of it."""
+    rest = F.when(F.size(printed) > 0, F.regexp_replace(text, _one_of(printed), "#")).otherwise(text)
+    others = F.filter(F.regexp_extract_all(rest, F.lit(_ANY_CARD), F.lit(0)), _passes_luhn)
+    return F.array_distinct(F.concat(printed, others))
+
 
 def _pseudonym(match: Column, key: str) -> Column:
-    out = None
+    out = F.when(match.rlike(f"^{_CARD}$") & _passes_luhn(match), _card(match, key))
     for kind in KINDS:
-        fits = match.rlike(f"^(?:{kind.pattern})$") & kind.valid(match)
-        replaced = kind.replace(match, key)
-        out = F.when(fits, replaced) if out is None else out.when(fits, replaced)
+        out = out.when(match.rlike(f"^(?:{kind.pattern})$") & kind.valid(match), kind.replace(match, key))
     return out.otherwise(match)
 
 
@@ -215,15 +235,20 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", count_col
     Null texts stay null. ``count_column``, if given, gets the number of changed
     values per text, 0 for null; a column of that name is replaced.
     """
-    text, found = F.col(text_column), "_personal_data"
-    matches = F.regexp_extract_all(text, F.lit(_PATTERN), F.lit(0))
+    text, found, cards, pattern = F.col(text_column), "_personal_data", "_personal_cards", "_personal_pattern"
+    # No pattern can tell a card number by its check digit, so each text's own cards are looked up first.
+    printed = F.filter(F.regexp_extract_all(text, F.lit(_PRINTED_CARD), F.lit(1)), _passes_luhn)
+    docs = docs.withColumn(cards, printed).withColumn(cards, _cards(text, F.col(cards)))
+    with_cards = F.concat(_one_of(F.col(cards)), F.lit(f"|{_PATTERN}"))
+    docs = docs.withColumn(pattern, F.when(F.size(cards) > 0, with_cards).otherwise(_PATTERN))
+    matches = F.regexp_extract_all(text, F.col(pattern), F.lit(0))
     replaced = F.transform(matches, lambda m: F.struct(m.alias("old"), _pseudonym(m, key).alias("new")))
     # The texts between the matches, one more than there are matches.
-    between = F.split(text, _PATTERN, -1)
+    between = F.split(text, F.col(pattern), -1)
     new = F.concat(F.transform(F.col(found), lambda m: m["new"]), F.array(F.lit("")))
     joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, b)), "")
     out = docs.withColumn(found, replaced)
     if count_column:
         changed = F.filter(F.col(found), lambda m: m["old"] != m["new"])
         out = out.withColumn(count_column, F.coalesce(F.size(changed), F.lit(0)).cast("long"))
-    return out.withColumn(text_column, F.when(F.size(found) > 0, joined).otherwise(text)).drop(found)
+    return out.withColumn(text_column, F.when(F.size(found) > 0, joined).otherwise(text)).drop(found, cards, pattern)

@@ -171,6 +171,20 @@ def test_pseudonyms_keep_the_format(spark):
     assert rows[4].text == f"{out} ip {found[2]}"
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # Made-up card numbers with a right check digit.
+    cards = ["4111 1111 1111 1111", "4539-1488-0343-6467", "3782 822463 10005", "4111111111111111", "4539 14880343 6467"]
+    around = ["{}", "{} 12/27", "{} 123", "{} 1234", "12/27 {}", "123 {}", "1234 {}", "7 {} 12 2027", "{}-123", "{}, 3rd"]
+    texts = [a.format(card) for card in cards[:4] for a in around] + [cards[4], f"{cards[0]} {cards[1]} 1990-02-28"]
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymize(_frame(spark, texts), "key", count_column="n").collect()}
+    new = {card: rows[i * len(around)].text for i, card in enumerate(cards[:4])}
+    assert all(a != b for a, b in new.items()) and rows[40].text != cards[4]
+    for i, text in enumerate(texts[:40]):
+        card = cards[i // len(around)]
+        assert (rows[i].text, rows[i].n) == (text.replace(card, new[card]), 1), text
+    assert rows[41].n == 3 and rows[41].text.startswith(f"{new[cards[0]]} {new[cards[1]]} ")
+
+
 def test_digit_strings_are_permuted(spark):
     from pyspark.sql import functions as F
 

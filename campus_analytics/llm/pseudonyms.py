@@ -21,6 +21,14 @@ _DAYS = (184, 397)  # factors of 73,048, the days up to 2099-12-30
 
 _NOT_IN_NUMBER = r"(?<![\w.+-])"
 _AFTER_NUMBER = r"(?![\w-]|\.[0-9])"
+# Between the name of a secret and its value; quotes may be escaped, as in JSON within a string.
+_ASSIGNED = r"(?:\\?[\"'])?\s{0,3}(?:=>|[=:])\s{0,3}(?:\\?[\"'])?"
+# North American, Brazilian, then numbers with a leading zero. A year in brackets before page numbers is none.
+_NATIONAL_PHONE = (
+    r"(?:(?:1[ .-]?)?\([2-9][0-9]{2}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}|(?:1[ .-])?[2-9][0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}"
+    r"|\([1-9][0-9]\)[ .-]?9?[0-9]{4}[ .-]?[0-9]{4}|\(0[0-9]{1,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}"
+    r"|0[0-9](?:[ .-][0-9]{2}){4}|0[0-9]{2,4}[ -][0-9]{3,4}[ -]?[0-9]{3,4})"
+)
 
 
 def _below(limit: Column, key: str, *parts: Column) -> Column:
@@ -96,7 +104,7 @@ def _card(match: Column, key: str) -> Column:
 
 def _phone(match: Column, key: str) -> Column:
     """The country code stays."""
-    code = F.regexp_extract(match, r"^\+[0-9]{1,3}", 0)
+    code = F.regexp_extract(match, r"^(?:\+[0-9]{1,3}|1)", 0)
     rest = F.substring(match, F.length(code) + 1, F.length(match))
     return F.concat(code, _with_digits(rest, permuted_digits(_digits(rest), key)))
 
@@ -166,7 +174,7 @@ def _mail(match: Column, key: str) -> Column:
 
 def _secret(match: Column, key: str) -> Column:
     """Everything up to the value's first character stays, and so does a closing quote."""
-    head = F.regexp_extract(match, r"^(?:AKIA|ASIA|[A-Za-z_]+\s{0,3}[=:]\s{0,3}[\"']?)", 0)
+    head = F.regexp_extract(match, f"^(?:AKIA|ASIA|[A-Za-z0-9_-]+{_ASSIGNED})", 0)
     return F.concat(head, _drawn(F.substring(match, F.length(head) + 1, F.length(match)), key))
 
 
@@ -183,11 +191,13 @@ def _any(match: Column) -> Column:
 
 # Quantifiers are bounded or possessive, so that a very long word costs no more than its length.
 KINDS = (
-    Kind("secret", r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])"
-         r"|(?:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9_./+-]{8,128}+)", _any, _secret),
+    Kind("secret", r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])"
+         r"|(?i:(?:password|passwd|secret|token|api[_-]?key)(?:[_-]?key|[_-][a-z0-9]{1,20}+){0,3}+)"
+         + _ASSIGNED + r"[A-Za-z0-9_./+-]{8,128}+", _any, _secret),
     Kind("mail", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _any, _mail),
-    Kind("phone", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![0-9])", _any, _phone),
-    Kind("date", _NOT_IN_NUMBER + r"[0-9]{4}-[0-9]{2}-[0-9]{2}" + _AFTER_NUMBER, _is_date("yyyy-MM-dd"), _date("yyyy-MM-dd")),
+    Kind("phone", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![0-9])"
+         r"|" + _NOT_IN_NUMBER + _NATIONAL_PHONE + _AFTER_NUMBER, _any, _phone),
+    Kind("date", _NOT_IN_NUMBER + r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:(?=[Tt][0-9]{2})|" + _AFTER_NUMBER + ")", _is_date("yyyy-MM-dd"), _date("yyyy-MM-dd")),
     Kind("date", _NOT_IN_NUMBER + r"[0-9]{2}/[0-9]{2}/[0-9]{4}" + _AFTER_NUMBER, _is_date("dd/MM/yyyy"), _date("dd/MM/yyyy")),
     Kind("social security number", _NOT_IN_NUMBER + r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}" + _AFTER_NUMBER,
          _any, _number),
@@ -201,7 +211,7 @@ _PATTERN = "|".join(kind.pattern for kind in KINDS)
 _CARD = r"[0-9](?:[ -]?[0-9]){12,18}"
 _ANY_CARD = _NOT_IN_NUMBER + _CARD + _AFTER_NUMBER
 _PRINTED_CARD = (
-    r"(?<![\w.+])(?<![^0-9]-)(?<!^-)(?=[3-6]|2[2-7])(?=([0-9]{13,19}+|[0-9]{4}[ -](?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}"
+    r"(?=[3-6]|2[2-7])(?<![\w.+])(?<![^0-9]-)(?<!^-)(?=([0-9]{13,19}+|[0-9]{4}[ -](?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}"
     r"|[0-9]{6}[ -][0-9]{4,5}+|[0-9]{3}[ -][0-9]{3}[ -][0-9]{3}))(?!\w|\.[0-9]|-(?![0-9])))"
 )
 

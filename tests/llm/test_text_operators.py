@@ -185,6 +185,24 @@ def test_cards_beside_other_numbers_are_replaced(spark):
     assert rows[41].n == 3 and rows[41].text.startswith(f"{new[cards[0]]} {new[cards[1]]} ")
 
 
+def test_spellings_of_personal_data(spark):
+    # Made-up personal data and secrets; only the part between « and » may change.
+    marked = [
+        "API_KEY=«ab12cd34ef»", "Password: «Ab12cd34ef»", '{"password": "«ab12cd34ef»"}', "secret_key=«ab12cd34ef»",
+        r'{\"accessToken\":\"«ab12cd34ef»\"}', "AWS_SECRET_ACCESS_KEY = '«ab12cd34ef»'", "api-key => «ab12cd34ef»",
+        "call («555) 123-4567».", "call «555-123-4567», now", "call 1-«800-555-0199»", "tel. «020 7946 0958»",
+        "tel. «06 12 34 56 78»", "tel. («11) 91234-5678»", "born «1980-04-12»T00:00:00", "born «1980-04-12».",
+    ]
+    same = ["Nature (2005) 123-145", "tokens and passwords", "from 01-02-03 to 1980-04-12x", "1 234 567 890"]
+    texts = [re.sub("[«»]", "", m) for m in marked] + same
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymize(_frame(spark, texts), "key", count_column="n").collect()}
+    for i, text in enumerate(marked):
+        head, tail = text[:text.index("«")], text[text.index("»") + 1:]
+        assert rows[i].n == 1 and rows[i].text != texts[i], text
+        assert rows[i].text.startswith(head) and rows[i].text.endswith(tail) and len(rows[i].text) == len(texts[i]), text
+    assert [rows[len(marked) + i].text for i in range(len(same))] == same
+
+
 def test_digit_strings_are_permuted(spark):
     from pyspark.sql import functions as F
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campus_analytics.llm.components import connected_components, saved
+from campus_analytics.llm.lookups import look_up
 from campus_analytics.llm.words import LETTERS, Words, measured, mix
 
 NGRAM_WORDS = 5
@@ -26,7 +27,6 @@ SIMILARITY = 0.8
 RECALL = 0.999
 ROWS_PER_BAND = 6
 CHUNK_NODES = 1000
-FREQUENT_KEYS = 1000
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -151,25 +151,6 @@ def _compare(similarity: float, key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"node": node[linked], "root": root[linked], "links": count[linked]})
 
 
-def _look_up(rows: DataFrame, table: DataFrame, key: str, id_column: str) -> DataFrame:
-    """``rows`` with the columns of ``table``, which has one row per key and in ``size`` the number of ``rows`` with it.
-
-    A key with more than one in ``FREQUENT_KEYS`` rows is dealt out over several tasks; there
-    are fewer than ``FREQUENT_KEYS`` of those, so they can be broadcast. Rows without a key get nulls.
-    """
-    total = table.agg(F.sum("size")).first()[0] or 1
-    table = table.withColumn("parts", F.ceil(F.col("size") * FREQUENT_KEYS / total)).drop("size")
-    frequent = table.where("parts > 1").select(key, "parts")
-    parts = F.when(F.col(key).isNull(), FREQUENT_KEYS).otherwise(F.coalesce("parts", F.lit(1)))
-    return (
-        rows.join(F.broadcast(frequent), key, "left")
-        .withColumn("part", F.pmod(F.xxhash64(id_column), parts)).drop("parts")
-        .join(table.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts"),
-              [key, "part"], "left")
-        .drop("part")
-    )
-
-
 def near_duplicate_classes(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY,
     ngram_words: int = NGRAM_WORDS, recall: float = RECALL,
@@ -204,7 +185,7 @@ def near_duplicate_classes(
     members = families.union(families.select("root", "root").distinct()).toDF("node", "family")
     sizes = members.groupBy("family").agg(F.count("*").alias("size")).withColumn("chunks", F.ceil(F.col("size") / CHUNK_NODES))
     members = saved(
-        _look_up(members, sizes, "family", "node").join(copies, "node")
+        look_up(members, sizes, "family", "node").join(copies, "node")
         .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
     )
 
@@ -232,10 +213,10 @@ def near_duplicate_classes(
     )
     nodes = saved(nodes)
     classes = nodes.groupBy("root").agg(F.min("first_doc").alias("class_id"), F.count("*").alias("size"))
-    nodes = saved(_look_up(nodes, classes, "root", "node").select(
+    nodes = saved(look_up(nodes, classes, "root", "node").select(
         "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.col("copies").alias("size")
     ))
-    return _look_up(signed.select("doc_id", "node"), nodes, "node", "doc_id").select(
+    return look_up(signed.select("doc_id", "node"), nodes, "node", "doc_id").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from campus_analytics.llm import (
     bpe,
     decontamination,
+    exact_duplicates,
     licences,
     near_duplicates,
     pseudonyms,
@@ -51,6 +52,15 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document that stays for every document's text, judged with an index of the earlier half."""
+    signed = exact_duplicates.sign(read_table(spark, tables_dir, "documents"))
+    middle = signed.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    index = exact_duplicates.index_of(signed.where(F.col("doc_id") <= F.lit(middle)))
+    judged = exact_duplicates.judge_copies(signed, index)
+    return judged.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
 def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of the crawl rules on the URL of every page."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), CRAWL_RULES)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from campus_analytics.schemas import KINDS
 
@@ -76,9 +77,31 @@ _BARE_NUMBER = (
 )
 
 
-def with_quoted_numbers(text: Column) -> Column:
-    """A valid JSON text with its numbers as strings, which keeps their spelling when it is parsed."""
-    return F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+# While a message is parsed, its strings start with one mark and its numbers, as strings, with another.
+_STRING_MARK, _NUMBER_MARK = "s", "n"
+_MARKED = rf'"{_NUMBER_MARK}([^"]*+)"|("){_STRING_MARK}((?:[^"\\]++|\\.)*+")'
+
+
+def json_fields(text: Column, names: list[str]) -> Column:
+    """Struct of the named members of a valid JSON object, each as text.
+
+    A string gives its decoded content, any other value its JSON text, in which numbers keep
+    their spelling at any depth: the parser, which would rewrite them, is given strings.
+    """
+    strings = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', f'"{_STRING_MARK}$1')
+    marked = F.regexp_replace(strings, _BARE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    schema = StructType([StructField(_STRING_MARK + name, StringType()) for name in names])
+    return F.from_json(marked, schema)
+
+
+def field_text(fields: Column, name: str) -> Column:
+    """Text of one member of ``json_fields``."""
+    value = fields.getField(_STRING_MARK + name)
+    return (
+        F.when(value.rlike(r"^[\[{]"), F.regexp_replace(value, _MARKED, "$1$2$3"))
+        .when(value.rlike(f"^[{_STRING_MARK}{_NUMBER_MARK}]"), F.substring(value, 2, 2**31 - 1))
+        .otherwise(value)
+    )
 
 
 def kind_flags(text: Column, valid: Column) -> dict[str, Column]:

@@ -5,25 +5,20 @@ Each message is judged once: 'malformed' if it is not valid UTF-8 JSON,
 else 'routed'. A routed message is routed to every kind whose keys it holds.
 A kind's field values are extracted, after the kind filter, by one JSON parse
 into a struct of strings: string values give their decoded content, other
-values their JSON text, and extra keys are dropped.
+values their JSON text digit for digit, and extra keys are dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from campus_analytics.functions.messages import decoded_text, is_valid_json, kind_flags, with_quoted_numbers
+from campus_analytics.functions.messages import decoded_text, field_text, is_valid_json, json_fields, kind_flags
 from campus_analytics.schemas import KINDS
 
 MALFORMED, UNROUTED, ROUTED = "malformed", "unrouted", "routed"
 
 
-def fields_schema(kind: str) -> StructType:
-    return StructType([StructField(f.wire, StringType()) for f in KINDS[kind]])
-
-
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Messages with text, one flag per kind, the verdict and the matched kinds."""
     text = decoded_text(F.col("value"))
@@ -67,17 +62,9 @@ def routed_fields(
     """
     spec = KINDS[kind]
     parsed = judged.where(F.col(f"is_{kind}")).select(
-        *position,
-        F.from_json(with_quoted_numbers(F.col("text")), fields_schema(kind)).alias("_fields"),
-        F.from_json("text", fields_schema(kind)).alias("_nested"),
+        *position, json_fields(F.col("text"), [f.wire for f in spec]).alias("_fields")
     )
-
-    def field(wire: str) -> Column:
-        # Numbers inside arrays and objects must not be quoted.
-        nested = F.col("_nested").getField(wire)
-        return F.when(nested.rlike(r"^[\[{]"), nested).otherwise(F.col("_fields").getField(wire))
-
-    cols = [field(f.wire).alias(f.name if names == "curated" else f.wire) for f in spec]
+    cols = [field_text(F.col("_fields"), f.wire).alias(f.name if names == "curated" else f.wire) for f in spec]
     return parsed.select(*position, *cols)
 
 

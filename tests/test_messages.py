@@ -124,3 +124,22 @@ def test_non_finite_numbers_keep_their_json_text(spark):
     messages = spark.createDataFrame([(None, value, "t", 0, 0, None, 0)], TOPIC_SCHEMA)
     row = routing.route_enrolments(messages).first()
     assert (row.Nota_Aluno, row.Curso) == ("NaN", "Infinity")
+
+
+def test_nested_values_keep_every_digit(spark):
+    # Made-up values: numbers in spellings a parser would change, beside strings that look like marked numbers.
+    values = {
+        "Curso": '{"a":2.50,"b":[1E5,-0.0,{"n1":"n2"}],"s3":"s\\"n4\\" \\\\"}',
+        "Codigo da Disciplina": "[1234567890.12345678901234567890,123456789012345678901234567890,true,null,NaN]",
+        "Nota do aluno": "7.50",
+        "Frequencia do aluno": "1e2",
+        "Status": '"n5"',
+        "Período": '"s"',
+        "Matrícula do aluno": "false",
+        "Motivo reprovação": '""',
+    }
+    message = "{" + ", ".join(f'"{key}": {value}' for key, value in values.items()) + "}"
+    messages = spark.createDataFrame([(None, message.encode(), "t", 0, 0, None, 0)], TOPIC_SCHEMA)
+    row = routing.routed_fields(routing.judge_messages(messages), "enrolment", names="wire").first().asDict()
+    strings = ("Status", "Período", "Motivo reprovação")
+    assert {k: row[k] for k in values} == {k: v.strip('"') if k in strings else v for k, v in values.items()}

@@ -1,7 +1,8 @@
-"""The curated zone: full Parquet snapshots, of which readers see the latest complete one.
+"""The curated zone: Parquet snapshots, of which readers see the latest complete one.
 
-New snapshots are written beside the earlier ones and then made current by one
-small file, for all tables of a refresh at once. A reader therefore never finds a
+A snapshot is one folder, or several if later refreshes only added rows. New folders are
+written beside the earlier ones and then made current by one small file, for all
+tables of a refresh at once. A reader therefore never finds a
 table missing, half written or older than the tables refreshed with it, and a
 refresh that dies leaves the earlier snapshots current. Earlier snapshots stay,
 so that running queries can finish on them. One refresh of a zone runs at a time.
@@ -31,24 +32,37 @@ def _versions(spark: SparkSession, curated_root: str) -> DataFrame:
         return spark.createDataFrame([], _CURRENT_SCHEMA)
 
 
-def write_curated(tables: dict[str, DataFrame], curated_root: str) -> None:
-    """Replace curated tables with full snapshots, written in parallel."""
+def write_curated(tables: dict[str, DataFrame], curated_root: str, kept: dict[str, list[str]] | None = None) -> None:
+    """Replace curated tables with new snapshots, written in parallel.
+
+    ``kept`` names, per table, the ``current_folders`` that stay part of it; the rows given are then only those to add.
+    """
     root, folder = curated_root.rstrip("/"), f"snapshot-{uuid.uuid4().hex[:12]}"
     spark = next(iter(tables.values())).sparkSession
     run_concurrently(
         [lambda table=table, df=df: df.write.parquet(f"{root}/{folder}/{table}") for table, df in tables.items()]
     )
     version = (_versions(spark, root).agg(F.max("version")).first()[0] or 0) + 1
-    entries = spark.createDataFrame([(version, table, folder) for table in tables], _CURRENT_SCHEMA)
-    entries.coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    current = [(version, table, part) for table in tables for part in [*(kept or {}).get(table, []), folder]]
+    spark.createDataFrame(current, _CURRENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/versions")
+
+
+def current_folders(spark: SparkSession, curated_root: str) -> dict[str, list[str]]:
+    """The folders that make up the current snapshot of every curated table."""
+    versions = _versions(spark, curated_root)
+    latest = versions.groupBy("table").agg(F.max("version").alias("version"))
+    current: dict[str, list[str]] = {}
+    for row in versions.join(latest, ["table", "version"]).collect():
+        current.setdefault(row["table"], []).append(row["folder"])
+    return current
 
 
 def read_curated(spark: SparkSession, curated_root: str, table: str) -> DataFrame:
     """The current snapshot of a curated table."""
-    current = _versions(spark, curated_root).where(F.col("table") == table).agg(F.max_by("folder", "version")).first()[0]
+    current = current_folders(spark, curated_root).get(table)
     if current is None:
         raise LookupError(f"No curated table {table} under {curated_root}")
-    return spark.read.parquet(f"{curated_root.rstrip('/')}/{current}/{table}")
+    return spark.read.parquet(*[f"{curated_root.rstrip('/')}/{folder}/{table}" for folder in current])
 
 
 def register_tables(spark: SparkSession, curated_root: str, tables: list[str]) -> dict[str, DataFrame]:

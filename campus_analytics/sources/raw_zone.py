@@ -7,11 +7,17 @@ marker that never occurs as a value keeps the two apart.
 Each landed batch goes to its own folder named by the ingest query's id and
 the batch id, written with overwrite. A replayed batch therefore replaces what
 an interrupted attempt left behind instead of adding to it.
+
+Inside it, a sub-folder names the header layout, the same name for the same columns in
+the same order. One header line is therefore read per layout, however many batches
+there are. Only files that others put there are searched for their headers.
 """
 
 from __future__ import annotations
 
 import csv
+import hashlib
+import io
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -39,6 +45,8 @@ CSV_READ = {
     "multiLine": "true",
 }
 
+LAYOUT = "layout"
+
 
 def kind_folder(raw_root: str, kind: str) -> str:
     return f"{raw_root.rstrip('/')}/{kind}"
@@ -55,29 +63,57 @@ def land_raw_csv(rows: DataFrame, raw_root: str, kind: str, batch_tag: str, chec
     """
     if check_empty and rows.isEmpty():
         return False
-    rows.write.mode("overwrite").options(**CSV_WRITE).csv(batch_folder(raw_root, kind, batch_tag))
+    layout = hashlib.sha256("\n".join(rows.columns).encode()).hexdigest()[:16]
+    writer = rows.withColumn(LAYOUT, F.lit(layout)).write.mode("overwrite").partitionBy(LAYOUT)
+    # The whole batch is replaced, whatever its earlier layout and the session's overwrite mode.
+    writer.options(**CSV_WRITE, partitionOverwriteMode="static").csv(batch_folder(raw_root, kind, batch_tag))
     return True
 
 
-def _layouts(spark: SparkSession, folder: str, names: list[str]) -> dict[str, list[str]]:
-    """Files under ``folder`` by their header line: of a file's lines the one with the most known names.
+def raw_files(spark: SparkSession, raw_root: str, kind: str) -> DataFrame:
+    """``file`` and ``length`` of everything landed for a kind, listed without reading it."""
+    try:
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(kind_folder(raw_root, kind))
+    except AnalysisException as error:
+        if not is_missing_folder(error):
+            raise
+        return spark.createDataFrame([], "file string, length long")
+    return found.select(F.col("path").alias("file"), "length")
 
-    One row per file leaves the scan, as many as the driver lists to read them.
-    """
+
+def _searched_headers(spark: SparkSession, files: list[str], names: list[str]) -> dict[str, str]:
+    """Header line of each file: of its lines the one with the most known names; a file without one has none."""
     cells = F.transform(F.split("value", ","), lambda cell: F.btrim(cell, F.lit('"')))
     known = F.size(F.array_intersect(cells, F.array(*[F.lit(n) for n in names])))
-    lines = spark.read.text(folder).select("value", F.col("_metadata.file_path").alias("file"), known.alias("known"))
+    lines = spark.read.text(files).select("value", F.col("_metadata.file_path").alias("file"), known.alias("known"))
     headers = lines.where("known >= 2").groupBy("file").agg(F.max_by("value", "known").alias("header"))
+    return {unquote(row["file"]): row["header"] for row in headers.collect()}
+
+
+def _by_header(spark: SparkSession, files: DataFrame, names: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files under the columns of their header. The driver holds their names, as it must to read them."""
     layouts: dict[str, list[str]] = {}
-    for row in headers.collect():
-        layouts.setdefault(row["header"], []).append(unquote(row["file"]))
-    return layouts
+    in_layout = F.regexp_extract("file", rf"/{LAYOUT}=([0-9a-f]+)/[^/]*$", 1).alias(LAYOUT)
+    for row in files.where("length > 0").select(in_layout, "file").orderBy("file").collect():
+        layouts.setdefault(row[LAYOUT], []).append(row["file"])
+    foreign = layouts.pop("", [])
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for members in layouts.values():
+        by_header.setdefault(tuple(spark.read.options(**CSV_READ).csv(members[0]).columns), []).extend(members)
+    for file, header in (_searched_headers(spark, foreign, names) if foreign else {}).items():
+        by_header.setdefault(tuple(next(csv.reader(io.StringIO(header)))), []).append(file)
+    return by_header
 
 
 def read_raw_csv(
-    spark: SparkSession, raw_root: str, kind: str, spec: tuple[Field, ...], other_headers: dict[str, str] | None = None
+    spark: SparkSession,
+    raw_root: str,
+    kind: str,
+    spec: tuple[Field, ...],
+    other_headers: dict[str, str] | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
-    """Every landed batch of a kind as text under wire names, plus provenance.
+    """Every landed batch of a kind, or those of its ``raw_files`` given, as text under wire names, plus provenance.
 
     Files are aligned by header name, not by position: columns may come in any
     order, missing ones are null and unknown ones are ignored, however many
@@ -88,10 +124,11 @@ def read_raw_csv(
     names = [f.wire for f in spec] + list(PROVENANCE)
     other_headers = other_headers or {}
     batches = []
-    for header, files in sorted(_layouts(spark, kind_folder(raw_root, kind), [*names, *other_headers]).items()):
-        columns = [other_headers.get(c, c) for c in next(csv.reader([header]))]
+    files = raw_files(spark, raw_root, kind) if files is None else files
+    for header, members in sorted(_by_header(spark, files, [*names, *other_headers]).items()):
+        columns = [other_headers.get(c, c) for c in header]
         cells = StructType([StructField(f"_c{i}", StringType()) for i in range(len(columns))])
-        batch = spark.read.schema(cells).options(**CSV_READ, enforceSchema="true").csv(files)
+        batch = spark.read.schema(cells).options(**CSV_READ, enforceSchema="true").csv(members)
         batches.append(batch.select(*[F.col(f"_c{columns.index(n)}").alias(n) for n in names if n in columns]))
     landed = union_batches(spark.createDataFrame([], raw_csv_schema(spec)), *batches)
     return landed.withColumns({"partition": F.col("partition").cast("int"), "offset": F.col("offset").cast("bigint")})

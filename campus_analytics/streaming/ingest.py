@@ -22,23 +22,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-from pyspark.errors import AnalysisException
 
 from campus_analytics.concurrency import run_concurrently
 from campus_analytics.operators.routing import ROUTED, judge_messages, quarantine, routed_fields
 from campus_analytics.schemas import KINDS
-from campus_analytics.sources.raw_zone import is_missing_folder, land_raw_csv, read_raw_csv
+from campus_analytics.sources.raw_zone import land_raw_csv, read_raw_csv
 from campus_analytics.sources.topic import spread, stream_topic
 
-LANDED_SCHEMA = StructType(
-    [
-        StructField("kind", StringType()),
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-    ]
-)
-
 
 class BatchLander:
     """foreachBatch handler that lands one micro-batch of messages; ``landed`` counts the rows per kind.
@@ -144,15 +134,8 @@ def ingest_available(spark: SparkSession, source: str, raw_root: str, quarantine
 
 def read_landed(spark: SparkSession, raw_root: str) -> DataFrame:
     """Everything in the raw zone, read back: one row per landed (kind, partition, offset)."""
-    parts = []
-    for kind, spec in KINDS.items():
-        try:
-            df = read_raw_csv(spark, raw_root, kind, spec)
-        except AnalysisException as error:
-            if is_missing_folder(error):
-                continue
-            raise
-        parts.append(df.select(F.lit(kind).alias("kind"), "partition", "offset"))
-    if not parts:
-        return spark.createDataFrame([], LANDED_SCHEMA)
+    parts = [
+        read_raw_csv(spark, raw_root, kind, spec).select(F.lit(kind).alias("kind"), "partition", "offset")
+        for kind, spec in KINDS.items()
+    ]
     return reduce(DataFrame.unionByName, parts)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from campus_analytics import jobs
 from campus_analytics.plans import curate, lake, publish
-from campus_analytics.schemas import COURSE_LIST_HEADERS, COURSE_SHEET
-from campus_analytics.sources.curated_zone import read_curated, write_curated
+from campus_analytics.schemas import COURSE_LIST_HEADERS, COURSE_SHEET, KINDS
+from campus_analytics.sources import raw_zone
+from campus_analytics.sources.curated_zone import current_folders, read_curated, write_curated
 from campus_analytics.sources.raw_zone import land_raw_csv
 from campus_analytics.sources.tables import read_table
 from campus_analytics.sources.topic import read_topic
@@ -65,3 +66,60 @@ def test_publishing_twice_gives_every_message_its_own_position(spark, small_tabl
         publish.publish_records(rows, "enrolment", topic="registros", file_log=log)
     sent = spark.read.parquet(log)
     assert sent.select("partition", "offset").distinct().count() == sent.count() == 2 * rows.count()
+
+
+def _land_enrolments(spark, raw, batch, rows):
+    names = [*(f.wire for f in KINDS["enrolment"]), "partition", "offset"]
+    texts = [(*(None if v is None else str(v) for v in row), "0", str(i)) for i, row in enumerate(rows)]
+    land_raw_csv(spark.createDataFrame(texts, ", ".join(f"`{n}` string" for n in names)), raw, "enrolment", batch)
+
+
+def _record(student, grade=70, reason=None):
+    return (1, 10, "01/02/2024", student, grade, 80, "Aprovado", reason)
+
+
+def test_refreshes_parse_new_batches_only_and_equal_a_rebuild(spark, tmp_path, monkeypatch):
+    raw, curated_root, kinds = f"{tmp_path}/raw", f"{tmp_path}/curated", {"enrolments": "enrolment"}
+    parsed = []
+    whole = lake.landed_records
+
+    def watched(spark, raw_root, kind, files=None):
+        parsed.append(files.count() if files is not None else None)
+        return whole(spark, raw_root, kind, files)
+
+    monkeypatch.setattr(lake, "landed_records", watched)
+    monkeypatch.setattr(lake, "MOST_FOLDERS", 2)
+
+    def refresh():
+        parsed.clear()
+        lake.refresh_curated(spark, raw, curated_root, kinds)
+        now, rebuilt = read_curated(spark, curated_root, "enrolments"), whole(spark, raw, "enrolment")
+        assert now.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(now).isEmpty()
+        return list(parsed), len(current_folders(spark, curated_root)["enrolments"])
+
+    _land_enrolments(spark, raw, "a", [_record(1), _record(2), _record(None)])
+    assert refresh() == ([None], 1)
+    assert refresh() == ([], 1)
+    # Repeated rows, nulls and numbers in another spelling are already there.
+    _land_enrolments(spark, raw, "b", [_record(2, "70.0"), _record(None), _record(3), _record(3)])
+    (files,), folders = refresh()
+    assert files and folders == 2
+    _land_enrolments(spark, raw, "c", [_record(4, reason="")])
+    (files,), folders = refresh()
+    assert files and folders == 1
+    # A batch that is written again takes its earlier rows with it.
+    _land_enrolments(spark, raw, "b", [_record(5)])
+    assert refresh() == ([None], 1)
+    assert read_curated(spark, curated_root, "enrolments").count() == 5
+
+
+def test_headers_are_not_searched_in_landed_batches(spark, tmp_path, monkeypatch):
+    searched = []
+    monkeypatch.setattr(raw_zone, "_searched_headers", lambda _, files, names: searched.extend(files) or {})
+    _land_enrolments(spark, str(tmp_path), "a", [_record(1)])
+    _land_enrolments(spark, str(tmp_path), "b", [_record(2)])
+    read = raw_zone.read_raw_csv(spark, str(tmp_path), "enrolment", KINDS["enrolment"])
+    assert read.count() == 2 and not searched
+    spark.range(3).write.csv(f"{tmp_path}/enrolment/elsewhere")
+    assert raw_zone.read_raw_csv(spark, str(tmp_path), "enrolment", KINDS["enrolment"]).count() == 2
+    assert searched and all("/elsewhere/" in file for file in searched)

@@ -285,7 +285,7 @@ def unique_subject_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cap_activity_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windows.cap_activity_points(curated(spark, tables_dir, "activities"))
+    return windows.cap_activity_points(read_table(spark, tables_dir, "activities"))
 
 
 def assign_activity_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campus_analytics.sources.tables import distinct_records
 from campus_analytics.workspace import saved
 
 # Total order of activity records, after the subject.
@@ -27,6 +28,9 @@ ACTIVITY_ORDER = (
     "Valor_Atividade",
 )
 
+# Into how many ranges an order is cut to see where budgets end.
+RANGES = 1000
+
 
 def _asc_nulls_first(cols) -> list[Column]:
     return [F.asc_nulls_first(c) for c in cols]
@@ -95,6 +99,31 @@ def running_total_below(
     return kept.drop("_bucket", "_offset", "_pos", "_stop")
 
 
+def _within_reach(df: DataFrame, group: str, first: str, measure: str, budget: float) -> DataFrame:
+    """``df`` without rows that come too late in the order of ``first`` to stay within the budget of their group.
+
+    The order is cut into ranges. As long as nothing is negative, the largest value of each range
+    is a lower bound of what the range adds, however often its rows are repeated. Only these
+    bounds are shuffled, so neither repeats nor late rows ever are. Groups with negative values stay whole.
+    """
+    low, high = df.agg(F.min(first).cast("double"), F.max(first).cast("double")).first()
+    if low is None or low == high:
+        return df
+    # Nulls come first.
+    at = F.coalesce(F.width_bucket(F.col(first).cast("double"), F.lit(low), F.lit(high), F.lit(RANGES)), F.lit(0))
+    ranges = df.groupBy(group, at.alias("_range")).agg(
+        F.max(F.col(measure).cast("double")).alias("_least"), F.min(measure).alias("_lowest")
+    )
+    so_far = Window.partitionBy(group).orderBy("_range")
+    # Sums in another order may differ in their last digits.
+    spent = F.sum("_least").over(so_far) >= budget * (1 + 1e-9)
+    ends = ranges.withColumn("_spent", spent).groupBy(F.col(group).alias("_group")).agg(
+        F.min(F.when(F.col("_spent"), F.col("_range"))).alias("_end"), F.min("_lowest").alias("_lowest")
+    ).where("_end is not null and _lowest >= 0").drop("_lowest")
+    reach = df.withColumn("_range", at).join(ends, F.col(group).eqNullSafe(F.col("_group")), "left")
+    return reach.where("_end is null or _range <= _end").drop("_range", "_group", "_end")
+
+
 def sequential_ids(
     df: DataFrame,
     order_by: list[str],
@@ -121,8 +150,12 @@ def sequential_ids(
 
 def cap_activity_points(activities: DataFrame, budget: float = 100.0, buckets: int | None = None) -> DataFrame:
     """Per subject, keep activities while the running points total stays below the budget,
-    taking activities in id order (then the other columns) across all students."""
+    taking activities in id order (then the other columns) across all students.
+
+    Records delivered several times count once.
+    """
     rows = activities.where(F.col("Valor_Atividade").isNotNull())
+    rows = distinct_records(_within_reach(rows, "Codigo_Disciplina", ACTIVITY_ORDER[0], "Valor_Atividade", budget))
     kept = running_total_below(
         rows, ["Codigo_Disciplina"], list(ACTIVITY_ORDER), "Valor_Atividade", budget,
         buckets=buckets,

@@ -1,6 +1,7 @@
 """Boundary cases of the academic rules, casts and order-dependent operators."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -217,3 +218,29 @@ def test_unique_students_by_key(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "Matricula bigint, Nome string")
     assert reports.unique_student_count(df).first()[0] == 3
     assert reports.unique_student_count(df, by_key=True).first()[0] == 2
+
+
+def test_points_budget_with_repeats_negative_points_and_missing_ids(spark):
+    draw = random.Random(4)
+    rows = []
+    for subject in (1, 2, 3, None):
+        values = [20.0, 30.0, 50.0, 0.5] + ([-40.0, -5.0] if subject == 2 else [])
+        for i in range(400):
+            row = (subject, draw.choice([None, *range(i, 5000, 700)]), i, draw.choice(values))
+            rows += [row] * draw.choice([1, 1, 3])
+    columns = "Codigo_Disciplina long, Codigo_Atividade long, Matricula_Aluno long, Valor_Atividade float"
+    table = spark.createDataFrame(rows, columns).selectExpr(
+        "*", "current_date() Periodo", "1 Curso", "'x' Nome_Atividade", "1f Nota_Obtida", "current_timestamp() landed_at"
+    )
+    kept = windows.cap_activity_points(table).drop("Acumulado").collect()
+    expected = []
+    for subject in (1, 2, 3, None):
+        total = 0.0
+        for row in sorted({r for r in rows if r[0] == subject}, key=lambda r: (r[1] is not None, r[1] or 0, r[2])):
+            total += row[3]
+            if total >= 100:
+                break
+            expected.append(row)
+    assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
+    narrowed = windows._within_reach(table, "Codigo_Disciplina", "Codigo_Atividade", "Valor_Atividade", 100.0)
+    assert narrowed.where("Codigo_Disciplina = 1").count() < 400 < narrowed.where("Codigo_Disciplina = 2").count()

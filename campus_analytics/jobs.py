@@ -334,26 +334,26 @@ def ingest_topic_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_landed(spark, _land_topic(spark, tables_dir, new_run_dir(spark, "ingest")))
 
 
-def _live(spark: SparkSession, tables_dir: str, build) -> DataFrame:
+def _live(spark: SparkSession, tables_dir: str, build, *keys: str) -> DataFrame:
     run = new_run_dir(spark, "live")
     stream = stream_topic(spark, _topic_log(tables_dir))
-    return live.run_until_drained(spark, build(stream), f"{run}/snapshot", f"{run}/checkpoint")
+    return live.run_until_drained(spark, build(stream), list(keys), f"{run}/live", f"{run}/checkpoint")
 
 
 def live_pass_rate_by_course(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _live(spark, tables_dir, live.live_pass_rate_by_course)
+    return _live(spark, tables_dir, live.live_pass_rate_by_course, "Curso")
 
 
 def live_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _live(spark, tables_dir, live.live_failure_reasons)
+    return _live(spark, tables_dir, live.live_failure_reasons, "Motivo_Reprovacao")
 
 
 def live_grade_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _live(spark, tables_dir, live.live_grade_averages)
+    return _live(spark, tables_dir, live.live_grade_averages, "Nivel", "Codigo")
 
 
 def live_message_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _live(spark, tables_dir, live.live_message_kind_counts)
+    return _live(spark, tables_dir, live.live_message_kind_counts, "category")
 
 
 def _curation_sources(spark: SparkSession, tables_dir: str, topic_records: dict[str, DataFrame]) -> dict[str, list[DataFrame]]:

@@ -10,6 +10,8 @@ from campus_analytics.plans import curate, publish
 from campus_analytics.schemas import ENROLMENT, KINDS, TOPIC_SCHEMA
 from campus_analytics.sources.raw_zone import land_raw_csv, read_raw_csv
 from campus_analytics.sources.tables import curated
+from campus_analytics.sources.topic import read_topic, stream_topic
+from campus_analytics.streaming import live
 from campus_analytics.workspace import new_run_dir
 
 
@@ -134,16 +136,13 @@ def test_normalising_through_the_raw_zone_equals_direct_routing(spark, data_root
 
 
 def test_live_aggregates_do_not_depend_on_batch_boundaries(spark, small_tables):
-    from campus_analytics.sources.topic import read_topic, stream_topic
-    from campus_analytics.streaming import live
-
     run = new_run_dir(spark, "live-batches")
     topic = read_topic(spark, f"{small_tables}/topic_log.parquet")
     # Six files, one per micro-batch, so re-deliveries fall into different batches.
     topic.repartition(6, "offset").write.parquet(f"{run}/topic")
     stream = stream_topic(spark, f"{run}/topic", max_files_per_trigger=1)
     got = live.run_until_drained(
-        spark, live.live_pass_rate_by_course(stream), f"{run}/snapshot", f"{run}/checkpoint"
+        spark, live.live_pass_rate_by_course(stream), ["Curso"], f"{run}/live", f"{run}/checkpoint"
     )
     expected = reports.pass_rate_by_course(normalize.normalize_kind(routing.route(topic, "enrolment"), "enrolment"))
     assert sorted(got.collect()) == sorted(expected.collect())
@@ -202,3 +201,23 @@ def test_exports_keep_report_order(spark, small_tables):
     ):
         back = spark.read.schema(report.schema).option("header", "true").csv(f"{run}/reports/{name}")
         assert back.collect() == report.collect()
+
+
+def test_readers_of_live_results_always_find_a_whole_state(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "MOST_FOLDERS", 2)
+    read_topic(spark, f"{small_tables}/topic_log.parquet").repartition(5).write.parquet(f"{tmp_path}/source")
+    counts = live.live_message_kind_counts(stream_topic(spark, f"{tmp_path}/source", max_files_per_trigger=1))
+    query = live.keep_current(counts, ["category"], f"{tmp_path}/live", f"{tmp_path}/checkpoint")
+    seen = []
+    while query.isActive:
+        try:
+            rows = live.read_current(spark, ["category"], f"{tmp_path}/live").collect()
+        except LookupError:
+            # Nothing is there before the first batch ends.
+            assert not seen
+            continue
+        assert len({r.category for r in rows}) == len(rows)
+        seen.append(sum(r.messages for r in rows))
+    final = live.read_current(spark, ["category"], f"{tmp_path}/live")
+    assert seen == sorted(seen) and query.exception() is None
+    assert sorted(final.collect()) == sorted(jobs.live_message_kind_counts(spark, small_tables).collect())

@@ -21,12 +21,8 @@ from pyspark.sql import functions as F
 
 from campus_analytics.llm.words import measured
 
-# Words, numbers and punctuation with at most one leading space, contractions, and white space. The ASCII letters
-# are named as well because that is quicker than looking up their class.
-SPLIT_PATTERN = (
-    r" ?[A-Za-z\p{L}]++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
+# How the vocabularies cut a text: contractions, words, numbers and punctuation with at most one leading space, white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WIDTHS = (4, 8, 16, 32, 64, 128)
 REMEMBERED_PIECES = 150_000
 SLICE_BYTES = 1 << 20  # a text cut into pieces takes many times its size

@@ -121,16 +121,20 @@ def find_benchmark_passages(
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").toLocalIterator()
-    column = None
-    while (part := list(islice(items, ITEMS_PER_PASS))) or column is None:
+    passes = []
+    while (part := list(islice(items, ITEMS_PER_PASS))) or not passes:
         phrases = spark.sparkContext.broadcast(_Phrases(part, phrase_words))
+        name = f"_pass_{len(passes)}"
         found = measured(F.col(text_column), lambda texts, p=phrases: _measure(p.value, texts), _FOUND)
-        column = found if column is None else F.struct(
-            found["n_words"].alias("n_words"),
-            F.concat(column["spans"], found["spans"]).alias("spans"),
-            F.array_union(column["items"], found["items"]).alias("items"),
-        )
-    return docs.withColumn(found_column, column)
+        docs, passes = docs.withColumn(name, found), [*passes, name]
+    if len(passes) == 1:
+        return docs.withColumnRenamed(passes[0], found_column)
+    merged = F.struct(
+        F.col(f"{passes[0]}.n_words").alias("n_words"),
+        F.concat(*[f"{name}.spans" for name in passes]).alias("spans"),
+        F.array_distinct(F.concat(*[f"{name}.items" for name in passes])).alias("items"),
+    )
+    return docs.withColumn(found_column, merged).drop(*passes)
 
 
 def n_hit_words(found: str = "found"):

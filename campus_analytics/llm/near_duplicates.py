@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campus_analytics.llm.components import connected_components, saved
@@ -164,10 +164,15 @@ def near_duplicate_classes(
     Rows without an id are left out; repeated rows count as copies; other columns
     are not read.
     """
-    bands = bands_for(similarity, recall, ROWS_PER_BAND)
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")
     )
+    return _classes(texts, similarity, ngram_words, recall)
+
+
+def _classes(texts: DataFrame, similarity: float = SIMILARITY, ngram_words: int = NGRAM_WORDS, recall: float = RECALL) -> DataFrame:
+    """The classes of ``texts``, whose ``doc_id`` may be of any type that has an order."""
+    bands = bands_for(similarity, recall, ROWS_PER_BAND)
 
     def signatures(column: pa.Array) -> pa.Array:
         return _signatures(column, ngram_words, bands, ROWS_PER_BAND)
@@ -224,11 +229,20 @@ def near_duplicate_classes(
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """``docs`` (with ``doc_id`` and ``text``) without all but the first document of each class of near duplicates.
 
-    Of rows equal in id and text one stays. Rows without an id are otherwise kept.
+    Every row stands for itself, also without an id or under one that others have: a class keeps
+    its row with the smallest id, null last. Of rows equal in id and text one stays.
     """
-    classes = near_duplicate_classes(docs)
-    later = classes.where("class_id != doc_id").select("doc_id").distinct()
-    kept = docs.join(later, "doc_id", "left_anti")
-    repeats = "_same_row"
-    rows = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
-    return kept.withColumn(repeats, F.row_number().over(rows)).where(F.col(repeats) == 1).drop(repeats)
+    key = "_row_key"
+    missing = F.col("doc_id").isNull()
+    keyed = docs.withColumn(key, F.struct(
+        missing.alias("missing"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text")
+    ))
+    classes = saved(_classes(keyed.select(F.col(key).alias("doc_id"), "text")))
+    later = classes.where("class_id != doc_id").select(F.col("doc_id").alias(key)).distinct()
+    kept = keyed.join(later, key, "left_anti")
+    repeated = classes.groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias("n")).where("n > 1").select(key)
+    if not repeated.isEmpty():
+        # Only rows that are there several times are moved to find their copies.
+        once = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+        kept = kept.join(repeated, key, "left_anti").union(once)
+    return kept.drop(key)

@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# Telephone numbers have at most 15 digits. Country codes are those of one and two digits, then all others.
+PHONE_DIGITS = 15
+COUNTRY_CODE = "1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|81|82|84|86|9[0-58]|[0-9]{3}"
 _FIRST_DAY = "1900-01-01"
 _DAYS = (184, 397)  # factors of 73,048, the days up to 2099-12-30
 
@@ -102,9 +105,13 @@ def _card(match: Column, key: str) -> Column:
     return _with_digits(match, checked)
 
 
+def _is_phone(match: Column) -> Column:
+    return F.length(_digits(match)) <= PHONE_DIGITS
+
+
 def _phone(match: Column, key: str) -> Column:
-    """The country code stays."""
-    code = F.regexp_extract(match, r"^(?:\+[0-9]{1,3}|1)", 0)
+    """The country code stays, so a number has one pseudonym with and without spaces."""
+    code = F.regexp_extract(match, f"^(?:\\+(?:{COUNTRY_CODE})|1)", 0)
     rest = F.substring(match, F.length(code) + 1, F.length(match))
     return F.concat(code, _with_digits(rest, permuted_digits(_digits(rest), key)))
 
@@ -196,7 +203,7 @@ KINDS = (
          + _ASSIGNED + r"[A-Za-z0-9_./+-]{8,128}+", _any, _secret),
     Kind("mail", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _any, _mail),
     Kind("phone", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![0-9])"
-         r"|" + _NOT_IN_NUMBER + _NATIONAL_PHONE + _AFTER_NUMBER, _any, _phone),
+         r"|" + _NOT_IN_NUMBER + _NATIONAL_PHONE + _AFTER_NUMBER, _is_phone, _phone),
     Kind("date", _NOT_IN_NUMBER + r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:(?=[Tt][0-9]{2})|" + _AFTER_NUMBER + ")", _is_date("yyyy-MM-dd"), _date("yyyy-MM-dd")),
     Kind("date", _NOT_IN_NUMBER + r"[0-9]{2}/[0-9]{2}/[0-9]{4}" + _AFTER_NUMBER, _is_date("dd/MM/yyyy"), _date("dd/MM/yyyy")),
     Kind("social security number", _NOT_IN_NUMBER + r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}" + _AFTER_NUMBER,
@@ -241,7 +248,7 @@ def _pseudonym(match: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", count_column: str | None = None) -> DataFrame:
     """``docs`` with personal data and secrets in the texts replaced; all rows and other columns stay.
 
-    Numbers that fail the check of their kind are no personal data and stay.
+    Numbers that fail the check of their kind, or are too long for it, are no personal data and stay.
     Null texts stay null. ``count_column``, if given, gets the number of changed
     values per text, 0 for null; a column of that name is replaced.
     """

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ CRAWL_RULES = [
     url_filter.Rule("allow", "com/fr/"),
     url_filter.Rule("block", "com/de/"),
 ]
-# Keeps pseudonyms alike between runs; set PSEUDONYM_KEY to a secret of your own before sharing any result.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "change-me")
+# Whoever has the key can undo pseudonyms. Set PSEUDONYM_KEY to a secret to get the same ones in every run.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def multilingual_tokenizer(spark: SparkSession) -> bpe.Tokenizer:

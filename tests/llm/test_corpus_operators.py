@@ -175,3 +175,17 @@ def test_merging_runs():
         runs = [sorted(({"order": str(draw.random())} for _ in range(draw.randrange(6))), key=lambda c: c["order"]) for _ in range(n)]
         expected = sorted((c["order"] for run in runs for c in run))
         assert [c["order"] for c in warc.merge_runs(runs)] == expected
+
+
+def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+    draw = random.Random(6)
+    text, other, third = (" ".join(f"w{draw.randrange(9999)}" for _ in range(80)) for _ in range(3))
+    near = f"{text} end"
+    rows = [(0, text), (1, near), (1, other), (1, other), (None, near), (None, third), (None, third), (2, None), (3, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, node string")
+    kept = near_duplicates.keep_one_per_class(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(
+        map(str, [(0, text), (1, other), (None, third), (2, None), (3, "")])
+    )
+    assert near_duplicates.keep_one_per_class(docs.limit(0)).isEmpty()

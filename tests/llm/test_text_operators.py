@@ -236,3 +236,27 @@ def test_quality_on_held_out_documents(spark, data_root):
 def test_quality_without_labels(spark):
     model = quality.train(_frame(spark, TEXTS), spark.createDataFrame([], "doc_id long, quality int"))
     assert model.score(quality.text_features(pa.array(["a b"]))).tolist() == [0.5]
+
+
+def test_phone_numbers_of_any_length_and_spelling(spark):
+    # Made-up numbers.
+    long_ones = ["+123 (4567) 8901 2345 6789 0123", "+1234 5678 9012 3456", "+" + "1" * 30]
+    alike = ["+16325554827", "+1 632 555 4827", "+1 (632) 555-4827"]
+    texts = [*long_ones, *alike, "+551198765432", "+55 11 9876 5432"]
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymize(_frame(spark, texts), "key", count_column="n").collect()}
+    assert [rows[i].text for i in range(3)] == long_ones
+    new = [re.sub("[^0-9]", "", rows[i].text) for i in range(3, 8)]
+    assert new[0] == new[1] == new[2] != "16325554827" and new[0][0] == "1" and new[3] == new[4] and new[3][:2] == "55"
+    for size in range(8, 31):
+        number = "+" + "123456789" * 4
+        text = _frame(spark, [number[:size + 1]])
+        assert len(pseudonyms.pseudonymize(text, "key").first().text) == size + 1
+
+
+def test_many_passes_over_a_benchmark(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 1)
+    items = spark.createDataFrame([(i, f"item number w{i}") for i in range(30)], "item_id long, text string")
+    docs = _frame(spark, ["an item number w7, then item number w29", "item number", None])
+    rows = {r.doc_id: r for r in decontamination.find_benchmark_passages(docs, items).collect()}
+    assert [sorted(rows[i].found["items"]) for i in range(3)] == [[7, 29], [], []]
+    assert "_pass_0" not in decontamination.find_benchmark_passages(docs, items).columns

@@ -82,26 +82,40 @@ _STRING_MARK, _NUMBER_MARK = "s", "n"
 _MARKED = rf'"{_NUMBER_MARK}([^"]*+)"|("){_STRING_MARK}((?:[^"\\]++|\\.)*+")'
 
 
+def _with_marks(text: Column) -> Column:
+    strings = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', f'"{_STRING_MARK}$1')
+    return F.regexp_replace(strings, _BARE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _without_marks(value: Column) -> Column:
+    return (
+        F.when(value.rlike(r"^[\[{]"), F.regexp_replace(value, _MARKED, "$1$2$3"))
+        .when(value.rlike(f"^[{_STRING_MARK}{_NUMBER_MARK}]"), F.substring(value, 2, 2**31 - 1))
+        .otherwise(value)
+    )
+
+
 def json_fields(text: Column, names: list[str]) -> Column:
     """Struct of the named members of a valid JSON object, each as text.
 
     A string gives its decoded content, any other value its JSON text, in which numbers keep
     their spelling at any depth: the parser, which would rewrite them, is given strings.
     """
-    strings = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', f'"{_STRING_MARK}$1')
-    marked = F.regexp_replace(strings, _BARE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     schema = StructType([StructField(_STRING_MARK + name, StringType()) for name in names])
-    return F.from_json(marked, schema)
+    return F.from_json(_with_marks(text), schema)
 
 
 def field_text(fields: Column, name: str) -> Column:
     """Text of one member of ``json_fields``."""
-    value = fields.getField(_STRING_MARK + name)
-    return (
-        F.when(value.rlike(r"^[\[{]"), F.regexp_replace(value, _MARKED, "$1$2$3"))
-        .when(value.rlike(f"^[{_STRING_MARK}{_NUMBER_MARK}]"), F.substring(value, 2, 2**31 - 1))
-        .otherwise(value)
-    )
+    return _without_marks(fields.getField(_STRING_MARK + name))
+
+
+def json_members(text: Column) -> Column:
+    """Every member of a valid JSON object as ``key`` and ``value``, the latter as text like in ``json_fields``."""
+    members = F.map_entries(F.from_json(_with_marks(text), "map<string,string>"))
+    return F.transform(members, lambda m: F.struct(
+        F.substring(m["key"], 2, 2**31 - 1).alias("key"), _without_marks(m["value"]).alias("value")
+    ))
 
 
 def kind_flags(text: Column, valid: Column) -> dict[str, Column]:

@@ -19,16 +19,18 @@ from campus_analytics.operators import (
     audits,
     joins,
     normalize,
+    planning,
     prediction,
     reports,
     routing,
     rules,
     sketches,
     students,
+    subjects,
     summaries,
     windows,
 )
-from campus_analytics.plans import curate, lake, publish
+from campus_analytics.plans import curate, lake, publish, recovery
 from campus_analytics.schemas import KINDS, TABLE_OF_KIND
 from campus_analytics.sources.curated_zone import read_curated, write_curated
 from campus_analytics.sources.tables import curated, distinct_records, read_table, table_path
@@ -246,6 +248,21 @@ def degree_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def plan_next_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.plan_next_term(
+        *(read_table(spark, tables_dir, table) for table in ("students", "subjects", "enrolments")),
+        normalize.normalize_course_sheet(read_table(spark, tables_dir, "course_sheet")),
+    )
+
+
+def subject_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subjects.subject_dependencies(read_table(spark, tables_dir, "enrolments"))
+
+
+def subject_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subjects.subject_difficulty(curated(spark, tables_dir, "enrolments"))
+
+
 def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return students.student_history(read_table(spark, tables_dir, "students"), _topic(spark, tables_dir))
 
@@ -334,6 +351,12 @@ def ingest_topic_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_landed(spark, _land_topic(spark, tables_dir, new_run_dir(spark, "ingest")))
 
 
+def recover_misspelt_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the topic, then land the quarantined records whose keys are misspelt; returns their fields."""
+    run = new_run_dir(spark, "recovery")
+    return recovery.recover_misspelt_messages(spark, _land_topic(spark, tables_dir, run), f"{run}/quarantine")
+
+
 def _live(spark: SparkSession, tables_dir: str, build, *keys: str) -> DataFrame:
     run = new_run_dir(spark, "live")
     stream = stream_topic(spark, _topic_log(tables_dir))

@@ -19,6 +19,7 @@ from collections import Counter
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 from campus_analytics.concurrency import run_concurrently
 from campus_analytics.operators.routing import ROUTED, judge_messages, quarantine, routed_fields
 from campus_analytics.schemas import KINDS
-from campus_analytics.sources.raw_zone import land_raw_csv, read_raw_csv
+from campus_analytics.sources.raw_zone import is_missing_folder, land_raw_csv, read_raw_csv
 from campus_analytics.sources.topic import spread, stream_topic
 
+# Beside the batches of the quarantine: positions of messages that have left it.
+TAKEN_OUT = "taken_out"
+
 
 class BatchLander:
     """foreachBatch handler that lands one micro-batch of messages; ``landed`` counts the rows per kind.
@@ -132,6 +136,29 @@ def ingest_available(spark: SparkSession, source: str, raw_root: str, quarantine
         raise query.exception()
 
 
+def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
+    """The quarantined messages, raw bytes unchanged, without those taken out since."""
+    schema = "partition int, offset long, timestamp timestamp, value binary, reason string"
+    try:
+        rejected = spark.read.schema(schema).parquet(f"{quarantine_root.rstrip('/')}/batch=*")
+    except AnalysisException as error:
+        if not is_missing_folder(error):
+            raise
+        return spark.createDataFrame([], schema)
+    try:
+        gone = spark.read.schema("partition int, offset long").parquet(f"{quarantine_root.rstrip('/')}/{TAKEN_OUT}")
+    except AnalysisException as error:
+        if not is_missing_folder(error):
+            raise
+        return rejected
+    return rejected.join(gone, ["partition", "offset"], "left_anti").select(*rejected.columns)
+
+
+def take_out_of_quarantine(positions: DataFrame, quarantine_root: str) -> None:
+    """Mark the messages at these positions as gone from the quarantine; its files stay as they are."""
+    positions.select("partition", "offset").write.mode("append").parquet(f"{quarantine_root.rstrip('/')}/{TAKEN_OUT}")
+
+
 def read_landed(spark: SparkSession, raw_root: str) -> DataFrame:
     """Everything in the raw zone, read back: one row per landed (kind, partition, offset)."""
     parts = [

@@ -30,7 +30,7 @@ from campus_analytics.operators import (
     summaries,
     windows,
 )
-from campus_analytics.plans import curate, lake, publish, recovery
+from campus_analytics.plans import curate, erasure, lake, publish, recovery
 from campus_analytics.schemas import KINDS, TABLE_OF_KIND
 from campus_analytics.sources.curated_zone import read_curated, write_curated
 from campus_analytics.sources.tables import curated, distinct_records, read_table, table_path
@@ -357,6 +357,17 @@ def recover_misspelt_messages(spark: SparkSession, tables_dir: str) -> DataFrame
     return recovery.recover_misspelt_messages(spark, _land_topic(spark, tables_dir, run), f"{run}/quarantine")
 
 
+def erase_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill a lake, then erase every student with a cancelled enrolment from all its zones."""
+    run = new_run_dir(spark, "erasure")
+    raw = _land_topic(spark, tables_dir, run)
+    tables = {table: kind for kind, table in TABLE_OF_KIND.items() if kind != "subject"}
+    loaded = {table: [read_table(spark, tables_dir, table), lake.landed_records(spark, raw, kind)] for table, kind in tables.items()}
+    curate.refresh_curated_tables(spark, loaded, f"{run}/curated")
+    requests = read_table(spark, tables_dir, "students").where(F.col("Status_Matricula") == "Cancelado")
+    return erasure.erase_students(spark, requests, raw, f"{run}/quarantine", f"{run}/curated", f"{run}/erased")
+
+
 def _live(spark: SparkSession, tables_dir: str, build, *keys: str) -> DataFrame:
     run = new_run_dir(spark, "live")
     stream = stream_topic(spark, _topic_log(tables_dir))

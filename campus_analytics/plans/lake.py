@@ -1,8 +1,8 @@
 """The scheduled cycle on one lasting data lake: ingest, curated refresh, reports.
 
 A lake is a folder with ``raw`` batches, ``quarantine``, the ``checkpoint`` that
-holds the read position, ``curated`` snapshots and one folder of ``reports`` per
-cycle. Every cycle lands only what arrived since the last one and adds it to the curated
+holds the read position, ``curated`` snapshots, the list of ``erased`` students and one
+folder of ``reports`` per cycle. Every cycle lands only what arrived since the last one and adds it to the curated
 tables, which always equal what everything ever landed gives. Beside each table the
 zone keeps the list of raw files it was made from, so a cycle that dies is simply run again.
 """
@@ -101,7 +101,7 @@ def run_cycle(
     """
     lake = lake.rstrip("/")
     raw, curated_root = f"{lake}/raw", f"{lake}/curated"
-    lander = BatchLander(raw, f"{lake}/quarantine", f"{lake}/checkpoint")
+    lander = BatchLander(raw, f"{lake}/quarantine", f"{lake}/checkpoint", erased_root=f"{lake}/erased")
     n_courses = land_course_list(course_list, raw) if course_list is not None else 0
     ingest_available(
         spark, source, raw, lander.quarantine_root, lander.checkpoint, lander=lander, **ingest_options

@@ -46,6 +46,7 @@ CSV_READ = {
 }
 
 LAYOUT = "layout"
+REPLACED = "replaced"
 
 
 def kind_folder(raw_root: str, kind: str) -> str:
@@ -71,14 +72,34 @@ def land_raw_csv(rows: DataFrame, raw_root: str, kind: str, batch_tag: str, chec
 
 
 def raw_files(spark: SparkSession, raw_root: str, kind: str) -> DataFrame:
-    """``file`` and ``length`` of everything landed for a kind, listed without reading it."""
+    """``file`` and ``length`` of everything landed for a kind and not replaced since, listed without reading it."""
+    schema = "file string, length long"
     try:
-        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(kind_folder(raw_root, kind))
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(kind_folder(raw_root, kind))
     except AnalysisException as error:
         if not is_missing_folder(error):
             raise
-        return spark.createDataFrame([], "file string, length long")
-    return found.select(F.col("path").alias("file"), "length")
+        return spark.createDataFrame([], schema)
+    files = listed.select(F.col("path").alias("file"), "length")
+    try:
+        replaced = spark.read.schema("file string").parquet(f"{raw_root.rstrip('/')}/{REPLACED}")
+    except AnalysisException as error:
+        if not is_missing_folder(error):
+            raise
+        return files
+    return files.join(replaced, "file", "left_anti")
+
+
+def replace_files(files: DataFrame, rows: DataFrame, raw_root: str, kind: str) -> None:
+    """Let ``rows`` stand for what some landed ``files`` of a kind hold.
+
+    The files stay where they are, but no reader takes them up any more; ``replaced`` in the raw
+    zone names them for whoever clears the store. Running this again after a stop changes nothing.
+    """
+    # The same files give the same batch, which an interrupted attempt may have written.
+    name = files.agg(F.hex(F.sum(F.xxhash64("file").bitwiseAND(2**32 - 1)))).first()[0]
+    land_raw_csv(rows, raw_root, kind, f"{REPLACED}-{name}")
+    files.select("file").write.mode("append").parquet(f"{raw_root.rstrip('/')}/{REPLACED}")
 
 
 def _searched_headers(spark: SparkSession, files: list[str], names: list[str]) -> dict[str, str]:
@@ -112,6 +133,7 @@ def read_raw_csv(
     spec: tuple[Field, ...],
     other_headers: dict[str, str] | None = None,
     files: DataFrame | None = None,
+    file_column: str | None = None,
 ) -> DataFrame:
     """Every landed batch of a kind, or those of its ``raw_files`` given, as text under wire names, plus provenance.
 
@@ -119,7 +141,8 @@ def read_raw_csv(
     order, missing ones are null and unknown ones are ignored, however many
     there are. Files with the same header are scanned together, so no row is
     shuffled. A file without a header of known names holds no records.
-    ``other_headers`` maps further headers to the wire names they stand for.
+    ``other_headers`` maps further headers to the wire names they stand for, and
+    ``file_column`` gets the file of each row.
     """
     names = [f.wire for f in spec] + list(PROVENANCE)
     other_headers = other_headers or {}
@@ -129,8 +152,12 @@ def read_raw_csv(
         columns = [other_headers.get(c, c) for c in header]
         cells = StructType([StructField(f"_c{i}", StringType()) for i in range(len(columns))])
         batch = spark.read.schema(cells).options(**CSV_READ, enforceSchema="true").csv(members)
-        batches.append(batch.select(*[F.col(f"_c{columns.index(n)}").alias(n) for n in names if n in columns]))
-    landed = union_batches(spark.createDataFrame([], raw_csv_schema(spec)), *batches)
+        named = [F.col(f"_c{columns.index(n)}").alias(n) for n in names if n in columns]
+        # Escaped in the metadata, plain in the list of files.
+        file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        batches.append(batch.select(*named, *([file.alias(file_column)] if file_column else [])))
+    schema = raw_csv_schema(spec)
+    landed = union_batches(spark.createDataFrame([], schema.add(file_column, "string") if file_column else schema), *batches)
     return landed.withColumns({"partition": F.col("partition").cast("int"), "offset": F.col("offset").cast("bigint")})
 
 

@@ -29,6 +29,7 @@ from campus_analytics.operators.routing import ROUTED, judge_messages, quarantin
 from campus_analytics.schemas import KINDS
 from campus_analytics.sources.raw_zone import is_missing_folder, land_raw_csv, read_raw_csv
 from campus_analytics.sources.topic import spread, stream_topic
+from campus_analytics.streaming.erased import STUDENT_ID, erased_students, mentions, raw_digest
 
 # Beside the batches of the quarantine: positions of messages that have left it.
 TAKEN_OUT = "taken_out"
@@ -39,13 +40,18 @@ class BatchLander:
 
     ``kinds`` restricts what is landed. Records of other kinds are passed over for
     good, as the read position moves on, so a lasting lake must land all kinds.
+    Nothing is landed of the students listed under ``erased_root``.
     """
 
-    def __init__(self, raw_root: str, quarantine_root: str, checkpoint: str, kinds: Iterable[str] = tuple(KINDS)):
+    def __init__(
+        self, raw_root: str, quarantine_root: str, checkpoint: str, kinds: Iterable[str] = tuple(KINDS),
+        erased_root: str | None = None,
+    ):
         self.raw_root = raw_root.rstrip("/")
         self.quarantine_root = quarantine_root.rstrip("/")
         self.checkpoint = checkpoint.rstrip("/")
         self.kinds = tuple(kinds)
+        self.erased_root = erased_root
         self.landed: Counter[str] = Counter()
         self._query_id: str | None = None
 
@@ -59,15 +65,24 @@ class BatchLander:
     def batch_tag(self, spark: SparkSession, batch_id: int) -> str:
         return f"{self.query_id(spark)}_{batch_id}"
 
-    def land_kind(self, judged: DataFrame, kind: str, tag: str, known_nonempty: bool = False) -> bool:
-        spec = KINDS[kind]
+    def _erased(self, batch: DataFrame) -> DataFrame | None:
+        """The students to pass over, or None if there are none."""
+        erased = erased_students(batch.sparkSession, self.erased_root) if self.erased_root else None
+        return None if erased is None or erased.isEmpty() else erased
+
+    def _records(self, judged: DataFrame, kind: str, erased: DataFrame | None) -> DataFrame:
         rows = routed_fields(judged, kind, names="wire").select(
-            *[F.col(f"`{f.wire}`") for f in spec], "partition", "offset"
+            *[F.col(f"`{f.wire}`") for f in KINDS[kind]], "partition", "offset"
         )
-        return land_raw_csv(rows, self.raw_root, kind, tag, check_empty=not known_nonempty)
+        return rows if erased is None or kind not in STUDENT_ID else rows.join(erased, raw_digest(kind) == F.col("digest"), "left_anti")
+
+    def land_kind(self, judged: DataFrame, kind: str, tag: str, known_nonempty: bool = False, erased: DataFrame | None = None) -> bool:
+        return land_raw_csv(self._records(judged, kind, erased), self.raw_root, kind, tag, check_empty=not known_nonempty)
 
-    def land_quarantine(self, judged: DataFrame, tag: str, known_nonempty: bool = False) -> bool:
+    def land_quarantine(self, judged: DataFrame, tag: str, known_nonempty: bool = False, erased: DataFrame | None = None) -> bool:
         rejected = quarantine(judged)
+        if erased is not None:
+            rejected = rejected.join(mentions(rejected, erased), ["partition", "offset"], "left_anti").select(*rejected.columns)
         if not known_nonempty and rejected.isEmpty():
             return False
         rejected.write.mode("overwrite").parquet(f"{self.quarantine_root}/batch={tag}")
@@ -82,14 +97,17 @@ class BatchLander:
             counts = judged.agg(
                 *[F.count_if(F.col(f"is_{kind}")).alias(kind) for kind in self.kinds],
                 F.count_if(F.col("verdict") != ROUTED).alias("_rejected"),
-            ).first()
+            ).first().asDict()
+            erased = self._erased(batch)
+            if erased is not None:
+                counts |= {kind: self._records(judged, kind, erased).count() for kind in self.kinds if counts[kind]}
             writes = [
-                (lambda kind=kind: self.land_kind(judged, kind, tag, known_nonempty=True))
+                (lambda kind=kind: self.land_kind(judged, kind, tag, known_nonempty=True, erased=erased))
                 for kind in self.kinds
                 if counts[kind] > 0
             ]
             if counts["_rejected"] > 0:
-                writes.append(lambda: self.land_quarantine(judged, tag, known_nonempty=True))
+                writes.append(lambda: self.land_quarantine(judged, tag, known_nonempty=erased is None, erased=erased))
             # The writes read the same cached batch and are independent, so they
             # run as concurrent jobs; the batch commits only after all succeed.
             run_concurrently(writes, max_workers=len(self.kinds) + 1)

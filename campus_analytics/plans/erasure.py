@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campus_analytics.concurrency import run_concurrently
 from campus_analytics.schemas import KINDS, PROVENANCE, TABLE_OF_KIND
 from campus_analytics.sources.curated_zone import current_folders, read_curated, write_curated
 from campus_analytics.sources.raw_zone import raw_files, read_raw_csv, replace_files
@@ -71,7 +72,8 @@ def erase_students(
     # First, so that an ingest at the same time lands nothing more of them.
     requested.join(erased_students(spark, erased_root), "digest", "left_anti").write.mode("append").parquet(erased_root)
 
-    counts = [("raw", kind, *_erase_raw(spark, raw_root, kind, requested)) for kind in STUDENT_ID]
+    in_raw = run_concurrently([lambda k=kind: _erase_raw(spark, raw_root, k, requested) for kind in STUDENT_ID])
+    counts = [("raw", kind, *n) for kind, n in zip(STUDENT_ID, in_raw)]
     counts += [("curated", kind, *n) for kind, n in _erase_curated(spark, raw_root, curated_root, requested).items()]
     messages = read_quarantine(spark, quarantine_root)
     positions = saved(mentions(messages, requested))

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campus_analytics.concurrency import run_concurrently
 from campus_analytics.operators import normalize
 from campus_analytics.plans.curate import run_all_reports
 from campus_analytics.schemas import COURSE_LIST_HEADERS, COURSE_SHEET, KINDS, TABLE_OF_KIND
@@ -68,26 +69,29 @@ def refresh_curated(spark: SparkSession, raw_root: str, curated_root: str, kinds
     folders joined into one when there are ``MOST_FOLDERS``.
     """
     current = current_folders(spark, curated_root)
-    written, kept = {}, {}
-    for table, kind in kinds.items():
+
+    def changes(table: str, kind: str) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
+        """What to write for a table, and which of its folders stay."""
         list_table, folders = f"{table}_files", current.get(table, [])
-        files = raw_files(spark, raw_root, kind)
+        files = saved(raw_files(spark, raw_root, kind))
         known = read_curated(spark, curated_root, list_table) if list_table in current else None
         if known is None or not known.join(files, "file", "left_anti").isEmpty():
-            written |= {table: landed_records(spark, raw_root, kind), list_table: files}
-            continue
+            return {table: landed_records(spark, raw_root, kind, files), list_table: files}, {}
         new_files = files.join(known, "file", "left_anti")
         if new_files.isEmpty():
-            continue
+            return {}, {}
         snapshot, records = read_curated(spark, curated_root, table), saved(landed_records(spark, raw_root, kind, new_files))
         # The few rows that are in both are found first, so that the snapshot is not shuffled for a small delivery.
         both = snapshot.join(records, _same_row(snapshot, records), "left_semi")
         added = records.join(both, _same_row(records, both), "left_anti")
         if len(folders) < MOST_FOLDERS:
-            written |= {table: added, list_table: new_files}
-            kept |= {table: folders, list_table: current[list_table]}
-        else:
-            written |= {table: snapshot.union(added), list_table: known.union(new_files)}
+            return {table: added, list_table: new_files}, {table: folders, list_table: current[list_table]}
+        return {table: snapshot.union(added), list_table: known.union(new_files)}, {}
+
+    written, kept = {}, {}
+    for new, old in run_concurrently([lambda t=table, k=kind: changes(t, k) for table, kind in kinds.items()]):
+        written |= new
+        kept |= old
     if written:
         write_curated(written, curated_root, kept)
 

@@ -82,7 +82,7 @@ def raw_files(spark: SparkSession, raw_root: str, kind: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     files = listed.select(F.col("path").alias("file"), "length")
     try:
-        replaced = spark.read.schema("file string").parquet(f"{raw_root.rstrip('/')}/{REPLACED}")
+        replaced = spark.read.schema("file string").parquet(f"{raw_root.rstrip('/')}/{REPLACED}/{kind}")
     except AnalysisException as error:
         if not is_missing_folder(error):
             raise
@@ -99,7 +99,7 @@ def replace_files(files: DataFrame, rows: DataFrame, raw_root: str, kind: str) -
     # The same files give the same batch, which an interrupted attempt may have written.
     name = files.agg(F.hex(F.sum(F.xxhash64("file").bitwiseAND(2**32 - 1)))).first()[0]
     land_raw_csv(rows, raw_root, kind, f"{REPLACED}-{name}")
-    files.select("file").write.mode("append").parquet(f"{raw_root.rstrip('/')}/{REPLACED}")
+    files.select("file").write.mode("append").parquet(f"{raw_root.rstrip('/')}/{REPLACED}/{kind}")
 
 
 def _searched_headers(spark: SparkSession, files: list[str], names: list[str]) -> dict[str, str]:

@@ -84,7 +84,7 @@ def test_refreshes_parse_new_batches_only_and_equal_a_rebuild(spark, tmp_path, m
     whole = lake.landed_records
 
     def watched(spark, raw_root, kind, files=None):
-        parsed.append(files.count() if files is not None else None)
+        parsed.append("all" if files.count() == raw_zone.raw_files(spark, raw_root, kind).count() else "new")
         return whole(spark, raw_root, kind, files)
 
     monkeypatch.setattr(lake, "landed_records", watched)
@@ -98,18 +98,16 @@ def test_refreshes_parse_new_batches_only_and_equal_a_rebuild(spark, tmp_path, m
         return list(parsed), len(current_folders(spark, curated_root)["enrolments"])
 
     _land_enrolments(spark, raw, "a", [_record(1), _record(2), _record(None)])
-    assert refresh() == ([None], 1)
+    assert refresh() == (["all"], 1)
     assert refresh() == ([], 1)
     # Repeated rows, nulls and numbers in another spelling are already there.
     _land_enrolments(spark, raw, "b", [_record(2, "70.0"), _record(None), _record(3), _record(3)])
-    (files,), folders = refresh()
-    assert files and folders == 2
+    assert refresh() == (["new"], 2)
     _land_enrolments(spark, raw, "c", [_record(4, reason="")])
-    (files,), folders = refresh()
-    assert files and folders == 1
+    assert refresh() == (["new"], 1)
     # A batch that is written again takes its earlier rows with it.
     _land_enrolments(spark, raw, "b", [_record(5)])
-    assert refresh() == ([None], 1)
+    assert refresh() == (["all"], 1)
     assert read_curated(spark, curated_root, "enrolments").count() == 5
 
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _BYTES = np.arange(256)
@@ -24,6 +24,9 @@ _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).asty
 
 # Measuring a text takes some thirty times its size in arrays, and every core of an executor does so.
 SLICE_BYTES = 2 << 20
+# Rows that Spark hands to Python at once. Its default, 10,000, may be a hundred megabytes of text for every task.
+BATCH_ROWS = 1000
+_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _LANE = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], dtype=np.uint64)
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -140,7 +143,13 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
 def measured(
     column: Column, measure: Callable[[pa.Array], pa.Array], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """The struct that ``measure`` makes of each text, computed batch by batch."""
+    """The struct that ``measure`` makes of each text, computed batch by batch.
+
+    Lowers the session's limit on the rows of a batch to ``BATCH_ROWS`` if it is higher.
+    """
+    settings = SparkSession.active().conf
+    if not 0 < int(settings.get(_ROWS_SETTING)) <= BATCH_ROWS:
+        settings.set(_ROWS_SETTING, BATCH_ROWS)
 
     def run(texts: pa.Array) -> pa.Array:
         out = pa.concat_arrays([measure(part) for part in slices(texts, slice_bytes)])

@@ -13,6 +13,7 @@ import tiktoken
 from campus_analytics.llm import bpe, decontamination, licences, pseudonyms, quality, repetition
 from campus_analytics.llm.additive_model import AdditiveModel
 from campus_analytics.llm.fm_index import FMIndex
+from campus_analytics.llm.licence_texts import FULL_TEXTS, TEMPLATES
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 LETTERS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -73,6 +74,54 @@ def test_licences(spark):
     assert all(0 <= r.score <= 1 for r in rows.values()) and 0 < rows[7].score < 1
 
 
+def test_licences_by_name_version_and_tag(spark):
+    texts = {
+        "Licensed under CC BY 3.0": "CC-BY-3.0", "under CC BY-NC-SA": "CC-BY-NC-SA", "// SPDX-License-Identifier: MIT": "MIT",
+        "see http://creativecommons.org/licenses/by-nd/2.5/": "CC-BY-ND-2.5", "Apache-2.0": "Apache-2.0",
+        "GNU General Public License, version 3.": "GPL-3.0", "Mozilla Public License, v. 2.0": "MPL-2.0",
+        "Lizenz mit Auflagen": "", "the license": "",
+    }
+    texts |= {t.wording: t.name for t in FULL_TEXTS}
+    rows = {r.doc_id: r for r in licences.find_licences(_frame(spark, list(texts))).collect()}
+    assert [rows[i].licences for i in range(len(texts))] == list(texts.values())
+    assert all(rows[i].score == bool(name) for i, name in enumerate(texts.values()))
+
+
+def test_phrases_are_found_wherever_they_stand(spark, monkeypatch):
+    """Made-up texts of fragments of licences, against a search for every phrase at every word."""
+    monkeypatch.setattr(licences, "STRETCH_WORDS", 50)
+    draw = random.Random(8)
+    key_phrases = {t: [LETTERS.findall(_lower(p)) for p in t.key_phrases] for t in TEMPLATES}
+    phrases = [p for own in key_phrases.values() for p in own]
+    texts = [None, "", "license " * 500]
+    for _ in range(300):
+        parts = []
+        for _ in range(draw.randrange(12)):
+            phrase = draw.choice(phrases)
+            parts += draw.choice([phrase, phrase, phrase[:-1], phrase[1:], ["the"], ["été"]])
+        texts.append(" ".join(parts))
+    rows = {r.doc_id: r for r in licences.find_licences(_frame(spark, texts).repartition(3)).collect()}
+    for i, text in enumerate(texts):
+        words = LETTERS.findall(text or "")
+        longest = {tuple(max((p for p in phrases if words[k:k + len(p)] == p), key=len, default=())) for k in range(len(words))}
+        keys = {t: set(map(tuple, own)) for t, own in key_phrases.items() if set(map(tuple, own)) <= longest}
+        found = {t for t, own in keys.items() if not any(own < other for other in keys.values())}
+        assert rows[i].licences == ",".join(sorted({t.name for t in found}))
+        named = [(k, label) for phrase, label in licences.NAMING_PHRASES.items() for k in range(len(words))
+                 if words[k:k + len(phrase.split())] == phrase.split()]
+        assert rows[i].base_labels == ",".join(sorted({label for _, label in named}))
+        assert rows[i].labels == ",".join(sorted({t.label for t in found} | {label for _, label in named}))
+        assert (rows[i].n_words, rows[i].n_base) == (len(words), len(named))
+        places = [k for k, _ in named]
+        assert (rows[i].first_word, rows[i].last_word) == (min(places, default=None), max(places, default=None))
+
+
+def test_licences_of_an_empty_table_and_a_very_long_text(spark):
+    assert licences.find_licences(_frame(spark, TEXTS).limit(0)).isEmpty()
+    row = licences.find_licences(_frame(spark, ["word " * 400_000 + "MIT License"]).limit(1)).first()
+    assert (row.n_words, row.first_word, row.labels) == (400_002, 400_000, "mit")
+
+
 @pytest.fixture(scope="module")
 def rank_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")

@@ -140,6 +140,12 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the rows of a batch to ``BATCH_ROWS`` if it is higher."""
+    if not 0 < int(spark.conf.get(_ROWS_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_ROWS_SETTING, BATCH_ROWS)
+
+
 def measured(
     column: Column, measure: Callable[[pa.Array], pa.Array], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -147,9 +153,7 @@ def measured(
 
     Lowers the session's limit on the rows of a batch to ``BATCH_ROWS`` if it is higher.
     """
-    settings = SparkSession.active().conf
-    if not 0 < int(settings.get(_ROWS_SETTING)) <= BATCH_ROWS:
-        settings.set(_ROWS_SETTING, BATCH_ROWS)
+    use_small_batches(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
         out = pa.concat_arrays([measure(part) for part in slices(texts, slice_bytes)])

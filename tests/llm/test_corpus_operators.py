@@ -1,5 +1,6 @@
 """Operators that compare documents or write files, against plain Python versions of their definitions."""
 
+import gzip
 import hashlib
 import itertools
 import random
@@ -169,6 +170,37 @@ def test_archives_round_trip(spark, tmp_path):
     assert [r.page_id for r in captures if r.url.startswith("http://")] == [7, 2, 9, 5, 4]
 
 
+def test_records_are_read_by_their_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 2000)  # several archives
+    monkeypatch.setattr(warc, "CAPTURES_PER_RANGE", 20)
+    draw = random.Random(9)
+    rows = [(i, f"http://a.org/{i % 7}", draw.randbytes(draw.randrange(400)).hex(), "clash") for i in range(100)]
+    rows += [(i, "http://a.org/", rows[99][2] + "x" * 200, "clash") for i in range(100, 140)] + rows[:5]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, archive string").repartition(3)
+    folder = str(tmp_path / "warc")
+    warc.write_archives(pages, folder, "2026-01-01T00:00:00Z")
+    captures = warc.capture_histories(warc.read_captures(spark, folder))
+    histories = captures.orderBy("range", "place").collect()
+    assert sorted(r.page_id for r in histories) == sorted(r[0] for r in rows)
+    assert len({r.range for r in histories}) > 3 and len({r.archive for r in histories}) > 3
+    urls = [(r.url, r.page_id) for r in histories]
+    assert urls == sorted(urls)
+    for row in histories:
+        with open(row.archive.removeprefix("file:"), "rb") as archive:
+            archive.seek(row.offset)
+            record = gzip.decompress(archive.read(row.length))
+        assert record.startswith(b"WARC/1.1\r\n") and b"\r\n\r\nHTTP/1.1 200 OK\r\n" in record
+    stored = warc.read_payloads(spark, folder, captures.where("record_type = 'response'")).collect()
+    payloads = {(r.page_id, bytes(r.payload).decode()) for r in stored}
+    assert payloads == {r[:3:2] for r in rows if r[0] <= 100}
+
+
+def test_archives_of_an_empty_table(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "warc"), "2026-01-01T00:00:00Z")
+    assert warc.capture_histories(warc.read_captures(spark, str(tmp_path / "warc"))).isEmpty()
+
+
 def test_merging_runs():
     draw = random.Random(6)
     for n in range(8):

@@ -1,7 +1,7 @@
 """Quality rules on repetition and symbols.
 
 A text fails where much of it stands in repeated runs of words or repeated
-lines. Runs of several lengths are compared by rolling hashes, for all texts of
+lines. Runs of several lengths and lines are compared by hashes, for all texts of
 a batch together.
 """
 
@@ -22,22 +22,35 @@ MAX_RUN_SHARE = {5: 0.20, 7: 0.17, 10: 0.14}
 MAX_LINE_SHARE = 0.30
 MAX_SYMBOLS_PER_WORD = 0.40
 
-_SPACES = " \t\n\x0b\x0c\r"
 _CONTINUED = (np.arange(256) & 0xC0) == 0x80
-_SYMBOL = np.isin(np.arange(256), list(b"[#*$%&|<>]"[1:-1]))
+_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, dup_line_chars long, n_repeat_words long, "
     + ", ".join(f"run_chars_{n} long" for n in MAX_RUN_SHARE)
 )
 
 
-def _repeated_lines(text: str | None) -> tuple[int, int]:
-    """Lines with a word that equal an earlier line of the text, and their characters."""
-    lines = [line for line in (text or "").split("\n") if line.strip(_SPACES)]
-    distinct = set(lines)
-    if len(distinct) == len(lines):
-        return 0, 0
-    return len(lines) - len(distinct), sum(map(len, lines)) - sum(map(len, distinct))
+def _repeated_lines(words: Words, chars_before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, its lines with a word that equal an earlier line of it, and the characters of those.
+
+    A line's hash is the sum of one value for each byte and its place in the line.
+    """
+    data = words.data[:words.text_start[-1]]
+    # Every text is followed by a line feed, so each line has one.
+    after = np.flatnonzero(data == 0x0A) + 1
+    start = np.append(0, after)[:-1]
+    place = np.arange(len(data)) - np.repeat(start, after - start)
+    value = np.add.reduceat(mix((place.astype(np.uint64) << np.uint64(8)) + data), start) if len(data) else np.zeros(0, np.uint64)
+    has_word = np.searchsorted(words.start, after) > np.searchsorted(words.start, start)
+    start, after, value = start[has_word], after[has_word], value[has_word]
+    text = np.searchsorted(words.text_start, start, side="right") - 1
+    order = np.lexsort((value, text))
+    again = (text[order][1:] == text[order][:-1]) & (value[order][1:] == value[order][:-1])
+    repeated = order[1:][again]
+    n_lines, n_chars = np.zeros((2, len(words.counts)), np.int64)
+    np.add.at(n_lines, text[repeated], 1)
+    np.add.at(n_chars, text[repeated], chars_before[after[repeated] - 1] - chars_before[start[repeated]])
+    return n_lines, n_chars
 
 
 def _repeats(words: Words, n: int, among: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
@@ -63,10 +76,10 @@ def _measure(texts: pa.Array) -> pa.Array:
     letters = words.is_word & ~_CONTINUED[words.data]
     chars_before = np.concatenate([[0], np.cumsum(letters)])
     chars = chars_before[words.end] - chars_before[words.start]
-    lines = np.array([_repeated_lines(t) for t in texts.to_pylist()], np.int64).reshape(-1, 2)
+    lines, line_chars = _repeated_lines(words, np.concatenate([[0], np.cumsum(~_CONTINUED[words.data])]))
     starts, covered = _repeats(words, BASE_WINDOW, None)
     columns = [
-        words.counts, words.per_text(chars), words.per_text_bytes(_SYMBOL[words.data]), lines[:, 0], lines[:, 1],
+        words.counts, words.per_text(chars), words.per_text_bytes(_SYMBOL[words.data]), lines, line_chars,
         words.per_text(covered),
     ]
     for n in MAX_RUN_SHARE:

@@ -50,6 +50,33 @@ def test_repetition_measures_match_plain_python(spark):
         assert not (row.base_failed and row.kept)
 
 
+def test_verdict_on_repetition_matches_plain_python(spark):
+    """Made-up texts with more or less repeated lines, runs of words and symbols."""
+    draw = random.Random(12)
+    texts = list(TEXTS)
+    for _ in range(400):
+        pool = [" ".join(draw.choices(["a", "é", "日本", "#", "word", *map(str, range(draw.choice([5, 60, 400])))], k=draw.randrange(14)))
+                for _ in range(12)]
+        texts.append(draw.choice(["\n", "\n", " ", "\r\n"]).join(draw.choices(pool, k=draw.randrange(14))))
+    kept = set()
+    for row in repetition.judge_repetition(_frame(spark, texts).coalesce(2)).collect():
+        words, text = SPACED.findall(texts[row.doc_id] or ""), texts[row.doc_id] or ""
+        chars, within = sum(map(len, words)), True
+        for n, share in repetition.MAX_RUN_SHARE.items():
+            times = collections.Counter(tuple(words[i:i + n]) for i in range(len(words) - n + 1))
+            covered = {k for i in range(len(words) - n + 1) if times[tuple(words[i:i + n])] > 1 for k in range(i, i + n)}
+            assert row[f"run_chars_{n}"] == sum(len(words[k]) for k in covered)
+            within &= row[f"run_chars_{n}"] <= share * chars
+        lines = [line for line in text.split("\n") if SPACED.search(line)]
+        assert row.n_dup_lines == len(lines) - len(set(lines))
+        assert row.dup_line_chars == sum(map(len, lines)) - sum(map(len, set(lines)))
+        within &= row.dup_line_chars <= repetition.MAX_LINE_SHARE * (chars + len(words))
+        within &= len(re.findall(r"[#*$%&|<>]", text)) <= repetition.MAX_SYMBOLS_PER_WORD * len(words)
+        assert row.kept == (within and not row.base_failed)
+        kept.add(row.kept)
+    assert kept == {True, False}
+
+
 def test_repetition_after_texts_without_words(spark):
     docs = _frame(spark, [None, "", "a b c d e a b c d e"]).coalesce(1)
     assert {r.doc_id: r.n_repeat_words for r in repetition.judge_repetition(docs).collect()} == {0: 0, 1: 0, 2: 10}

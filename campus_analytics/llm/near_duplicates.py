@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 RECALL = 0.999
 ROWS_PER_BAND = 6
 CHUNK_NODES = 1000
+# 16 MB. From some 30 million texts with candidates on, more and more of the others pass as well.
+FILTER_BITS = 1 << 27
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -151,6 +153,19 @@ def _compare(similarity: float, key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"node": node[linked], "root": root[linked], "links": count[linked]})
 
 
+def _likely_among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose ``node`` is among ``nodes``, and few others, found without a shuffle of ``rows``.
+
+    Each node sets one of ``FILTER_BITS`` bits, so what is broadcast has the same size however many there are.
+    """
+    number = F.pmod("node", F.lit(FILTER_BITS)) + 1
+    part, place = F.bitmap_bucket_number(number), F.bitmap_bit_position(number)
+    parts = nodes.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("_part", part).join(F.broadcast(parts), "_part")
+    return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY,
     ngram_words: int = NGRAM_WORDS, recall: float = RECALL,
@@ -199,8 +214,8 @@ def _classes(texts: DataFrame, similarity: float = SIMILARITY, ngram_words: int
 
     sets = texts.select(measured(F.col("text"), ngrams, "node long, ngrams binary").alias("s")).select("s.*")
     compared = (
-        # Copies go before the shuffle, as far as one task holds them.
-        sets.dropDuplicates(["node"]).join(members, "node")
+        # Texts without candidates go before the shuffle, and copies as far as one task holds them.
+        _likely_among(sets, members).dropDuplicates(["node"]).join(members, "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
         .withColumn("first", F.least("chunk", "other")).withColumn("second", F.greatest("chunk", "other"))
         .groupBy("family", "first", "second")

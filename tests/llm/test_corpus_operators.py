@@ -6,6 +6,8 @@ import itertools
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from campus_analytics.llm import near_duplicates, substrings, url_filter, warc
 from campus_analytics.llm.components import connected_components
 
@@ -96,6 +98,14 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({root for root, _ in _expected_classes(texts)})
 
 
+def test_rows_are_filtered_by_their_node(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("node"), F.col("id").alias("part"))
+    wanted = rows.where("part % 50 = 0")
+    found = near_duplicates._likely_among(rows, wanted.select("node"))
+    assert found.columns == rows.columns and wanted.exceptAll(found).isEmpty() and found.count() < 500
+    assert near_duplicates._likely_among(rows, wanted.limit(0)).isEmpty()
+
+
 def test_near_duplicates_after_a_text_without_words(spark):
     texts = [None, "a b c d e", "A b c d e!"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)

@@ -34,7 +34,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 CRAWL_RULES = [
     url_filter.Rule("allow", "org/"),
     url_filter.Rule("block", "example.org/es/"),
-    url_filter.Rule("allow", "example.org/en/1"),
+    url_filter.Rule("block", "example.org/en/1"),
     url_filter.Rule("allow", "com/fr/"),
     url_filter.Rule("block", "com/de/"),
 ]

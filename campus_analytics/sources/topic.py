@@ -7,6 +7,8 @@ same columns can come from a directory of Parquet files holding the messages
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from campus_analytics.schemas import TOPIC_SCHEMA
 # What one streaming batch reads at most, so that a failure repeats one batch and not a whole backlog.
 BATCH_BYTES = 16 << 30
 BATCH_MESSAGES = 50_000_000
+# What one task gets at most of messages that are kept in memory.
+TASK_BYTES = 32 << 20
 
 
 def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
@@ -36,6 +40,30 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     return df
 
 
+def message_bytes(messages: DataFrame) -> tuple[int, int]:
+    """Size of the values in the largest partition, and in all."""
+    sizes = messages.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("value")).alias("size"))
+    largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
+    return largest or 0, total or 0
+
+
+def in_small_parts(messages: DataFrame) -> DataFrame:
+    """Messages in partitions of about ``TASK_BYTES`` at most, and no fewer than the cluster has cores.
+
+    Spark splits a log by its compressed size, so that a partition may hold many times as much.
+    """
+    spark = messages.sparkSession
+    largest, total = message_bytes(messages)
+    if largest <= TASK_BYTES:
+        return spread(messages, spark)
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        # Remote sessions do not tell.
+        cores = 1
+    return messages.repartition(max(cores, math.ceil(total / TASK_BYTES)))
+
+
 def read_topic(spark: SparkSession, source: str, *, kafka_options: dict | None = None) -> DataFrame:
     """Batch read of every message from the earliest offset of each partition."""
     if kafka_options is not None:

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from campus_analytics.concurrency import run_concurrently
-from campus_analytics.operators.routing import ROUTED, judge_messages, quarantine, routed_fields
+from campus_analytics.operators.routing import ROUTED, judge_for_reuse, quarantine, routed_fields
 from campus_analytics.schemas import KINDS
 from campus_analytics.sources.raw_zone import is_missing_folder, land_raw_csv, read_raw_csv
-from campus_analytics.sources.topic import spread, stream_topic
+from campus_analytics.sources.topic import in_small_parts, stream_topic
 from campus_analytics.streaming.erased import STUDENT_ID, erased_students, mentions, raw_digest
 
 # Beside the batches of the quarantine: positions of messages that have left it.
@@ -89,7 +89,7 @@ class BatchLander:
         return True
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        judged = judge_messages(spread(batch, batch.sparkSession)).persist()
+        judged = judge_for_reuse(in_small_parts(batch)).persist()
         try:
             tag = self.batch_tag(batch.sparkSession, batch_id)
             # One pass counts every kind and the rejects, so empty outputs are

@@ -1,5 +1,6 @@
 """Landing, publishing, curation, live aggregates and exports, checked by their laws."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from campus_analytics import jobs
 from campus_analytics.operators import normalize, reports, routing, sketches
 from campus_analytics.plans import curate, publish
 from campus_analytics.schemas import ENROLMENT, KINDS, TOPIC_SCHEMA
-from campus_analytics.sources.raw_zone import land_raw_csv, read_raw_csv
+from campus_analytics.sources import topic
+from campus_analytics.sources.raw_zone import land_raw_csv, raw_files, read_raw_csv
 from campus_analytics.sources.tables import curated
 from campus_analytics.sources.topic import read_topic, stream_topic
-from campus_analytics.streaming import live
+from campus_analytics.streaming import ingest, live
 from campus_analytics.workspace import new_run_dir
 
 
@@ -26,6 +28,20 @@ def _routed_union(spark, tables):
     return out
 
 
+def test_large_batches_are_kept_in_small_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic, "TASK_BYTES", 5_000)
+    # Made-up enrolments, all in one file.
+    values = [json.dumps({f.wire: str(i) for f in ENROLMENT}).encode() for i in range(400)]
+    messages = spark.createDataFrame([(None, v, "t", 0, i, None, 0) for i, v in enumerate(values)], TOPIC_SCHEMA)
+    messages.coalesce(1).write.parquet(f"{tmp_path}/topic")
+    parts = topic.in_small_parts(spark.read.parquet(f"{tmp_path}/topic"))
+    assert topic.message_bytes(parts)[0] < 2 * 5_000 and parts.exceptAll(messages).isEmpty()
+    raw = f"{tmp_path}/raw"
+    ingest.ingest_available(spark, f"{tmp_path}/topic", raw, f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint")
+    assert raw_files(spark, raw, "enrolment").count() >= sum(map(len, values)) // 5_000
+    assert sorted(r.offset for r in ingest.read_landed(spark, raw).collect()) == list(range(400))
+
+
 def test_backlog_lands_every_routed_record_once(spark, data_root):
     tables = os.path.join(data_root, "odd")
     landed = jobs.ingest_topic_backlog(spark, tables)

@@ -34,7 +34,7 @@ from campus_analytics.plans import curate, erasure, lake, publish, recovery
 from campus_analytics.schemas import KINDS, TABLE_OF_KIND
 from campus_analytics.sources.curated_zone import read_curated, write_curated
 from campus_analytics.sources.tables import curated, distinct_records, read_table, table_path
-from campus_analytics.sources.topic import decode_messages, either_file_or_folder, read_topic, stream_topic
+from campus_analytics.sources.topic import decode_messages, either_file_or_folder, in_small_parts, read_topic, stream_topic
 from campus_analytics.streaming import ingest, live
 from campus_analytics.workspace import new_run_dir
 
@@ -401,7 +401,7 @@ def _curation_sources(spark: SparkSession, tables_dir: str, topic_records: dict[
 
 def refresh_curated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "curate")
-    judged = routing.judge_messages(_topic(spark, tables_dir)).persist()
+    judged = routing.judge_for_reuse(in_small_parts(_topic(spark, tables_dir))).persist()
     try:
         topic_records = {kind: normalize.normalize_kind(routing.routed_fields(judged, kind), kind) for kind in KINDS}
         return curate.refresh_curated_tables(

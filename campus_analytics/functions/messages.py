@@ -5,7 +5,8 @@ holds exactly one JSON text with double-quoted strings. Spark's JSON reader
 stops after the first complete value, so validity is tested on two wrappings:
 ``[v]`` must parse as an array of exactly one element, and ``{"v": v}`` must
 parse without a corrupt record. Text trailing a complete value breaks at least
-one of the two, and two values break the first. The bare numbers NaN,
+one of the two, and two values break the first. The second is only tried on values
+with a closing bracket, as no others can end the array early. The bare numbers NaN,
 Infinity and -Infinity are accepted; +Infinity, +INF and -INF, which the reader also
 takes, are rejected by a check outside string literals.
 
@@ -14,6 +15,8 @@ A record's kind is known only by which keys it has, compared exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -36,8 +39,8 @@ STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 def has_foreign_number(text: Column) -> Column:
     """True for '+Infinity', '+INF' or '-INF' outside string literals: Spark's reader takes them, JSON does not."""
     outside_strings = F.regexp_replace(text, STRING_LITERAL, '""')
-    foreign = r"\+Infinity|[+-]INF"
-    return F.when(text.rlike(foreign), outside_strings.rlike(foreign)).otherwise(F.lit(False))
+    anywhere = text.contains("+Infinity") | text.contains("+INF") | text.contains("-INF")
+    return F.when(anywhere, outside_strings.rlike(r"\+Infinity|[+-]INF")).otherwise(F.lit(False))
 
 
 def is_valid_json(text: Column) -> Column:
@@ -50,7 +53,7 @@ def is_valid_json(text: Column) -> Column:
     return F.coalesce(
         text.isNotNull()
         & (F.size(as_array) == 1)
-        & as_member["_corrupt"].isNull()
+        & (~text.contains("]") | as_member["_corrupt"].isNull())
         & ~has_foreign_number(text),
         F.lit(False),
     )
@@ -58,8 +61,7 @@ def is_valid_json(text: Column) -> Column:
 
 def has_keys(keys: Column, required: list[str]) -> Column:
     """True when every required key is among the object's keys."""
-    wanted = F.array(*[F.lit(k) for k in required])
-    return F.coalesce(F.size(F.array_except(wanted, keys)) == 0, F.lit(False))
+    return F.coalesce(reduce(Column.__and__, [F.array_contains(keys, k) for k in required]), F.lit(False))
 
 
 def object_keys(text: Column) -> Column:
@@ -95,19 +97,30 @@ def _without_marks(value: Column) -> Column:
     )
 
 
-def json_fields(text: Column, names: list[str]) -> Column:
+# Where a value follows that may be a number the parser would rewrite, as it does with all but plain whole numbers.
+_REWRITTEN_NUMBER = r"[:,\[]\s*(?:[-NI]|[0-9]++[.eE])"
+
+
+def needs_marks(text: Column) -> Column:
+    """Whether a valid JSON text may hold numbers that only keep their spelling under marks."""
+    return text.rlike(_REWRITTEN_NUMBER)
+
+
+def json_fields(text: Column, names: list[str], marked: Column) -> Column:
     """Struct of the named members of a valid JSON object, each as text.
 
     A string gives its decoded content, any other value its JSON text, in which numbers keep
-    their spelling at any depth: the parser, which would rewrite them, is given strings.
+    their spelling at any depth: where ``marked``, the parser, which would rewrite them, is given strings.
     """
-    schema = StructType([StructField(_STRING_MARK + name, StringType()) for name in names])
-    return F.from_json(_with_marks(text), schema)
+    plain = StructType([StructField(name, StringType()) for name in names])
+    with_marks = StructType([StructField(_STRING_MARK + name, StringType()) for name in names])
+    return F.when(marked, F.from_json(_with_marks(text), with_marks).cast(plain)).otherwise(F.from_json(text, plain, _STRICT))
 
 
-def field_text(fields: Column, name: str) -> Column:
+def field_text(fields: Column, name: str, marked: Column) -> Column:
     """Text of one member of ``json_fields``."""
-    return _without_marks(fields.getField(_STRING_MARK + name))
+    value = fields.getField(name)
+    return F.when(marked, _without_marks(value)).otherwise(value)
 
 
 def json_members(text: Column) -> Column:
@@ -118,8 +131,5 @@ def json_members(text: Column) -> Column:
     ))
 
 
-def kind_flags(text: Column, valid: Column) -> dict[str, Column]:
-    keys = object_keys(text)
-    return {
-        kind: valid & has_keys(keys, [f.wire for f in spec]) for kind, spec in KINDS.items()
-    }
+def kind_flags(keys: Column) -> dict[str, Column]:
+    return {kind: has_keys(keys, [f.wire for f in spec]) for kind, spec in KINDS.items()}

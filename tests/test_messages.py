@@ -143,3 +143,31 @@ def test_nested_values_keep_every_digit(spark):
     row = routing.routed_fields(routing.judge_messages(messages), "enrolment", names="wire").first().asDict()
     strings = ("Status", "Período", "Motivo reprovação")
     assert {k: row[k] for k in values} == {k: v.strip('"') if k in strings else v for k, v in values.items()}
+
+
+def test_plain_members_are_the_same_with_and_without_marks(spark):
+    # Made-up values, none of which a parser rewrites; in the second message a fraction beside them asks for marks.
+    values = {
+        "Curso": "1" * 500,
+        "Codigo da Disciplina": '{"a": [1, "n2", {"s3": null}], "b": "x\\"y\\u00e9"}',
+        "Nota do aluno": "12345678901234567890123",
+        "Frequencia do aluno": "null",
+        "Status": '"sn: 1.50"',
+        "Período": '"n\\u00e3o"',
+        "Matrícula do aluno": "true",
+        "Motivo reprovação": '"[1]"',
+    }
+    plain = "{" + ",".join(f'"{key}": {value}' for key, value in values.items())
+    rows = [(None, (plain + end).encode(), "t", 0, i, None, 0) for i, end in enumerate(("}", ', "extra": 2.50}'))]
+    routed = routing.routed_fields(routing.judge_messages(spark.createDataFrame(rows, TOPIC_SCHEMA)), "enrolment", names="wire")
+    first, second = (tuple(r)[2:] for r in routed.orderBy("offset").collect())
+    assert first == second
+    expected = dict(zip(routed.columns[2:], first))
+    assert expected["Curso"] == "1" * 500 and expected["Status"] == "sn: 1.50" and expected["Motivo reprovação"] == "[1]"
+
+
+def test_each_message_is_parsed_few_times(spark):
+    messages = spark.createDataFrame([], TOPIC_SCHEMA)
+    plan = routing.validate_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
+    # The keys serve all kinds.
+    assert plan.count("jsonObjectKeys") == 1

erase_students: read again only files that hold someone

Symptom: Erasing students read every raw file three times and every curated table three times.
Evidence: Looking for an empty result ran the whole join over the raw files once more, and each curated table was joined to count it, counted, then joined again to write it. The last reading of raw files also took in those that hold nobody to erase.
Fix: The counts from the first reading now tell whether rows are left, only files that hold someone are read again, and curated rows are counted per student, from the id column alone, in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1452 -> 1500 s, shuffle 2.22 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 16.29 -> 16.25 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9864 -> 7260 s, shuffle 28.15 -> 27.08 GB, spill 1.68 -> 1.68 GB, read 94.11 -> 90.57 GB, longest task 58 -> 33 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 1557 -> 1199 s, shuffle 2.20 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 16.26 -> 16.22 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campus_analytics.concurrency import run_concurrently
-from campus_analytics.schemas import KINDS, PROVENANCE, TABLE_OF_KIND
+from campus_analytics.schemas import KINDS, TABLE_OF_KIND
 from campus_analytics.sources.curated_zone import current_folders, read_curated, write_curated
 from campus_analytics.sources.raw_zone import raw_files, read_raw_csv, replace_files
 from campus_analytics.streaming.erased import STUDENT_ID, erased_students, id_digest, mentions, raw_digest
@@ -26,14 +26,15 @@ from campus_analytics.workspace import saved
 
 def _erase_raw(spark: SparkSession, raw_root: str, kind: str, requested: DataFrame) -> tuple[int, int]:
     """Replace the files that hold requested students; returns the rows removed and kept."""
-    rows = read_raw_csv(spark, raw_root, kind, KINDS[kind], file_column="_file")
-    rows = rows.join(requested, raw_digest(kind) == F.col("digest"), "left")
+    landed, is_requested = raw_files(spark, raw_root, kind), raw_digest(kind) == F.col("digest")
+    rows = read_raw_csv(spark, raw_root, kind, KINDS[kind], files=landed, file_column="_file").join(requested, is_requested, "left")
     files = saved(rows.groupBy(F.col("_file").alias("file")).agg(F.count("digest").alias("removed"), F.count("*").alias("n")))
-    removed, total = files.agg(F.sum("removed"), F.sum("n")).first()
+    removed, total, touched = files.agg(F.sum("removed"), F.sum("n"), F.sum(F.when(F.col("removed") > 0, F.col("n")))).first()
     if removed:
-        files = files.where("removed > 0")
-        kept = rows.where("digest IS NULL").join(files, F.col("_file") == F.col("file"), "left_semi")
-        replace_files(files, kept.select(*[F.col(f"`{f.wire}`") for f in KINDS[kind]], *PROVENANCE), raw_root, kind)
+        # Only files that hold someone are read again.
+        files = saved(landed.join(files.where("removed > 0"), "file", "left_semi"))
+        kept = read_raw_csv(spark, raw_root, kind, KINDS[kind], files=files).join(requested, is_requested, "left_anti")
+        replace_files(files, kept, raw_root, kind, check_empty=touched == removed)
     return removed or 0, (total or 0) - (removed or 0)
 
 
@@ -45,10 +46,12 @@ def _erase_curated(spark: SparkSession, raw_root: str, curated_root: str, reques
         if table not in current:
             counts[kind] = (0, 0)
             continue
-        rows = read_curated(spark, curated_root, table)
-        kept = rows.join(requested, id_digest(F.col(column)) == F.col("digest"), "left_anti")
-        n_kept = kept.count()
-        counts[kind] = (rows.count() - n_kept, n_kept)
+        rows, is_requested = read_curated(spark, curated_root, table), id_digest(F.col(column)) == F.col("digest")
+        kept = rows.join(requested, is_requested, "left_anti")
+        # Counted per student first, from that column alone, so that few rows meet the requests.
+        per_student = rows.groupBy(column).agg(F.count("*").alias("n")).join(requested, is_requested, "left")
+        removed, total = per_student.agg(F.sum(F.when(F.col("digest").isNotNull(), F.col("n"))), F.sum("n")).first()
+        counts[kind] = (removed or 0, (total or 0) - (removed or 0))
         if f"{table}_files" in current:
             # The table now equals what the replaced files give.
             tables |= {table: kept, f"{table}_files": raw_files(spark, raw_root, kind)}

@@ -90,15 +90,16 @@ def raw_files(spark: SparkSession, raw_root: str, kind: str) -> DataFrame:
     return files.join(replaced, "file", "left_anti")
 
 
-def replace_files(files: DataFrame, rows: DataFrame, raw_root: str, kind: str) -> None:
+def replace_files(files: DataFrame, rows: DataFrame, raw_root: str, kind: str, check_empty: bool = True) -> None:
     """Let ``rows`` stand for what some landed ``files`` of a kind hold.
 
     The files stay where they are, but no reader takes them up any more; ``replaced`` in the raw
     zone names them for whoever clears the store. Running this again after a stop changes nothing.
+    Callers that already know that there are rows pass ``check_empty=False``.
     """
     # The same files give the same batch, which an interrupted attempt may have written.
     name = files.agg(F.hex(F.sum(F.xxhash64("file").bitwiseAND(2**32 - 1)))).first()[0]
-    land_raw_csv(rows, raw_root, kind, f"{REPLACED}-{name}")
+    land_raw_csv(rows, raw_root, kind, f"{REPLACED}-{name}", check_empty)
     files.select("file").write.mode("append").parquet(f"{raw_root.rstrip('/')}/{REPLACED}/{kind}")
 
 

@@ -6,11 +6,11 @@ import re
 from pyspark.sql import functions as F
 
 from campus_analytics import jobs
-from campus_analytics.plans import lake
+from campus_analytics.plans import erasure, lake
 from campus_analytics.plans.erasure import erase_students
 from campus_analytics.schemas import KINDS
 from campus_analytics.sources.curated_zone import read_curated
-from campus_analytics.sources.raw_zone import read_raw_csv
+from campus_analytics.sources.raw_zone import land_raw_csv, read_raw_csv
 from campus_analytics.sources.topic import either_file_or_folder
 from campus_analytics.streaming.erased import STUDENT_ID
 from campus_analytics.streaming.ingest import BatchLander, ingest_available, read_quarantine
@@ -65,6 +65,35 @@ def test_erased_students_are_gone_for_good_and_others_unchanged(spark, small_tab
     assert lander.landed["enrolment"] == len(after["raw", "enrolment"])
 
 
+def test_only_files_that_hold_requested_students_are_read_again(spark, tmp_path, monkeypatch):
+    # Made-up ids per batch: repeated, spelt in two ways, missing, not a number.
+    batches = {"some": ["1", "1", "1.0", "2", "2", None, "x"], "nobody": ["3", "3", None], "all": ["1", "1"]}
+    root, names = str(tmp_path), [f.wire for f in KINDS["enrolment"]] + ["partition", "offset"]
+    for batch, ids in batches.items():
+        rows = [{"Matrícula do aluno": i, "Status": "Passou", "partition": "0", "offset": "7"} for i in ids]
+        texts = [tuple(row.get(n) for n in names) for row in rows]
+        land_raw_csv(spark.createDataFrame(texts, ", ".join(f"`{n}` string" for n in names)).coalesce(1), f"{root}/raw", "enrolment", batch)
+    lake.refresh_curated(spark, f"{root}/raw", f"{root}/curated")
+
+    read = []
+    replace = erasure.replace_files
+
+    def replace_and_note(files, rows, *args, **options):
+        read.extend(sorted(re.search("batch=([a-z]+)", f).group(1) for f in rows.inputFiles()))
+        replace(files, rows, *args, **options)
+
+    monkeypatch.setattr(erasure, "replace_files", replace_and_note)
+    requests = spark.createDataFrame([(1,), (1,), (None,), (9,)], "Matricula long")
+    zones = [f"{root}/{zone}" for zone in ("raw", "quarantine", "curated", "erased")]
+    counts = {(r.zone, r.kind): (r.removed, r.kept) for r in erase_students(spark, requests, *zones).collect()}
+    assert read == ["all", "some"]
+    assert counts["raw", "enrolment"] == (5, 7) and counts["raw", "student"] == (0, 0)
+    # Typed, the ids are 1, 2, 3 and missing, each with one distinct record.
+    assert counts["curated", "enrolment"] == (1, 3) and counts["curated", "activity"] == (0, 0)
+    left = [r["Matrícula do aluno"] for r in read_raw_csv(spark, f"{root}/raw", "enrolment", KINDS["enrolment"]).collect()]
+    assert sorted(left, key=str) == ["2", "2", "3", "3", None, None, "x"]
+
+
 def test_job_counts_every_zone(spark, small_tables):
     rows = {(r.zone, r.kind): (r.removed, r.kept) for r in jobs.erase_students(spark, small_tables).collect()}
     assert len(rows) == 7 and all(rows["curated", kind][0] for kind in STUDENT_ID)

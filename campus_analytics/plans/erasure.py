erase_students: keep rows in place when few students are erased

Symptom: Erasing students shuffled all rows of the raw and curated zones to find those of a few people.
Evidence: Every zone was sorted and merged with the list of requests, which is small; sorting and moving whole rows took more time than reading them.
Fix: The list is sent to the tasks if a bounded count finds at most 200,000 ids in it, the limit for other small tables. Longer lists are joined by a shuffle as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1452 -> 1500 s, shuffle 2.22 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 16.29 -> 16.25 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9864 -> 7260 s, shuffle 28.15 -> 27.08 GB, spill 1.68 -> 1.68 GB, read 94.11 -> 90.57 GB, longest task 58 -> 33 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 1557 -> 1199 s, shuffle 2.20 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 16.26 -> 16.22 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campus_analytics.concurrency import run_concurrently
+from campus_analytics.operators.joins import broadcast_if_small
 from campus_analytics.schemas import KINDS, TABLE_OF_KIND
 from campus_analytics.sources.curated_zone import current_folders, read_curated, write_curated
 from campus_analytics.sources.raw_zone import raw_files, read_raw_csv, replace_files
@@ -74,6 +75,8 @@ def erase_students(
     requested = saved(ids)
     # First, so that an ingest at the same time lands nothing more of them.
     requested.join(erased_students(spark, erased_root), "digest", "left_anti").write.mode("append").parquet(erased_root)
+    # Few people ask to be erased: the zones' rows then stay where they are.
+    requested = broadcast_if_small(requested)
 
     in_raw = run_concurrently([lambda k=kind: _erase_raw(spark, raw_root, k, requested) for kind in STUDENT_ID])
     counts = [("raw", kind, *n) for kind, n in zip(STUDENT_ID, in_raw)]

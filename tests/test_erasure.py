@@ -3,9 +3,11 @@
 import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from campus_analytics import jobs
+from campus_analytics.operators.joins import broadcast_if_small
 from campus_analytics.plans import erasure, lake
 from campus_analytics.plans.erasure import erase_students
 from campus_analytics.schemas import KINDS
@@ -65,7 +67,10 @@ def test_erased_students_are_gone_for_good_and_others_unchanged(spark, small_tab
     assert lander.landed["enrolment"] == len(after["raw", "enrolment"])
 
 
-def test_only_files_that_hold_requested_students_are_read_again(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("most", [0, 100])
+def test_only_files_that_hold_requested_students_are_read_again(spark, tmp_path, monkeypatch, most):
+    """With more requests than may be broadcast, and with few."""
+    monkeypatch.setattr(erasure, "broadcast_if_small", lambda df: broadcast_if_small(df, most))
     # Made-up ids per batch: repeated, spelt in two ways, missing, not a number.
     batches = {"some": ["1", "1", "1.0", "2", "2", None, "x"], "nobody": ["3", "3", None], "all": ["1", "1"]}
     root, names = str(tmp_path), [f.wire for f in KINDS["enrolment"]] + ["partition", "offset"]
@@ -75,18 +80,19 @@ def test_only_files_that_hold_requested_students_are_read_again(spark, tmp_path,
         land_raw_csv(spark.createDataFrame(texts, ", ".join(f"`{n}` string" for n in names)).coalesce(1), f"{root}/raw", "enrolment", batch)
     lake.refresh_curated(spark, f"{root}/raw", f"{root}/curated")
 
-    read = []
+    read, plans = [], []
     replace = erasure.replace_files
 
     def replace_and_note(files, rows, *args, **options):
         read.extend(sorted(re.search("batch=([a-z]+)", f).group(1) for f in rows.inputFiles()))
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
         replace(files, rows, *args, **options)
 
     monkeypatch.setattr(erasure, "replace_files", replace_and_note)
     requests = spark.createDataFrame([(1,), (1,), (None,), (9,)], "Matricula long")
     zones = [f"{root}/{zone}" for zone in ("raw", "quarantine", "curated", "erased")]
     counts = {(r.zone, r.kind): (r.removed, r.kept) for r in erase_students(spark, requests, *zones).collect()}
-    assert read == ["all", "some"]
+    assert read == ["all", "some"] and ("strategy=broadcast" in plans[0]) == (most > 0)
     assert counts["raw", "enrolment"] == (5, 7) and counts["raw", "student"] == (0, 0)
     # Typed, the ids are 1, 2, 3 and missing, each with one distinct record.
     assert counts["curated", "enrolment"] == (1, 3) and counts["curated", "activity"] == (0, 0)

@@ -69,7 +69,7 @@ def completion_years_by_course(students: DataFrame) -> DataFrame:
     )
 
 
-def _failure_rate_by_subject(enrolments: DataFrame) -> DataFrame:
+def failure_rate_by_subject(enrolments: DataFrame) -> DataFrame:
     return (
         enrolments.groupBy("Codigo_Disciplina")
         .agg(_count_rows().alias("n"), F.count_if(F.col("Status") == FAILED).alias("k"))
@@ -79,7 +79,7 @@ def _failure_rate_by_subject(enrolments: DataFrame) -> DataFrame:
 
 def subjects_highest_failure_rate(enrolments: DataFrame, k: int = 10) -> DataFrame:
     return (
-        _failure_rate_by_subject(enrolments)
+        failure_rate_by_subject(enrolments)
         .orderBy(F.desc("MediaReprovacao"), F.asc_nulls_last("Codigo_Disciplina"))
         .limit(k)
     )
@@ -87,7 +87,7 @@ def subjects_highest_failure_rate(enrolments: DataFrame, k: int = 10) -> DataFra
 
 def subjects_lowest_failure_rate(enrolments: DataFrame, k: int = 10) -> DataFrame:
     return (
-        _failure_rate_by_subject(enrolments)
+        failure_rate_by_subject(enrolments)
         .orderBy(F.asc("MediaReprovacao"), F.asc_nulls_last("Codigo_Disciplina"))
         .limit(k)
     )
@@ -189,7 +189,7 @@ def failures_by_grade(enrolments: DataFrame) -> DataFrame:
     return _failures_for(enrolments, REASON_GRADE)
 
 
-def _passes_by_course(enrolments: DataFrame) -> DataFrame:
+def passes_by_course(enrolments: DataFrame) -> DataFrame:
     return (
         enrolments.where(F.col("Status") == PASSED)
         .groupBy("Curso")
@@ -198,11 +198,11 @@ def _passes_by_course(enrolments: DataFrame) -> DataFrame:
 
 
 def courses_most_passes(enrolments: DataFrame) -> DataFrame:
-    return _passes_by_course(enrolments).orderBy(F.desc("Status"), F.asc_nulls_last("Curso"))
+    return passes_by_course(enrolments).orderBy(F.desc("Status"), F.asc_nulls_last("Curso"))
 
 
 def courses_fewest_passes(enrolments: DataFrame) -> DataFrame:
-    return _passes_by_course(enrolments).orderBy(F.asc("Status"), F.asc_nulls_last("Curso"))
+    return passes_by_course(enrolments).orderBy(F.asc("Status"), F.asc_nulls_last("Curso"))
 
 
 def score_shares_by_subject(activities: DataFrame, mean: float | Column | None = None) -> DataFrame:

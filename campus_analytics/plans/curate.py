@@ -89,8 +89,8 @@ def run_all_reports(
 ) -> DataFrame:
     """Run the sixteen reports and export each as one headed CSV in its row order.
 
-    The overall activity mean is computed once and shared by every report that
-    compares scores with it. Reports are small, so their export jobs are
+    The overall activity mean and the totals that several reports rank are
+    computed once and shared. Reports are small, so their export jobs are
     submitted from a few driver threads at once and share the cluster instead
     of queueing one behind another. Returns one row per report with its row
     count, read back from the exported file.
@@ -100,9 +100,22 @@ def run_all_reports(
     mean = activities.agg(F.avg("Nota_Obtida")).first()[0]
     built = build_reports(students, enrolments, activities, as_of, mean)
     paths = {name: f"{export_root.rstrip('/')}/{name}" for name in REPORTS}
-    run_concurrently(
-        [lambda name=name: export_report(built[name], paths[name]) for name in REPORTS], export_threads
-    )
+    # Eight reports only rank the rows of these three, one per subject or course. Spark recognises them in their plans.
+    shared = [
+        df.persist()
+        for df in (
+            reports.failure_rate_by_subject(enrolments),
+            reports.passes_by_course(enrolments),
+            reports.score_shares_by_subject(activities, mean),
+        )
+    ]
+    try:
+        run_concurrently(
+            [lambda name=name: export_report(built[name], paths[name]) for name in REPORTS], export_threads
+        )
+    finally:
+        for df in shared:
+            df.unpersist()
     counts = []
     for name in REPORTS:
         back = spark.read.schema(built[name].schema).option("header", "true").csv(paths[name])

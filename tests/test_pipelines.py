@@ -219,6 +219,42 @@ def test_exports_keep_report_order(spark, small_tables):
         assert back.collect() == report.collect()
 
 
+def test_reports_that_rank_the_same_totals_share_them(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    # Made-up records, some without a subject, course, student, status or score.
+    enrolments = spark.createDataFrame(
+        [(1, 10, 5, 80.0, "Aprovado", None), (1, 10, 6, 20.0, "Reprovado", "nota"), (2, None, 5, None, "Aprovado", None),
+         (None, 11, None, 50.0, None, None), (None, 11, 7, 50.0, "Aprovado", None), (1, 10, 5, 80.0, "Aprovado", None)],
+        "Curso int, Codigo_Disciplina long, Matricula_Aluno long, Nota_Aluno float, Status string, Motivo_Reprovacao string",
+    )
+    activities = spark.createDataFrame(
+        [(10, 5, 3.0), (10, 5, 3.0), (10, 6, None), (None, 6, 9.0), (11, None, 1.0)],
+        "Codigo_Disciplina long, Matricula_Aluno long, Nota_Obtida float",
+    )
+    students = spark.createDataFrame(
+        [(5, 1, None, dt.date(2020, 1, 1), None), (None, None, None, None, None)],
+        "Matricula long, Curso int, Data_Nascimento date, Data_Ingresso date, Data_Conclusao date",
+    )
+    sharing, export = set(), curate.export_report
+
+    def export_and_note(df, path):
+        if "InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString():
+            sharing.add(path.rsplit("/", 1)[1])
+        export(df, path)
+
+    monkeypatch.setattr(curate, "export_report", export_and_note)
+    curate.run_all_reports(spark, students, enrolments, activities, str(tmp_path), dt.date(2026, 6, 30))
+    inputs = {name: enrolments for name in curate.REPORTS if name.endswith(("_passes", "_failure_rate"))}
+    inputs |= {name: activities for name in curate.REPORTS if name.endswith("_mean")}
+    assert sharing == set(inputs) and len(inputs) == 8
+    for name, df in inputs.items():
+        report = getattr(reports, name)(df)
+        assert "InMemoryRelation" not in report._jdf.queryExecution().withCachedData().toString()
+        back = spark.read.schema(report.schema).option("header", "true").csv(f"{tmp_path}/{name}")
+        assert back.collect() == report.collect()
+
+
 def test_readers_of_live_results_always_find_a_whole_state(spark, small_tables, tmp_path, monkeypatch):
     monkeypatch.setattr(live, "MOST_FOLDERS", 2)
     read_topic(spark, f"{small_tables}/topic_log.parquet").repartition(5).write.parquet(f"{tmp_path}/source")
